@@ -41,17 +41,17 @@ LAYOUTS = {
 HOSTILE_TEXTS = [
     "Intro",
     "intro",
-    " Intro　",
+    " Intro\u3000",
     "In\0tro",
     "",
     " ",
-    "\0 \x1f",
-    "​zero width",
+    "\0\u00a0\x1f",
+    "\u200bzero width",
     "CAFÉ",
-    "café",
+    "cafe\u0301",
     "НОЧЬ",
     "\U0001f3b5 note",
-    "～ wide",
+    "\uff5e wide",
     'say "hi", twice',
     '"',
     "back\\slash\\",
@@ -223,14 +223,14 @@ def awkward_deliveries() -> list[dict]:
 def awkward_requests() -> list[dict]:
     settings = [
         (None, None, None, None),
-        (None, None, 0.0, " 　"),
+        (None, None, 0.0, " \u3000"),
         (1970, 2009, 0.5, ""),
         (1970, 2009, 0.5, ""),
         (2009, 1970, 0.0, None),
         (None, 1970, -1.0, None),
         (1995, None, nan, None),
         (None, None, 1.0, None),
-        (None, None, None, " café "),
+        (None, None, None, "\u00a0café "),
         (None, None, 0.25, "ночь|^intro$"),
         (None, None, None, "unknown"),
         (None, None, None, "("),

@@ -1,15 +1,23 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests import collections_built
+from trackframe import storage
 from trackframe.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+def shared_folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_folder):
+    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = build_session("local[*]", {**local, "spark.checkpoint.dir": str(shared_folder)})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -56,3 +64,24 @@ def settings(spark):
 def many_partitions(settings):
     """Make small inputs behave like large ones: shuffles keep their partitions and nothing is broadcast."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A block whose job writes all its tables and is then stopped, just before it would publish them."""
+
+    def stop(*_):
+        raise InterruptedError("stopped by the test")
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(storage, "create_text", stop)
+            yield
+
+    return block

@@ -17,8 +17,8 @@ from trackframe.workspace import checkpoint
 SUMMARY_ROWS = 5_000
 RESTARTS = 8
 SUMMARY_ITERATIONS = 100
-# Centres are kept to this many decimals, so that the order of a sum cannot change a later step.
-CENTRE_DECIMALS = 9
+# Aggregates are cut to this many significant digits, so that the order of a sum doesn't show in them.
+SIGNIFICANT_DIGITS = 10
 
 
 def k_means(
@@ -53,7 +53,11 @@ def _moments(rows: DataFrame, features: Sequence[str]) -> tuple[int, np.ndarray,
     means = [F.coalesce(F.avg(name), F.lit(0.0)) for name in features]
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0) for name in features]
     count, means, spreads = rows.agg(F.count("*"), F.array(*means), F.array(*spreads)).first()
-    return count, np.array(means), np.array(spreads)
+    return count, _steady(means), _steady(spreads)
+
+
+def _steady(aggregates: Sequence[float]) -> np.ndarray:
+    return np.array([float(f"{value:.{SIGNIFICANT_DIGITS}g}") for value in aggregates])
 
 
 def _summarise(
@@ -64,7 +68,7 @@ def _summarise(
     chance = F.least(importance * (SUMMARY_ROWS / count), F.lit(1.0))
     draw = unit_hash(identity, seed) / importance
     drawn = points.where(draw < SUMMARY_ROWS / count).orderBy(draw, identity).limit(2 * SUMMARY_ROWS)
-    summary = np.array(drawn.select(*features, 1 / chance).collect()).round(CENTRE_DECIMALS)
+    summary = np.array(drawn.select(*features, 1 / chance).collect())
     return summary[:, :-1], summary[:, -1]
 
 
@@ -80,7 +84,7 @@ def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int
         centres, odds = points[:0], weights
         while len(centres) < k and odds.sum() > 0:
             centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1).round(CENTRE_DECIMALS)
+            odds = weights * distances(centres).min(axis=1).round(SIGNIFICANT_DIGITS)
         for _ in range(SUMMARY_ITERATIONS):
             members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
             totals = members.sum(axis=1, keepdims=True)
@@ -91,7 +95,7 @@ def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int
         return centres
 
     best = min((run() for _ in range(RESTARTS)), key=lambda found: weights @ distances(found).min(axis=1))
-    return np.unique(best.round(CENTRE_DECIMALS), axis=0)
+    return np.unique(best, axis=0)
 
 
 def _settle(points: DataFrame, features: Sequence[str], centres: np.ndarray, tolerance: float) -> np.ndarray:
@@ -100,7 +104,7 @@ def _settle(points: DataFrame, features: Sequence[str], centres: np.ndarray, tol
         moved = centres.copy()
         members = points.groupBy(_nearest(features, centres).alias("cluster"))
         for cluster, *mean in members.avg(*features).collect():
-            moved[cluster] = np.round(mean, CENTRE_DECIMALS)
+            moved[cluster] = _steady(mean)
         if not np.linalg.norm(moved - centres, axis=1).max() > tolerance:
             return centres
         centres = moved

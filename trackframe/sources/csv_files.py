@@ -24,7 +24,14 @@ from trackframe.sources.trees import require_path
 ROW_INDEX = "row_index"
 
 _EXPORT = "csv"
-_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    # Left at its default, which is NUL, the parser drops a NUL that comes before a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -76,7 +83,9 @@ def read_csv_records(
     records = spread_if_small(lines.where(F.col("line_no") > 0), path)
     if not names:
         return records.select(file_column, "line_no")
-    parsed = F.from_csv("line", ddl(dict.fromkeys(names, "string")), _DIALECT)
+    # from_csv ends a record at the noncharacter U+FFFF, and the rest would spill into the next row.
+    line = F.replace("line", F.lit("\uffff"), F.lit("\ufffd"))
+    parsed = F.from_csv(line, ddl(dict.fromkeys(names, "string")), _DIALECT)
     return records.withColumn("fields", parsed).select(file_column, "line_no", "fields.*")
 
 

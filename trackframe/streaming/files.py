@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackframe.jobs.ingest import decode_songs
 from trackframe.schemas import SONG_FIELDS, ddl
 from trackframe.sources.song_files import skipped
+from trackframe.sources.trees import ANY_DEPTH, matches_glob
 from trackframe.streaming.sinks import start
 
 _LANDED_FIELDS = {
@@ -24,8 +25,9 @@ def start_file_ingest(files: DataFrame, target: str, every: str | None = None) -
 
     Records and rejects are two partitions of one file sink, so one commit covers both.
     """
+    song_files = files.where(matches_glob(ANY_DEPTH))
     outcome = F.when(F.isnull("reason"), "record").otherwise("reject")
-    landed = decode_songs(files).withColumn("outcome", outcome).select(*_LANDED_FIELDS)
+    landed = decode_songs(song_files).withColumn("outcome", outcome).select(*_LANDED_FIELDS)
     writer = landed.writeStream.format("parquet").partitionBy("outcome").option("path", f"{target}/landed")
     return start(writer, target, every)
 

@@ -11,7 +11,7 @@ from trackframe import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[tuple[str, str | None], str] = {}
+_run_folders: dict[str, str] = {}
 _lock = threading.Lock()
 
 
@@ -20,10 +20,11 @@ def new_token() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def _default_shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only on a single machine may it name none."""
     context = spark.sparkContext
-    if chosen := context.getCheckpointDir():
-        return chosen
+    if named := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return named
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
@@ -31,13 +32,12 @@ def _default_shared_folder(spark: SparkSession) -> str:
 
 def _run_folder(spark: SparkSession) -> str:
     """This application's own folder, made on first use inside the cluster's shared folder."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    key = (spark.sparkContext.applicationId, shared)
+    application = spark.sparkContext.applicationId
     with _lock:
-        if key not in _run_folders:
-            parent = shared or _default_shared_folder(spark)
-            _run_folders[key] = storage.make_transient_folder(spark, parent, f"trackframe-{new_token()}")
-        return _run_folders[key]
+        if application not in _run_folders:
+            name = f"trackframe-{new_token()}"
+            _run_folders[application] = storage.make_transient_folder(spark, shared_folder(spark), name)
+        return _run_folders[application]
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
