@@ -81,9 +81,10 @@ def write_collection(folder: Path, **tables: list[dict]) -> str:
 
 def packed(path_column: str, files: dict[str, bytes]) -> list[dict]:
     """Rows of a file table, with times that fall on both sides of the start of April."""
+    times = [START + timedelta(hours=number * 7 % 96) for number in range(len(files))]
     return [
-        {path_column: name, "modified_at": START + timedelta(hours=n * 7 % 96), "size_bytes": len(data), "content": data}
-        for n, (name, data) in enumerate(files.items())
+        {path_column: name, "modified_at": time, "size_bytes": len(content), "content": content}
+        for (name, content), time in zip(files.items(), times)
     ]
 
 
@@ -190,7 +191,8 @@ def _export_lines(pick: random.Random, fields, lengths: dict[int, int]) -> list[
     options = {"string": HOSTILE_TEXTS, "int": ["", 0, -1, "+7", 22050], "double": ["", 0.0, -7.5, 1e-05, 3]}
     rows = []
     for export_id, length in lengths.items():
-        lines = [["", *fields]] + [[n, *(pick.choice(options[kind]) for kind in fields.values())] for n in range(length)]
+        lines = [["", *fields]]
+        lines += [[index, *(pick.choice(options[kind]) for kind in fields.values())] for index in range(length)]
         if length > 5:
             lines[2], lines[3], lines[4][4], lines[5] = lines[2][:6], [*lines[3], "surplus"], "n/a", []
         rows += [{"export_id": export_id, "line_no": n, "line": csv_line(line)} for n, line in enumerate(lines)]
@@ -199,8 +201,8 @@ def _export_lines(pick: random.Random, fields, lengths: dict[int, int]) -> list[
 
 def _indicator_lines(pick: random.Random) -> list[dict]:
     header = ["Description", "Harvest index", "Population (GB+NI)", "Prices, all goods", "Unemployment rate"]
-    values = ["", " ", "n/a", "NaN", "inf", "1851*", "12,345", "1d", "0x1F", "1900", " 1901 ", "-3.9", "+.5", "7.", "2e3"]
-    values += ["3e9", "1e30", "1e-400", "Units", "units"]
+    values = ["", " ", "n/a", "NaN", "inf", "1851*", "12,345", "1d", "0x1F", "1900", " 1901 "]
+    values += ["-3.9", "+.5", "7.", "2e3", "3e9", "1e30", "1e-400", "Units", "units"]
     rows = []
     for file_id in (1, 2):
         lines = [header, ["Units", "index", "000s", "index", "%"], [], ["1900", "1"]]

@@ -25,7 +25,9 @@ def member_names(staged) -> list[str]:
 
 def test_audit_matches_a_plain_reading(spark, data_dir, archives):
     opened = {path: brute_force.open_archive(path, content) for path, content in archives.items()}
-    expected = [(path, status, root, None if songs is None else len(songs)) for path, (status, root, songs) in opened.items()]
+    expected = [
+        (path, status, root, None if songs is None else len(songs)) for path, (status, root, songs) in opened.items()
+    ]
     assert_same_rows(loads.archive_audit(spark, data_dir), expected)
 
 

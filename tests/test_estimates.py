@@ -45,14 +45,16 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_repeating_and_reordering_ids_leaves_the_estimates(spark):
-    rows = spark.range(0, 60_000, numPartitions=1).selectExpr("string(id) song_id", "string(id % 9000) artist_id", "1 year")
-    once, repeated = (estimates.distinct_by_year(r).drop("record_count") for r in (rows, rows.union(rows).repartition(5)))
-    assert_same_rows(once, repeated)
+    ids = ["string(id) AS song_id", "string(id % 9000) AS artist_id"]
+    once = spark.range(0, 60_000, numPartitions=1).selectExpr(*ids, "1999 AS year")
+    repeated = once.union(once).repartition(5)
+    assert_same_rows(*[estimates.distinct_by_year(rows).drop("record_count") for rows in (once, repeated)])
 
 
 def test_frequent_values_are_all_found_and_counted_closely(spark, data_dir):
     rows = exact(data_dir, "clean_song_records")
-    counts = Counter((f, value) for f in ("song_id", "artist_id", "artist_name", "title") for value in values_of(rows, f))
+    fields = ("song_id", "artist_id", "artist_name", "title")
+    counts = Counter((field, value) for field in fields for value in values_of(rows, field))
 
     found = {(f, value): count for f, value, count in records.approx_frequent_values(spark, data_dir).collect()}
 

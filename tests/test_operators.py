@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from trackframe.operators import filters, joins, numbering, projections, ranking
 from trackframe.operators.components import connected_components, linked_components
+from trackframe.operators.quantiles import exact_quantile
 from trackframe.operators.sampling import repeatable_sample
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -79,13 +80,13 @@ def test_zip_stops_at_the_shorter_table(spark):
 def test_exact_quantile_is_an_input_value_at_its_position(spark, fraction):
     pick = random.Random(2)
     groups = {
-        "spread": [pick.random() for _ in range(2001)],
-        "tied": [pick.choice([3.0, pick.uniform(0, 9)]) for _ in range(1000)],
+        "spread": [pick.random() for _ in range(20_001)],
+        "tied": [pick.choice([3.0, pick.uniform(0, 9)]) for _ in range(5000)],
         "four": [4.0, 2.0, 1.0, 3.0],
     }
     values = [(name, value) for name, own in groups.items() for value in [*own, None]]
 
-    found = numbering.exact_quantile(spark.createDataFrame(values, "g string, v double"), "g", "v", fraction)
+    found = exact_quantile(spark.createDataFrame(values, "g string, v double"), "g", "v", fraction)
 
     expected = [(g, len(own), sorted(own)[max(math.ceil(len(own) * fraction), 1) - 1]) for g, own in groups.items()]
     assert sorted(rows_of(found)) == sorted(expected)

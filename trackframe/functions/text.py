@@ -28,7 +28,11 @@ def strip_text(text: ColumnOrName) -> Column:
 
 def clean_text(text: ColumnOrName) -> Column:
     """Remove every NUL and then outer white space. Text left empty becomes null."""
-    return empty_to_null(strip_text(F.replace(column(text), F.lit("\0"))))
+    text = column(text)
+    # Stripping is slow, and most text starts and ends with a visible ASCII character.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_clean = text.between("!", "~") & last_byte.between(b"!", b"~") & ~text.contains("\0")
+    return F.when(is_clean, text).when(text != "", empty_to_null(strip_text(F.replace(text, F.lit("\0")))))
 
 
 def search_pattern(term: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.numbers import unit_hash
-from trackframe.workspace import checkpoint
+from trackframe.workspace import stage
 
 SUMMARY_ROWS = 5_000
 RESTARTS = 8
@@ -29,7 +29,7 @@ def k_means(
     Every row gets its nearest centre, and every centre ends within ``tolerance`` standard deviations
     of its members' mean. Columns: ``identity``, ``cluster`` and ``centre_<feature>`` in original units.
     """
-    rows = checkpoint(rows.select(identity, *features))
+    rows = stage(rows.select(identity, *features))
     count, means, spreads = _moments(rows, features)
     scaled = [
         ((F.col(name) - mean) / spread if spread else F.lit(0.0)).alias(name)

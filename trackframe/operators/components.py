@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackframe.operators.joins import lookup
+from trackframe.operators.joins import lookup, possibly_repeated
 from trackframe.workspace import checkpoint, stage
 
 # Once the graph has shrunk to this many edges, one task finishes it sooner than more steps would.
-FINAL_EDGES = 100_000
+FINAL_EDGES = 250_000
 
 
 def linked_components(
@@ -26,13 +26,9 @@ def linked_components(
 
     Each node is tied only to the smallest node of its key, so n nodes with one key give n - 1 edges.
     """
-    hubs = (
-        links.groupBy(*keys)
-        .agg(F.min(node).alias("hub"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-        .drop("members")
-    )
-    edges = lookup(links, stage(hubs), keys, "inner").select(node, "hub")
+    shared = checkpoint(possibly_repeated(links.select(node, *keys), keys))
+    hubs = shared.groupBy(*keys).agg(F.min(node).alias("hub"))
+    edges = lookup(shared, hubs, keys, "inner").select(node, "hub")
     return connected_components(edges, final_edges).withColumnRenamed("node", node)
 
 

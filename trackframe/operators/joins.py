@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.columns import all_of, column
 from trackframe.operators.projections import union_by_name
+from trackframe.workspace import stage
 
 ROWS_PER_SLICE = 50_000
 # The heaviest keys get a slicing plan, which is broadcast. All other keys are joined unsliced.
@@ -33,8 +34,12 @@ def key_counts(tables: Sequence[DataFrame], keys: Sequence[str], names: Sequence
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = all_of(column(key).eqNullSafe(column(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+    def matches(key: str) -> Column:
+        ours, theirs = column(key), column(renamed[key])
+        return ours.eqNullSafe(theirs) if left.schema[key].nullable else ours == theirs
+
+    return left.join(right.withColumnsRenamed(renamed), all_of(map(matches, keys)), how).drop(*renamed.values())
 
 
 def anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,15 +56,18 @@ def _slice_columns(sides: int) -> list[str]:
     return [f"_slice_{side}" for side in range(sides)]
 
 
-def _plan_slices(
-    tables: Sequence[DataFrame], keys: Sequence[str], fraction: float, rows_per_slice: int
-) -> tuple[DataFrame | None, bool]:
-    """The number of slices per side for each hot key, if any, and whether some key multiplies rows."""
+def _estimate_counts(tables: Sequence[DataFrame], keys: Sequence[str], fraction: float) -> DataFrame:
     sides = _slice_columns(len(tables))
     counts = key_counts([table.select(*keys).sample(fraction, seed=0) for table in tables], keys, sides)
-    sizes = [F.greatest(F.col(side) / fraction, F.lit(1.0)) for side in sides]
+    return counts.withColumns({side: F.col(side) / fraction for side in sides})
+
+
+def _plan_slices(counts: DataFrame, keys: Sequence[str], rows_per_slice: int) -> tuple[DataFrame | None, bool]:
+    """From each key's rows per side, the slices per side of any hot keys, and whether one multiplies rows."""
+    sides = counts.columns[len(keys) :]
+    sizes = [F.greatest(side, F.lit(1.0)) for side in sides]
     joined_rows = reduce(mul, sizes)
-    tasks = F.least(joined_rows / rows_per_slice, F.lit(8.0 * _shuffle_partitions(tables[0])))
+    tasks = F.least(joined_rows / rows_per_slice, F.lit(8.0 * _shuffle_partitions(counts)))
     # Raising every size to this power gives slice counts whose product is the number of tasks.
     exponent = F.log(tasks) / F.log(joined_rows)
     plan = (
@@ -76,7 +84,7 @@ def _plan_slices(
     if not plan.num_rows:
         return None, False
     multiplies = any(plan["_multiplies"].to_pylist())
-    return tables[0].sparkSession.createDataFrame(plan.drop_columns("_multiplies")), multiplies
+    return counts.sparkSession.createDataFrame(plan.drop_columns("_multiplies")), multiplies
 
 
 def _sliced(rows: DataFrame, plan: DataFrame, keys: Sequence[str], own: str | None) -> DataFrame:
@@ -109,7 +117,7 @@ def balanced_join(
     on each of three sides make a billion. This join slices keys by the size of their output.
     """
     tables = [table.where(all_of(column(key).isNotNull() for key in keys)) for table in tables]
-    plan, multiplies = _plan_slices(tables, keys, estimate_fraction, rows_per_slice)
+    plan, multiplies = _plan_slices(_estimate_counts(tables, keys, estimate_fraction), keys, rows_per_slice)
     sides = [] if plan is None else _slice_columns(len(tables))
     if plan is not None:
         tables = [_sliced(table, plan, keys, own) for table, own in zip(tables, sides)]
@@ -124,12 +132,30 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    row_count: str | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Add to each row the columns of ``table``, which has at most one row per key, null included."""
-    plan, _ = _plan_slices([rows], keys, ESTIMATE_FRACTION, rows_per_slice)
+    """Add to each row the columns of ``table``, which has at most one row per key, null included.
+
+    If ``table`` has a column that counts the rows of each key, naming it as ``row_count`` saves a pass.
+    """
+    (side,) = _slice_columns(1)
+    if row_count:
+        counts = table.select(*keys, F.col(row_count).alias(side))
+    else:
+        counts = _estimate_counts([rows], keys, ESTIMATE_FRACTION)
+    plan, _ = _plan_slices(counts, keys, rows_per_slice)
     if plan is None:
         return null_safe_join(rows, table, keys, how)
-    (side,) = _slice_columns(1)
     spread, repeated = _sliced(rows, plan, keys, side), _sliced(table, plan, keys, None)
     return null_safe_join(spread, repeated, [*keys, side], how).drop(side)
+
+
+def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose key occurs more than once, and the rare other whose key has the same 64-bit hash.
+
+    Counting hashes is far cheaper than grouping whole rows, so this goes before work on repeats only.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = stage(hashed.groupBy("_key_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1))
+    return lookup(hashed, repeated, ["_key_hash"], "inner", row_count="_rows").drop("_key_hash", "_rows")

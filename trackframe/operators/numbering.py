@@ -7,24 +7,23 @@ A row's position is then its place in its partition plus the sizes of all earlie
 import json
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.operators.ranking import Order
 from trackframe.workspace import checkpoint
 
-_RANGE = "_range"
-_PLACE = "_place_in_range"
-_POSITION = "_position"
+RANGE = "_range"
+PLACE_IN_RANGE = "_place_in_range"
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows in ``order``, each with the number of its ``RANGE`` and its ``PLACE_IN_RANGE`` from 0."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    ranged = rows.orderBy(*order).select("*", F.spark_partition_id().alias(_RANGE), place.alias(_PLACE))
-    return checkpoint(ranged)
+    return checkpoint(rows.orderBy(*order).withColumns({RANGE: F.spark_partition_id(), PLACE_IN_RANGE: place}))
 
 
 def with_row_index(rows: DataFrame, order: Order, name: str = "row_index", start: int = 0) -> DataFrame:
@@ -32,12 +31,12 @@ def with_row_index(rows: DataFrame, order: Order, name: str = "row_index", start
 
     The numbers are repeatable if ``order`` has no ties. Only one count per partition is collected.
     """
-    ranged = _sorted_ranges(rows, order)
-    sizes = dict(ranged.groupBy(_RANGE).count().collect())
-    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    offsets = F.from_json(F.lit(json.dumps(list(accumulate(earlier_sizes, initial=start)))), "array<bigint>")
-    position = offsets[F.col(_RANGE)] + F.col(_PLACE)
-    return ranged.select(position.alias(name), "*").drop(_RANGE, _PLACE)
+    ranged = sorted_ranges(rows, order)
+    sizes = dict(ranged.groupBy(RANGE).count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+    # One literal that folds to a constant array, however many partitions there are.
+    offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col(RANGE)]
+    return ranged.select((offset + F.col(PLACE_IN_RANGE)).alias(name), "*").drop(RANGE, PLACE_IN_RANGE)
 
 
 def zip_by_position(
@@ -45,33 +44,3 @@ def zip_by_position(
 ) -> DataFrame:
     """Put the n-th rows of two tables side by side, stopping at the end of the shorter one."""
     return with_row_index(left, left_order, name).join(with_row_index(right, right_order, name), name)
-
-
-def exact_quantile(rows: DataFrame, group: str, value: str, fraction: float) -> DataFrame:
-    """For each group, the number n of non-null values and the one at position ``ceil(n * fraction)``.
-
-    Equal values are counted first. The totals of the sorted ranges then show which range holds the
-    wanted position, and only that range is walked. Columns: ``group``, ``value_count``, ``value``.
-    """
-    counted = rows.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("repeats"))
-    ranged = _sorted_ranges(counted, [group, value])
-
-    in_group = Window.partitionBy(group)
-    total = F.sum("size").over(in_group)
-    before = F.sum("size").over(in_group.orderBy(_RANGE)) - F.col("size")
-    wanted = F.greatest(F.ceil(total * fraction), F.lit(1))
-    holding = (
-        ranged.groupBy(group, _RANGE)
-        .agg(F.sum("repeats").alias("size"))
-        .withColumns({"value_count": total, _POSITION: wanted - before})
-        .where(F.col(_POSITION).between(1, F.col("size")))
-    )
-
-    reached = F.sum("repeats").over(in_group.orderBy(value)) >= F.col(_POSITION)
-    return (
-        ranged.join(holding, [group, _RANGE])
-        .withColumn("reached", reached)
-        .where("reached")
-        .groupBy(group, "value_count")
-        .agg(F.min(value).alias(value))
-    )

@@ -9,8 +9,8 @@ from trackframe.functions import labels
 from trackframe.functions.numbers import decade, is_finite, positive_or_null, round_to
 from trackframe.operators.aggregates import histogram, summary_rows, value_counts
 from trackframe.operators.filters import filter_any_present, filter_present
-from trackframe.operators.numbering import exact_quantile
 from trackframe.operators.projections import label_codes
+from trackframe.operators.quantiles import exact_quantile
 from trackframe.operators.sampling import repeatable_sample
 from trackframe.plans.catalog import DECIMALS, displayed
 from trackframe.schemas import AUDIO_FEATURES, MEAN_SCORE, SCORE

@@ -73,13 +73,11 @@ def frequent_values(
     cutoff = 0.9 * share
     candidates = math.ceil(1 / (0.8 * share)) + 1
     tracked = F.lit(max(TRACKED_VALUES, 40 * candidates))
+    sketches = [F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in fields]
     partial = (
-        clean.unpivot([], list(fields), "field", "value")
-        .groupBy("field", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"),
-        )
+        clean.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot(["rows"], list(fields), "field", "sketch")
     )
     merged = partial.groupBy("field").agg(
         F.sum("rows").alias("rows"),

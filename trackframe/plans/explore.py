@@ -117,9 +117,14 @@ def view_metrics(view: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def popularity_order() -> list[Column]:
+    """By displayed score, then displayed artist name, then catalog order."""
+    return [F.desc(SCORE), F.asc("artist_name"), *catalog_order()]
+
+
 def view_top_songs(view: DataFrame, k: int = 20, by: Sequence[str] = ()) -> DataFrame:
-    """The most popular visible songs, by displayed score, then artist name, then catalog order."""
-    ranked = top_k(filter_present(view, SCORE), [F.desc(SCORE), "artist_name", *catalog_order()], k, by)
+    """The most popular visible songs."""
+    ranked = top_k(filter_present(view, SCORE), popularity_order(), k, by)
     return ranked.select(*by, "rank", "title", "artist_name", "release", "year", SCORE, "tempo", "duration")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from trackframe.operators.components import linked_components
 from trackframe.operators.filters import filter_present
 from trackframe.operators.joins import lookup
-from trackframe.operators.projections import union_by_name
 from trackframe.schemas import PEAK_SCORE, POPULAR_SCORE, SCORE
 from trackframe.workspace import checkpoint
 
@@ -16,17 +15,20 @@ def artist_table(songs: DataFrame) -> DataFrame:
 
     Songs are tallied once by name and once by location in the same pass, so no join is needed.
     """
+    described = ["artist_name", "artist_location"]
+    credits = filter_present(songs, "artist_id").groupBy("artist_id", *described)
+    totals = {"songs": F.sum, "popular": F.sum, "peak": F.max, "first_year": F.min, "last_year": F.max}
     tallies = (
-        filter_present(songs, "artist_id")
-        .unpivot(["artist_id", SCORE, "year"], ["artist_name", "artist_location"], "field", "value")
-        .groupBy("artist_id", "field", "value")
-        .agg(
+        credits.agg(
             F.count("*").alias("songs"),
             F.count_if(F.col(SCORE) >= POPULAR_SCORE).alias("popular"),
             F.max(SCORE).alias("peak"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
         )
+        .unpivot(["artist_id", *totals], described, "field", "value")
+        .groupBy("artist_id", "field", "value")
+        .agg(*[combine(name).alias(name) for name, combine in totals.items()])
     )
 
     def among(field: str, name: str) -> Column:
@@ -70,9 +72,10 @@ def duplicate_song_groups(clean: DataFrame) -> DataFrame:
 
     A group is named after its smallest path. Nulls never link, and an unlinked record is a group of one.
     """
-    same_by = (["song_id"], ["artist_id", "title"])
-    links = union_by_name(*[filter_present(clean, *keys).select("source_file", *keys) for keys in same_by])
-    components = linked_components(links, "source_file", links.columns[1:])
+    # No cleaned title is empty, so a song id with an empty title cannot meet an artist id and a title.
+    keys = F.stack(F.lit(2), "song_id", F.lit(""), "artist_id", "title").alias("id", "title")
+    links = filter_present(clean.select("source_file", keys), "id", "title")
+    components = linked_components(links, "source_file", ["id", "title"])
 
     groups = components.groupBy("component").agg(F.min("source_file").alias("first"), F.count("*").alias("size"))
     linked = lookup(components, groups, ["component"])

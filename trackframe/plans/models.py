@@ -15,7 +15,7 @@ from trackframe.functions.columns import all_of
 from trackframe.functions.numbers import finite_or_null, is_finite, unit_hash
 from trackframe.operators.clustering import k_means
 from trackframe.schemas import AUDIO_FEATURES, POPULAR_SCORE, SCORE
-from trackframe.workspace import checkpoint
+from trackframe.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ def _examples(songs: DataFrame, label: Column) -> DataFrame:
     is_held_out = unit_hash("source_file", SPLIT_SEED) < TEST_SHARE
     role = F.when(label.isNull(), "unscored").when(is_held_out, "test").otherwise("train")
     features = [finite_or_null(name).alias(name) for name in FEATURES]
-    return checkpoint(songs.select("source_file", role.alias("role"), label.alias("label"), *features))
+    return stage(songs.select("source_file", role.alias("role"), label.alias("label"), *features))
 
 
 def _fit(

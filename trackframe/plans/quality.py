@@ -9,7 +9,7 @@ from trackframe.functions.columns import column
 from trackframe.functions.numbers import round_to
 from trackframe.operators.aggregates import summary_rows, value_counts
 from trackframe.operators.filters import filter_present
-from trackframe.operators.joins import key_counts
+from trackframe.operators.joins import key_counts, possibly_repeated
 from trackframe.operators.ranking import top_k
 from trackframe.plans.songs import cleaned
 from trackframe.schemas import SCORE
@@ -67,7 +67,8 @@ def distinct_genres(records: DataFrame) -> DataFrame:
 
 def duplicate_song_report(clean: DataFrame) -> DataFrame:
     """For each song id in several cleaned records: the file that is kept, and how far the copies disagree."""
-    copies = clean.groupBy("song_id").agg(
+    candidates = possibly_repeated(clean.select("song_id", "source_file", "title", "year", SCORE), ["song_id"])
+    copies = candidates.groupBy("song_id").agg(
         F.count("*").alias("file_count"),
         F.min("source_file").alias("kept_file"),
         F.count_distinct("title").alias("title_count"),

@@ -1,60 +1,97 @@
-"""Serving a table of users' filter settings in one pass over the catalog."""
+"""Serving a table of users' filter settings in one pass over the catalog.
+
+Undated songs are visible to no request, unless no song has a year. A request whose search term is
+not a valid regular expression sees nothing.
+"""
 
 import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trackframe.functions.numbers import nan_to_null, positive_or_null
 from trackframe.functions.text import is_valid_pattern, search_pattern
 from trackframe.operators.filters import filter_present
 from trackframe.operators.joins import balanced_join
-from trackframe.plans.explore import CatalogFilter, has_years, mentions, view_metrics
+from trackframe.operators.ranking import top_k
+from trackframe.plans import explore, trends
+from trackframe.plans.catalog import catalog_order
 from trackframe.schemas import SCORE
 
-PER_REQUEST = ("request_id",)
-
-# Up to this many requests become constants of the plan. More are joined to the catalog instead.
-MAX_INLINED_REQUESTS = 128
+# Up to this many requests become constants of the plan, each with a bit in a 64-bit number.
+# More are joined to the catalog instead.
+MAX_INLINED_REQUESTS = 63
 YEAR_BUCKETS = 32
 
+_PER_REQUEST = ["request_id"]
 
-def _is_valid():
-    return is_valid_pattern(search_pattern("search_term"))
+# Given songs, and columns that are equal for songs that the same requests see, returns those still needed.
+Shortlist = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def request_views(catalog: DataFrame, requests: DataFrame, max_inlined: int = MAX_INLINED_REQUESTS) -> DataFrame:
-    """One row per request and song that is visible to it: ``request_id`` and the catalog's columns.
-
-    Undated songs are never visible, unless no song has a year. A request whose search term is
-    not a valid regular expression sees nothing.
-    """
-    valid = requests.where(_is_valid())
-    few = valid.take(max_inlined + 1)
-    views = _inlined_views(catalog, few) if len(few) <= max_inlined else _joined_views(catalog, valid)
+def request_views(
+    catalog: DataFrame,
+    requests: DataFrame,
+    shortlist: Shortlist | None = None,
+    max_inlined: int = MAX_INLINED_REQUESTS,
+) -> DataFrame:
+    """One row per request and song that is visible to it: ``request_id`` and the catalog's columns."""
+    valid, limit = requests.where(_is_valid()), min(max_inlined, MAX_INLINED_REQUESTS)
+    few = valid.take(limit + 1)
+    views = _inlined_views(catalog, few, shortlist) if len(few) <= limit else _joined_views(catalog, valid)
     return views.select("request_id", *catalog.columns)
 
 
 def request_metrics(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """The view metrics of every request, also of those that see nothing, and whether it is ``valid``."""
-    metrics = view_metrics(request_views(catalog, requests), PER_REQUEST)
+    metrics = explore.view_metrics(request_views(catalog, requests), _PER_REQUEST)
     judged = requests.select("request_id", _is_valid().alias("valid"))
     return judged.join(metrics, "request_id", "left").fillna(0, ["visible_songs", "visible_artists"])
 
 
-def _inlined_views(catalog: DataFrame, requests: list) -> DataFrame:
-    """No shuffle is needed, and each search term is compiled once per task."""
-    undated = not has_years(catalog)
+def request_yearly_peaks(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    return trends.peak_per_year(request_views(filter_present(catalog, SCORE), requests), _PER_REQUEST)
+
+
+def request_top_artists(catalog: DataFrame, requests: DataFrame, k: int = 20) -> DataFrame:
+    return explore.view_top_artists(request_views(filter_present(catalog, SCORE), requests), k, _PER_REQUEST)
+
+
+def request_top_songs(catalog: DataFrame, requests: DataFrame, k: int = 20) -> DataFrame:
+    views = request_views(filter_present(catalog, SCORE), requests, _first(explore.popularity_order(), k))
+    return explore.view_top_songs(views, k, _PER_REQUEST)
+
+
+def request_pages(catalog: DataFrame, requests: DataFrame, size: int = 250) -> DataFrame:
+    views = request_views(catalog, requests, _first(catalog_order(), size))
+    return explore.view_page(views, size, _PER_REQUEST)
+
+
+def _first(order: Sequence[Column], k: int) -> Shortlist:
+    """A song can be in a request's first ``k`` only if it is in the first ``k`` with the same audience."""
+    return lambda songs, audience: top_k(songs, order, k, audience)
+
+
+def _is_valid() -> Column:
+    return is_valid_pattern(search_pattern("search_term"))
+
+
+def _inlined_views(catalog: DataFrame, requests: list[Row], shortlist: Shortlist | None) -> DataFrame:
+    """No join is needed, and each search term is compiled once per task."""
+    undated = not explore.has_years(catalog)
 
-    def id_if_visible(request):
-        settings = CatalogFilter(
-            request.year_from, request.year_to, request.min_score, request.search_term, keep_undated=undated
-        )
-        return F.when(settings.condition(), request.request_id)
+    def flag(bit: int, request: Row) -> Column:
+        chosen = (request.year_from, request.year_to, request.min_score, request.search_term)
+        return F.when(explore.CatalogFilter(*chosen, keep_undated=undated).condition(), 1 << bit).otherwise(0)
 
-    seen_by = F.array_compact(F.array(*map(id_if_visible, requests)).cast("array<bigint>"))
-    candidates = catalog if undated else filter_present(catalog, "year")
-    return candidates.withColumn("request_id", F.explode(seen_by))
+    audience = sum((flag(*numbered) for numbered in enumerate(requests)), F.lit(0).cast("bigint"))
+    songs = (catalog if undated else filter_present(catalog, "year")).withColumn("audience", audience)
+    if shortlist:
+        songs = shortlist(songs, ["audience"])
+    ids = F.lit([request.request_id for request in requests]).cast("array<bigint>")
+    seen_by = F.filter(ids, lambda _, bit: F.bit_get("audience", bit) == 1)
+    return songs.withColumn("request_id", F.explode(seen_by))
 
 
 def _joined_views(catalog: DataFrame, requests: DataFrame) -> DataFrame:
@@ -64,7 +101,8 @@ def _joined_views(catalog: DataFrame, requests: DataFrame) -> DataFrame:
         year = low = high = F.lit(0)
         width = 1
     else:
-        year, low, high = F.col("year"), F.greatest("year_from", F.lit(first)), F.least("year_to", F.lit(last))
+        year = F.col("year")
+        low, high = F.greatest("year_from", F.lit(first)), F.least("year_to", F.lit(last))
         width = math.ceil((last - first + 1) / YEAR_BUCKETS)
 
     ranges = requests.where(low <= high).select(
@@ -79,5 +117,5 @@ def _joined_views(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     return pairs.where(
         year.between(F.col("low"), F.col("high"))
         & (F.isnull("floor") | (F.col(SCORE) >= F.col("floor")))
-        & (F.isnull("pattern") | mentions(F.col("pattern")))
+        & (F.isnull("pattern") | explore.mentions(F.col("pattern")))
     )

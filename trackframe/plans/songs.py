@@ -1,10 +1,12 @@
 """From raw records to the song table, and from a feed of deliveries to its next state."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackframe.functions.columns import column
 from trackframe.functions.numbers import clean_year, nan_to_null
 from trackframe.functions.text import clean_text
 from trackframe.operators.ranking import first_per_key
@@ -14,18 +16,16 @@ from trackframe.schemas import DELIVERY_FIELDS, SCORE, SONG_FIELDS, SONG_VALUE_F
 VERSION_COLUMNS = ("modified_at", "delivery_id")
 
 
+@cache
 def cleaned(name: str, kind: str) -> Column:
     """A raw column with the source's marks for a missing value made null."""
-    if kind == "string":
-        return clean_text(name)
-    if kind == "double":
-        return nan_to_null(name)
-    return clean_year(name) if name == "year" else F.col(name)
+    by_kind = {"string": clean_text, "double": nan_to_null}
+    return by_kind.get(kind, clean_year if name == "year" else column)(name).alias(name)
 
 
 def clean_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 17 song columns of every record, cleaned, followed by the ``keep`` columns as they are."""
-    values = [cleaned(name, kind).alias(name) for name, kind in SONG_VALUE_FIELDS.items()]
+    values = [cleaned(name, kind) for name, kind in SONG_VALUE_FIELDS.items()]
     return records.select(*values, "source_file", *keep)
 
 

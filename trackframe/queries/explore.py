@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackframe.jobs import exports
-from trackframe.plans import explore, trends
+from trackframe.plans import explore, requests
 from trackframe.plans.catalog import catalog
 from trackframe.plans.csv_tables import with_types
 from trackframe.plans.explore import CatalogFilter
-from trackframe.plans.requests import PER_REQUEST, request_metrics, request_views
 from trackframe.queries.inputs import songs
 from trackframe.schemas import POPULAR_SCORE, SCORE
 from trackframe.sources.collection import read_table
@@ -19,8 +18,8 @@ POPULAR_MODERN_SONGS = CatalogFilter(year_from=1970, year_to=2009, min_score=POP
 EXAMPLE_TERM = " café|ночь|unknown|^intro$ "
 
 
-def _request_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return request_views(catalog(songs(spark, data_dir)), read_table(spark, data_dir, "explore_requests"))
+def _catalog_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return catalog(songs(spark, data_dir)), read_table(spark, data_dir, "explore_requests")
 
 
 def explore_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,27 +35,27 @@ def catalog_search(spark: SparkSession, data_dir: str, term: str = EXAMPLE_TERM)
 
 def explore_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the visible songs and artists and their mean score."""
-    return request_metrics(catalog(songs(spark, data_dir)), read_table(spark, data_dir, "explore_requests"))
+    return requests.request_metrics(*_catalog_and_requests(spark, data_dir))
 
 
 def explore_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the 20 most popular visible songs."""
-    return explore.view_top_songs(_request_views(spark, data_dir), by=PER_REQUEST)
+    return requests.request_top_songs(*_catalog_and_requests(spark, data_dir))
 
 
 def explore_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the 20 visible artists with the most popular songs."""
-    return explore.view_top_artists(_request_views(spark, data_dir), by=PER_REQUEST)
+    return requests.request_top_artists(*_catalog_and_requests(spark, data_dir))
 
 
 def explore_yearly_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the highest visible score of each year."""
-    return trends.peak_per_year(_request_views(spark, data_dir), by=PER_REQUEST)
+    return requests.request_yearly_peaks(*_catalog_and_requests(spark, data_dir))
 
 
 def explore_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the first page of 250 visible songs."""
-    return explore.view_page(_request_views(spark, data_dir), by=PER_REQUEST)
+    return requests.request_pages(*_catalog_and_requests(spark, data_dir))
 
 
 def explore_catalog_export(

@@ -86,7 +86,8 @@ def read_csv_records(
     # from_csv ends a record at the noncharacter U+FFFF, and the rest would spill into the next row.
     line = F.replace("line", F.lit("\uffff"), F.lit("\ufffd"))
     parsed = F.from_csv(line, ddl(dict.fromkeys(names, "string")), _DIALECT)
-    return records.withColumn("fields", parsed).select(file_column, "line_no", "fields.*")
+    # Through a generator, since Spark would otherwise parse the line again for every filter on a field.
+    return records.select(file_column, "line_no", F.inline(F.array(parsed)))
 
 
 def _header_names(lines: DataFrame, file_column: str) -> list[str]:

@@ -5,10 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackframe import storage
 from trackframe.schemas import Fields, ddl
 from trackframe.sources.trees import SONG_SUFFIX, require_path
 from trackframe.workspace import work_folder
 
+MIN_REPLAY_FILE_BYTES = 128 << 10
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -46,6 +49,8 @@ def replay(spark: SparkSession, path: str, fields: Fields, batches: int = 3) ->
     stored = spark.read.schema(ddl(fields)).parquet(require_path(spark, path))
     file_count = len(stored.inputFiles())
     if file_count < batches:
-        path, file_count = work_folder(spark, "replay"), batches * spark.sparkContext.defaultParallelism
+        worth_a_task = math.ceil(storage.total_bytes(spark, path) / batches / MIN_REPLAY_FILE_BYTES)
+        file_count = batches * max(min(worth_a_task, spark.sparkContext.defaultParallelism), 1)
+        path = work_folder(spark, "replay")
         stored.repartition(file_count).write.parquet(path)
     return watch_table(spark, path, fields, math.ceil(file_count / batches))
