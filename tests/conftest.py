@@ -1,5 +1,5 @@
 import os
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 from pathlib import Path
 
 import pytest
@@ -15,9 +15,11 @@ def shared_folder(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="session")
-def spark(shared_folder):
+def spark(shared_folder, tmp_path_factory):
     local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", {**local, "spark.checkpoint.dir": str(shared_folder)})
+    # Started elsewhere, Python workers cannot import the package, just as on a cluster without it.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", {**local, "spark.checkpoint.dir": str(shared_folder)})
     session.sparkContext.setLogLevel("OFF")
     return session
 

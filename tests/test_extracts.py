@@ -59,6 +59,12 @@ def test_exports_read_back_numbered_by_path(spark, data_dir, files, query, field
     assert_same_rows(written, expected)
 
 
+def test_alignment_audit_pairs_files_as_the_exports_would(spark, data_dir, files):
+    pairs = zip(brute_force.extract(files, ANALYSIS_FIELDS), brute_force.extract(files, METADATA_FIELDS))
+    expected = [(index, left[0], right[0], left[0] == right[0]) for index, (left, right) in enumerate(pairs)]
+    assert_same_rows(queries.export_alignment_audit(spark, data_dir), expected)
+
+
 def test_all_rows_match_years_by_position(spark, data_dir, files):
     assert_same_rows(queries.all_rows_scan(spark, data_dir), every_row(files))
 

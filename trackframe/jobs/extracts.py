@@ -4,14 +4,14 @@ Each job decodes the files once into a staged table, which then gives both the r
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackframe.plans import rankings, rhythm, trends
-from trackframe.schemas import METADATA_FIELDS, SCORE
+from trackframe.plans import quality, rankings, rhythm, trends
+from trackframe.schemas import ANALYSIS_FIELDS, METADATA_FIELDS, SCORE
 from trackframe.sources import discovery
 from trackframe.sources.containers import METADATA
 from trackframe.sources.song_files import read_raw, scan_fields, select_fields, skipped, usable
@@ -97,6 +97,14 @@ def extract(
     return _as_extract(stage(scan_fields(glob_files(spark, root, pattern), names, all_rows=all_rows)), names)
 
 
+def extract_several(
+    spark: SparkSession, root: str, wanted: Mapping[str, Collection[str]], pattern: str = THREE_DEEP
+) -> dict[str, Extract]:
+    """Several extracts from one reading of the files. Each skips only files that lack something it needs."""
+    raw = stage(read_raw(glob_files(spark, root, pattern), set().union(*wanted.values())))
+    return {part: _as_extract(select_fields(raw, names), names) for part, names in wanted.items()}
+
+
 def extract_all_rows(spark: SparkSession, root: str, pattern: str = THREE_DEEP) -> Extract:
     """Every song of every file, with its ``row_index`` there and the year at the same position."""
     files = extract(spark, root, ALL_ROWS_COLUMNS, pattern, all_rows=True)
@@ -130,11 +138,16 @@ def year_trends_from_files(spark: SparkSession, root: str, pattern: str = THREE_
 
 
 def build_song_profile(spark: SparkSession, root: str, pattern: str = THREE_DEEP) -> SongProfile:
-    """Join the artist, track and rhythm extracts. Each skips only files that lack something it needs."""
+    """Join the artist, track and rhythm extracts on song id."""
     wanted = {"artists": rhythm.ARTIST_COLUMNS, "tracks": rhythm.TRACK_COLUMNS, "rhythm": rhythm.RHYTHM_COLUMNS}
-    raw = stage(read_raw(glob_files(spark, root, pattern), set().union(*wanted.values())))
-    extracts = {part: _as_extract(select_fields(raw, names), names) for part, names in wanted.items()}
+    extracts = extract_several(spark, root, wanted, pattern)
     sides = {part: made.rows for part, made in extracts.items()}
     row_counts = rhythm.profile_row_counts(**sides)
     log.info("Rows of the song profile's steps: %s", row_counts)
     return SongProfile(rhythm.join_song_profile(**sides), extracts, row_counts)
+
+
+def audit_export_alignment(spark: SparkSession, root: str, pattern: str = THREE_DEEP) -> DataFrame:
+    """Which files a merge by position would pair, were the tree's analysis and metadata exported now."""
+    sides = extract_several(spark, root, {"analysis": ANALYSIS_FIELDS, "metadata": METADATA_FIELDS}, pattern)
+    return quality.position_alignment(sides["analysis"].rows, sides["metadata"].rows)

@@ -78,7 +78,8 @@ def ingest_new_files(
     """Decode only the files that the ledger at ``target`` doesn't list, and merge them into its songs.
 
     The table ends up as :func:`ingest_tree` would make it. ``modified_before`` leaves younger files,
-    which may still be being written, to a later run.
+    which may still be being written, to a later run. Keep a table current either this way or with
+    :func:`upsert_songs`: here the smallest path wins, there the latest version.
     """
     pending = glob_files(spark, root)
     if modified_before is not None:

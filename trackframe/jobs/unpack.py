@@ -21,6 +21,9 @@ ENTRIES = "entries"
 AUDIT = "audit"
 LEFT_OUT = "left_out"
 
+# A huge archive is cut into many files, so that many tasks share the decoding of its members.
+ENTRIES_PER_FILE = 10_000
+
 _READING = ["archive_path", "unpack_run"]
 _ENTRY = [*_READING, "position"]
 
@@ -48,7 +51,8 @@ def unpack_archives(spark: SparkSession, sources: str | Sequence[str], staging:
             still_valid = [known.join(listed, identity, "left_semi")]
 
         run = F.lit(draft.number)
-        entries = draft.append(ENTRIES, scan_entries(unread).withColumn("unpack_run", run))
+        scanned = scan_entries(unread).withColumn("unpack_run", run)
+        entries = draft.append(ENTRIES, scanned, maxRecordsPerFile=ENTRIES_PER_FILE)
         new_audit = audit_entries(entries).withColumn("unpack_run", run)
         audit = draft.replace(AUDIT, union_by_name(new_audit, *still_valid))
         draft.replace(LEFT_OUT, _left_out(draft.read(ENTRIES), audit))

@@ -42,12 +42,14 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
     while edges.count() > final_edges:
         leaders = stage(_choose_leaders(edges, len(steps)))
         steps.append(leaders)
-        edges = _simple_graph(_replace(_replace(edges, "low", leaders), "high", leaders))
+        edges = _contract(edges, leaders)
 
-    components = _finish(edges)
+    components = stage(_finish(edges))
     for leaders in reversed(steps):
-        components = _replace(leaders, "leader", stage(components))
-    return checkpoint(components.toDF("node", "component"))
+        # A leader that was left without edges is a finished component.
+        led = lookup(leaders, components.toDF("leader", "component"), ["leader"])
+        components = stage(led.select("node", F.coalesce("component", "leader").alias("component")))
+    return components
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -64,16 +66,20 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
 
     best = F.least(ranked("low"), ranked("high"))
     offers = edges.select(F.explode(F.array("low", "high")).alias("node"), best.alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"), F.count("*").alias("degree"))
 
 
-def _replace(rows: DataFrame, name: str, mapping: DataFrame) -> DataFrame:
-    """Replace the values of a column that a two-column ``mapping`` lists."""
-    found = lookup(rows, mapping.toDF(name, "replacement"), [name])
-    return found.withColumn(name, F.coalesce("replacement", name)).drop("replacement")
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The graph in which both ends of every edge are replaced by their leaders."""
+    for end in ("low", "high"):
+        led = lookup(edges, leaders.withColumnRenamed("node", end), [end], "inner", row_count="degree")
+        edges = led.withColumn(end, F.col("leader")).select("low", "high")
+    return _simple_graph(edges)
 
 
 def _finish(edges: DataFrame) -> DataFrame:
+    """Label a graph that is known to be small."""
+
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict = {}
 
@@ -90,7 +96,7 @@ def _finish(edges: DataFrame) -> DataFrame:
                 parent[high] = low
         if nodes := list(parent):
             roots = [root(node) for node in nodes]
-            yield pa.record_batch([pa.array(nodes, kind), pa.array(roots, kind)], ["node", "leader"])
+            yield pa.record_batch([pa.array(nodes, kind), pa.array(roots, kind)], ["node", "component"])
 
     node_type = edges.dtypes[0][1]
-    return edges.coalesce(1).mapInArrow(union_find, f"node {node_type}, leader {node_type}")
+    return edges.coalesce(1).mapInArrow(union_find, f"node {node_type}, component {node_type}")

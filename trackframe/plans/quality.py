@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.columns import column
 from trackframe.functions.numbers import round_to
 from trackframe.operators.aggregates import summary_rows, value_counts
 from trackframe.operators.filters import filter_present
-from trackframe.operators.joins import key_counts, possibly_repeated
+from trackframe.operators.joins import anti_join, key_counts, possibly_repeated
+from trackframe.operators.numbering import zip_by_position
 from trackframe.operators.ranking import top_k
 from trackframe.plans.songs import cleaned
 from trackframe.schemas import SCORE
@@ -28,7 +29,7 @@ def file_inventory(files: DataFrame) -> DataFrame:
 def file_stats(files: DataFrame) -> DataFrame:
     """The count and total size of all files, and of those in the fixed layout. No file is opened."""
 
-    def line(scope: str, covered) -> dict:
+    def line(scope: str, covered: Column) -> dict:
         size = F.coalesce(F.sum(F.when(covered, F.col("size_bytes"))), F.lit(0))
         in_gib = round_to(size / BYTES_PER_GIB, 2)
         return {"scope": scope, "file_count": F.count_if(covered), "total_bytes": size, "total_gib": in_gib}
@@ -92,3 +93,19 @@ def join_fanout(tracks: DataFrame, rhythm: DataFrame) -> DataFrame:
         F.sum(F.col("track_rows") * F.col("rhythm_rows")).alias("joined_rows"),
         F.min("song_id").alias("example_id"),
     )
+
+
+def rhythm_backlog(tracks: DataFrame, rhythm: DataFrame) -> DataFrame:
+    """The decoded files whose rhythm has not been extracted yet."""
+    return anti_join(tracks.select("source_file", "track_id", "song_id"), rhythm, ["source_file"])
+
+
+def position_alignment(analysis: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The two files behind each row of a merge by position, and whether they are the ``same_file``.
+
+    One file that only one extract skips is enough to pair every later song with another song's audio.
+    """
+    left = analysis.select(F.col("source_file").alias("analysis_file"))
+    right = metadata.select(F.col("source_file").alias("metadata_file"))
+    pairs = zip_by_position(left, right, left.columns, right.columns)
+    return pairs.withColumn("same_file", F.col("analysis_file") == F.col("metadata_file"))

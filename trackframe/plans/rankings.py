@@ -66,9 +66,8 @@ def rank_artists(songs: DataFrame, counted: Column, k: int, by: Sequence[str] =
     scored = checkpoint(named_scored(songs).select(*keys, "title", SCORE, counted.alias("counted")))
     totals = scored.groupBy(*keys).agg(F.max(SCORE).alias(PEAK_SCORE), F.count_if("counted").alias("track_count"))
     leaders = top_k(totals, artist_order("track_count"), k, by)
-    if by:
-        # Spark knows that a plain limit is small, but must see k rows per group to judge their size.
-        leaders = stage(leaders)
+    # k rows can always be broadcast. With k rows per group, Spark decides by their written size.
+    leaders = stage(leaders) if by else F.broadcast(leaders)
     sampled = collect_sample(scored.join(leaders, keys), leaders.columns, "title", SAMPLE_TITLES)
     return sampled.withColumnRenamed("title", "sample_titles")
 

@@ -26,7 +26,8 @@ YEAR_BUCKETS = 32
 
 _PER_REQUEST = ["request_id"]
 
-# Given songs, and columns that are equal for songs that the same requests see, returns those still needed.
+# A song's audience is the set of requests that see it. A song can be among a request's first k only if
+# it is among the first k of its audience, so a shortlist can drop the rest before they are copied.
 Shortlist = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -51,26 +52,31 @@ def request_metrics(catalog: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def request_yearly_peaks(catalog: DataFrame, requests: DataFrame) -> DataFrame:
-    return trends.peak_per_year(request_views(filter_present(catalog, SCORE), requests), _PER_REQUEST)
+    """Each request's highest visible score per year."""
+    return trends.peak_per_year(request_views(catalog, requests), _PER_REQUEST)
 
 
 def request_top_artists(catalog: DataFrame, requests: DataFrame, k: int = 20) -> DataFrame:
-    return explore.view_top_artists(request_views(filter_present(catalog, SCORE), requests), k, _PER_REQUEST)
+    """Each request's visible artists with the most popular songs."""
+    return explore.view_top_artists(request_views(catalog, requests), k, _PER_REQUEST)
 
 
 def request_top_songs(catalog: DataFrame, requests: DataFrame, k: int = 20) -> DataFrame:
-    views = request_views(filter_present(catalog, SCORE), requests, _first(explore.popularity_order(), k))
-    return explore.view_top_songs(views, k, _PER_REQUEST)
+    """Each request's most popular visible songs."""
+
+    def contenders(songs: DataFrame, audience: Sequence[str]) -> DataFrame:
+        return top_k(filter_present(songs, SCORE), explore.popularity_order(), k, audience)
+
+    return explore.view_top_songs(request_views(catalog, requests, contenders), k, _PER_REQUEST)
 
 
 def request_pages(catalog: DataFrame, requests: DataFrame, size: int = 250) -> DataFrame:
-    views = request_views(catalog, requests, _first(catalog_order(), size))
-    return explore.view_page(views, size, _PER_REQUEST)
+    """Each request's first visible songs in catalog order."""
 
+    def contenders(songs: DataFrame, audience: Sequence[str]) -> DataFrame:
+        return top_k(songs, catalog_order(), size, audience)
 
-def _first(order: Sequence[Column], k: int) -> Shortlist:
-    """A song can be in a request's first ``k`` only if it is in the first ``k`` with the same audience."""
-    return lambda songs, audience: top_k(songs, order, k, audience)
+    return explore.view_page(request_views(catalog, requests, contenders), size, _PER_REQUEST)
 
 
 def _is_valid() -> Column:

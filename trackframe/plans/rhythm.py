@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.numbers import SECONDS_PER_MINUTE, finite_or_null, is_finite, positive_or_null
-from trackframe.operators.filters import filter_present
 from trackframe.operators.joins import balanced_join, key_counts
 from trackframe.schemas import SCORE, TIMING_FIELDS
 
@@ -51,9 +50,9 @@ def join_song_profile(artists: DataFrame, tracks: DataFrame, rhythm: DataFrame)
 def profile_row_counts(artists: DataFrame, tracks: DataFrame, rhythm: DataFrame) -> dict[str, int]:
     """The rows of each extract and after each join, worked out from the counts per id."""
     names = ["artists", "tracks", "rhythm"]
-    per_id = filter_present(key_counts([artists, tracks, rhythm], ["song_id"], names), "song_id")
+    per_id = key_counts([artists, tracks, rhythm], ["song_id"], names)
     sizes = {name: F.col(name) for name in names}
-    sizes["tracks_with_rhythm"] = sizes["tracks"] * sizes["rhythm"]
+    sizes["tracks_with_rhythm"] = F.when(F.isnotnull("song_id"), sizes["tracks"] * sizes["rhythm"])
     sizes["profiles"] = sizes["artists"] * sizes["tracks_with_rhythm"]
     totals = per_id.agg(*[F.sum(size) for size in sizes.values()]).first()
     return {name: total or 0 for name, total in zip(sizes, totals)}

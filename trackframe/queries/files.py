@@ -95,3 +95,8 @@ def analysis_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis extract, written as a row-numbered CSV and read back."""
     target = work_folder(spark, "analysis")
     return exports.export_extract(spark, file_tree(data_dir), ANALYSIS_FIELDS, target).written.read()
+
+
+def export_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each row of those two exports, whether a merge by position pairs a file with itself."""
+    return extracts.audit_export_alignment(spark, file_tree(data_dir))

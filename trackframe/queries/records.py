@@ -81,6 +81,11 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.join_fanout(raw_records(spark, data_dir), read_table(spark, data_dir, "rhythm_records"))
 
 
+def rhythm_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded files that have no rhythm record yet."""
+    return quality.rhythm_backlog(raw_records(spark, data_dir), read_table(spark, data_dir, "rhythm_records"))
+
+
 def beat_tempo_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's stated tempo against the tempo that its beat times give."""
     return rhythm.beat_tempo_check(read_table(spark, data_dir, "rhythm_records"))

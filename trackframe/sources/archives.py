@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from os import PathLike
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackframe.errors import SourceError
@@ -49,12 +49,11 @@ def list_archives(spark: SparkSession, sources: str | Sequence[str]) -> DataFram
     paths = sorted({require_path(spark, source) for source in named})
     if not paths:
         raise SourceError("No archive was named")
-    found = [spread_if_small(read_packed(spark, path, "archive_path"), path) for path in filter(is_packed, paths)]
-    if on_disk := [path for path in paths if not is_packed(path)]:
-        found.append(walk(spark, on_disk, files_per_task=1).withColumn("archive_path", F.col("location")))
-    if on_disk and len(found) > 1:
+    if all(map(is_packed, paths)):
+        return spread_if_small(union_by_name(*[read_packed(spark, path, "archive_path") for path in paths]), *paths)
+    if any(map(is_packed, paths)):
         raise SourceError("Packed tables and archive files cannot be read in one run")
-    return union_by_name(*found)
+    return walk(spark, paths).distinct().withColumn("archive_path", F.col("location"))
 
 
 def scan_entries(archives: DataFrame, with_content: bool = True) -> DataFrame:
@@ -74,8 +73,9 @@ def scan_entries(archives: DataFrame, with_content: bool = True) -> DataFrame:
             fault = describe(damage)
         yield None, None, False, False, None, fault
 
-    entries = flat_map_files(archives.where(_named_as_archive()), read, _ENTRY_FIELDS, keep=ARCHIVE_COLUMNS)
-    return union_by_name(entries, archives.where(~_named_as_archive()).select(*ARCHIVE_COLUMNS))
+    is_archive = _named_as_archive()
+    entries = flat_map_files(archives.where(is_archive), read, _ENTRY_FIELDS, ARCHIVE_COLUMNS, files_per_task=1)
+    return union_by_name(entries, archives.where(~is_archive).select(*ARCHIVE_COLUMNS))
 
 
 def audit_entries(entries: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def audit_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def _named_as_archive():
+def _named_as_archive() -> Column:
     return any_of(F.lower("archive_path").endswith(suffix) for suffix in ARCHIVE_SUFFIXES)
 
 

@@ -18,8 +18,9 @@ ANALYSIS = "analysis/songs"
 YEARS = "musicbrainz/songs"
 TABLES = (METADATA, ANALYSIS, YEARS)
 
+_ZIP_SIGNATURE = b"PK"
 HDF5_SIGNATURE = b"\x89HDF\r\n\x1a\n"
-# The signature is at the start or, after a user block, at a power of two from 512.
+# The HDF5 signature is at the start or, after a user block, at a power of two from 512.
 _SIGNATURE_OFFSETS = (0, *(512 << power for power in range(12)))
 
 # What damaged bytes can raise. ImportError is left out: a missing reader is no fault of the file.
@@ -42,8 +43,11 @@ DatasetLoader = Callable[[str], np.ndarray | None]
 
 
 def container_kind(content: bytes) -> str:
-    is_hdf5 = any(content.startswith(HDF5_SIGNATURE, offset) for offset in _SIGNATURE_OFFSETS)
-    return "hdf5" if is_hdf5 else "npz"
+    if content.startswith(_ZIP_SIGNATURE):
+        return "npz"
+    if any(content.startswith(HDF5_SIGNATURE, offset) for offset in _SIGNATURE_OFFSETS):
+        return "hdf5"
+    raise ValueError("neither an HDF5 nor an NPZ container" if content else "the file is empty")
 
 
 def as_bytes(value: object) -> bytes:

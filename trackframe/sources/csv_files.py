@@ -47,16 +47,23 @@ class CsvExport:
 
 
 def read_csv(
-    spark: SparkSession, path: str, fields: Fields | None = None, *, sep: str = ",", infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    fields: Fields | None = None,
+    *,
+    sep: str = ",",
+    infer_types: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a CSV file, a folder of them, or the current export at a target of :func:`write_csv`.
 
     ``fields`` are matched to the columns by position. Without them the header names the columns,
-    which are all text unless ``infer_types`` is set.
+    which are all text unless ``infer_types`` is set. Turn ``multi_line`` off if no field holds a
+    line break: Spark can then split a large file over many tasks.
     """
     path = require_path(spark, path)
     published = versions.current(spark, path)
-    reader = spark.read.options(header=True, multiLine=True, sep=sep, inferSchema=infer_types, **_DIALECT)
+    reader = spark.read.options(header=True, multiLine=multi_line, sep=sep, inferSchema=infer_types, **_DIALECT)
     if fields:
         reader = reader.schema(ddl(fields))
     return reader.csv(published.folders(_EXPORT) if _EXPORT in published else path)

@@ -5,6 +5,7 @@ itself so that the bytes never pass through the JVM or a shuffle.
 """
 
 import io
+import math
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -22,6 +23,7 @@ from trackframe.schemas import Fields, ddl
 # Task functions travel with their tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
+FILES_PER_TASK = 2_000
 BATCH_ROWS = 4_096
 BATCH_VALUES = 4 << 20
 
@@ -85,15 +87,28 @@ def flat_map_values(
     return narrow.mapInArrow(run, StructType([*narrow.schema[: len(keep)], *added]))
 
 
+def deal_out(paths: DataFrame, count: int, per_task: int) -> DataFrame:
+    """Size tasks by their number of paths. Spark would go by bytes, and a path is tiny beside its work."""
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    return paths.repartition(max(min(count, cores), math.ceil(count / per_task), 1))
+
+
 def flat_map_files(
-    files: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]], fields: Fields, keep: Sequence[str] = ()
+    files: DataFrame,
+    read: Callable[[BinaryIO], Iterable[tuple]],
+    fields: Fields,
+    keep: Sequence[str] = (),
+    files_per_task: int = FILES_PER_TASK,
 ) -> DataFrame:
     """Open each file and turn it into the rows that ``read`` yields. Any exception fails the task."""
-    packed = "content" in files.columns
-    open_file = io.BytesIO if packed else Locations().open
+    if "content" in files.columns:
+        argument, open_file = "content", io.BytesIO
+    else:
+        argument, open_file = "location", Locations().open
+        files = deal_out(files, files.count(), files_per_task)
 
     def expand(source: bytes | str) -> Iterator[tuple]:
         with open_file(source) as stream:
             yield from read(stream)
 
-    return flat_map_values(files, "content" if packed else "location", expand, fields, keep)
+    return flat_map_values(files, argument, expand, fields, keep)

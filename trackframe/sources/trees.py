@@ -4,7 +4,6 @@ Executors list real folders, one level at a time. Spark's own file index would h
 one process, and leaves out empty files and names that start with a dot or an underscore.
 """
 
-import math
 import re
 from collections.abc import Iterator, Sequence
 
@@ -18,14 +17,13 @@ from trackframe.errors import SourceError
 from trackframe.operators.projections import union_by_name
 from trackframe.schemas import ddl, packed_file_fields
 from trackframe.sources.collection import is_packed, spread_if_small
-from trackframe.sources.tasks import Locations, flat_map_values
+from trackframe.sources.tasks import Locations, deal_out, flat_map_values
 from trackframe.workspace import checkpoint
 
 SONG_SUFFIX = ".h5"
 ANY_DEPTH = f"**/*{SONG_SUFFIX}"
 THREE_DEEP = f"*/*/*/*{SONG_SUFFIX}"
 
-SONG_FILES_PER_TASK = 2_000
 FOLDERS_PER_TASK = 200
 
 _WILDCARDS = {"**/": "(?:.*/)?", "*": "[^/]*", "?": "[^/]"}
@@ -50,7 +48,7 @@ def read_packed(spark: SparkSession, path: str, path_column: str) -> DataFrame:
     return spark.read.schema(ddl(packed_file_fields(path_column))).parquet(path)
 
 
-def walk(spark: SparkSession, roots: Sequence[str], files_per_task: int) -> DataFrame:
+def walk(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """The ``location``, ``modified_at`` and ``size_bytes`` of every file at or below qualified paths."""
     locations = Locations()
 
@@ -63,20 +61,16 @@ def walk(spark: SparkSession, roots: Sequence[str], files_per_task: int) -> Data
             if child.type in (FileType.File, FileType.Directory):
                 yield f"{location.rstrip('/')}/{child.base_name}", child.mtime, child.size
 
-    def dealt(rows: DataFrame, count: int, per_task: int) -> DataFrame:
-        tasks = max(min(count, spark.sparkContext.defaultParallelism), math.ceil(count / per_task), 1)
-        return rows.repartition(tasks)
-
     is_file = F.col("size_bytes").isNotNull()
     folders, folder_count = spark.createDataFrame(pa.table({"location": list(roots)})), len(roots)
-    levels, file_count = [], 0
+    levels = []
     while folder_count:
-        spread = dealt(folders, folder_count, FOLDERS_PER_TASK)
+        spread = deal_out(folders, folder_count, FOLDERS_PER_TASK)
         level = checkpoint(flat_map_values(spread, "location", entries, _ENTRY_FIELDS))
-        new_files, folder_count = level.agg(F.count_if(is_file), F.count_if(~is_file)).first()
         levels.append(level.where(is_file))
-        folders, file_count = level.where(~is_file), file_count + new_files
-    return dealt(union_by_name(*levels), file_count, files_per_task)
+        folders = level.where(~is_file)
+        folder_count = folders.count()
+    return union_by_name(*levels)
 
 
 def glob_files(spark: SparkSession, root: str, pattern: str = ANY_DEPTH) -> DataFrame:
@@ -88,7 +82,7 @@ def glob_files(spark: SparkSession, root: str, pattern: str = ANY_DEPTH) -> Data
     if is_packed(root):
         return spread_if_small(read_packed(spark, root, "source_file").where(matches_glob(pattern)), root)
     below_root = F.substr("location", F.lit(len(root.rstrip("/")) + 2))
-    files = walk(spark, [root], SONG_FILES_PER_TASK).select(below_root.alias("source_file"), "*")
+    files = walk(spark, [root]).select(below_root.alias("source_file"), "*")
     return files.where(matches_glob(pattern))
 
 

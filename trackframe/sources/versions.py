@@ -58,18 +58,18 @@ class Draft(Version):
         self.tables[table] = {"schema": schema.jsonValue(), "folders": [*kept, folder]}
         return f"{self.target}/{folder}"
 
-    def _write(self, table: str, rows: DataFrame, keep: int | None) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, keep: int | None, **options) -> DataFrame:
         folder = self.new_folder(table, rows.schema, keep)
-        rows.write.parquet(folder)
+        rows.write.options(**options).parquet(folder)
         return self._read(table, [folder])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         return self._write(table, rows, keep=0)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as written."""
-        return self._write(table, rows, keep=None)
+    def append(self, table: str, rows: DataFrame, **options) -> DataFrame:
+        """Add ``rows`` to the table, and return them as written. ``options`` go to the Parquet writer."""
+        return self._write(table, rows, keep=None, **options)
 
     def compact(self, table: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold the latest folders of a table that grows by one folder per version into one.

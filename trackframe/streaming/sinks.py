@@ -20,10 +20,14 @@ STATE_SETTINGS = {
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STATE_SETTINGS`` that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    """Fill in the settings that the session leaves open, for a query to copy when it starts.
+
+    Every batch commits every state partition, however little it holds, so the default is one per core.
+    """
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
