@@ -5,7 +5,10 @@ import re
 import pytest
 
 from tests.compare import plan_of
-from trackframe.queries import by_name
+from trackframe.plans.songs import merge_deliveries
+from trackframe.queries import by_name, inputs
+from trackframe.sources.collection import read_table
+from trackframe.workspace import stage
 
 ONE_PASS_REPORTS = [
     "dedup_songs",
@@ -72,5 +75,10 @@ def test_numbering_needs_no_window(plan, name):
     assert not re.search("Window|SinglePartition", plan(name))
 
 
+def test_a_small_feed_is_merged_without_shuffling_the_song_table(spark, sample_dir, capsys):
+    merged = merge_deliveries(stage(inputs.songs(spark, sample_dir)), read_table(spark, sample_dir, "song_deliveries"))
+    assert "hashpartitioning" not in plan_of(merged, capsys)
+
+
 def test_each_csv_line_is_parsed_once(plan):
     assert plan("indicator_parse_numbers").count("from_csv(") == 1

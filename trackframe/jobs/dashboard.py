@@ -16,7 +16,7 @@ from trackframe.plans import audio, catalog, rankings, summaries, trends
 from trackframe.plans.songs import merge_deliveries, song_table
 from trackframe.schemas import PEAK_SCORE, SCORE
 from trackframe.sources.archives import is_archive_path
-from trackframe.sources.trees import glob_files
+from trackframe.sources.trees import files_to_decode
 from trackframe.sources.versions import Draft, Version, publish
 
 # Most results end in a few small tasks, so several run at once to keep the executors busy.
@@ -53,7 +53,7 @@ def build_dashboard(spark: SparkSession, source: str, target: str) -> Version:
     if is_archive_path(source):
         files = staged_files(unpack_archives(spark, source, f"{target}/_staging"))
     else:
-        files = glob_files(spark, source)
+        files = files_to_decode(spark, source)
     with publish(spark, target) as draft:
         _write_results(draft, load_songs(draft, files).file_count)
     return draft

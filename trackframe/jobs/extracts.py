@@ -15,7 +15,7 @@ from trackframe.schemas import ANALYSIS_FIELDS, METADATA_FIELDS, SCORE
 from trackframe.sources import discovery
 from trackframe.sources.containers import METADATA
 from trackframe.sources.song_files import read_raw, scan_fields, select_fields, skipped, usable
-from trackframe.sources.trees import THREE_DEEP, glob_files
+from trackframe.sources.trees import THREE_DEEP, files_to_decode
 from trackframe.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -94,14 +94,14 @@ def extract(
     spark: SparkSession, root: str, names: Collection[str], pattern: str = THREE_DEEP, *, all_rows: bool = False
 ) -> Extract:
     """``source_file`` and the named fields of every file that has them."""
-    return _as_extract(stage(scan_fields(glob_files(spark, root, pattern), names, all_rows=all_rows)), names)
+    return _as_extract(stage(scan_fields(files_to_decode(spark, root, pattern), names, all_rows=all_rows)), names)
 
 
 def extract_several(
     spark: SparkSession, root: str, wanted: Mapping[str, Collection[str]], pattern: str = THREE_DEEP
 ) -> dict[str, Extract]:
     """Several extracts from one reading of the files. Each skips only files that lack something it needs."""
-    raw = stage(read_raw(glob_files(spark, root, pattern), set().union(*wanted.values())))
+    raw = stage(read_raw(files_to_decode(spark, root, pattern), set().union(*wanted.values())))
     return {part: _as_extract(select_fields(raw, names), names) for part, names in wanted.items()}
 
 
@@ -119,7 +119,7 @@ def extract_discovered(
     spark: SparkSession, root: str, dataset: str = METADATA, pattern: str = THREE_DEEP
 ) -> DiscoveredTable:
     """The first row of ``dataset`` in every file, with whatever fields it has."""
-    scanned = stage(discovery.scan_table(glob_files(spark, root, pattern), dataset))
+    scanned = stage(discovery.scan_table(files_to_decode(spark, root, pattern), dataset))
     source = _as_extract(scanned, ["texts", "integers", "reals"])
     return DiscoveredTable(discovery.field_values(source.rows), source)
 

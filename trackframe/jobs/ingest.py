@@ -14,11 +14,10 @@ from trackframe.errors import SourceError
 from trackframe.jobs.extracts import ScanReport, report_on
 from trackframe.jobs.unpack import staged_files, unpack_archives
 from trackframe.operators.joins import anti_join
-from trackframe.operators.projections import union_by_name
-from trackframe.plans.songs import clean_records, dedup_songs, merge_deliveries
+from trackframe.plans.songs import add_records, clean_records, dedup_songs, merge_deliveries
 from trackframe.schemas import SONG_FIELDS, SONG_VALUE_FIELDS
 from trackframe.sources.song_files import scan_fields, skipped, usable
-from trackframe.sources.trees import glob_files
+from trackframe.sources.trees import files_to_decode
 from trackframe.sources.versions import Draft, Version, current, publish
 
 SONGS = "songs"
@@ -59,7 +58,7 @@ def ingest_tree(spark: SparkSession, root: str, target: str, strict: bool = Fals
     ``strict``, if any file has to be skipped.
     """
     with publish(spark, target) as draft:
-        load_songs(draft, glob_files(spark, root), strict)
+        load_songs(draft, files_to_decode(spark, root), strict)
     return draft
 
 
@@ -81,23 +80,26 @@ def ingest_new_files(
     which may still be being written, to a later run. Keep a table current either this way or with
     :func:`upsert_songs`: here the smallest path wins, there the latest version.
     """
-    pending = glob_files(spark, root)
+    pending = files_to_decode(spark, root)
     if modified_before is not None:
         pending = pending.where(F.col("modified_at") < modified_before)
     with publish(spark, target) as draft:
-        earlier_songs = []
-        if DECODED in draft:
+        is_first_run = DECODED not in draft
+        if not is_first_run:
             pending = anti_join(pending, draft.read(DECODED), ["source_file"])
             (oldest,) = pending.agg(F.unix_micros(F.min("modified_at"))).first()
             if oldest is None:
                 return draft
             # Redundant for the result, but it lets the scan of a packed tree skip the older files' bytes.
             pending = pending.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-            earlier_songs = [draft.read(SONGS)]
+
         decoded = draft.append(DECODED, decode_songs(pending).withColumn("load_run", F.lit(draft.number)))
         report_on(decoded)
         draft.append(REJECTS, skipped(decoded))
-        draft.replace(SONGS, dedup_songs(union_by_name(usable(decoded), *earlier_songs).select(*SONG_FIELDS)))
+        records = usable(decoded).select(*SONG_FIELDS)
+        draft.replace(SONGS, dedup_songs(records) if is_first_run else add_records(read_songs(spark, target), records))
+        for table in (DECODED, REJECTS):
+            draft.compact(table)
     return draft
 
 
@@ -113,7 +115,7 @@ def ledger(loaded: Version) -> DataFrame:
 def quarantine(spark: SparkSession, root: str, target: str, strict: bool = False) -> Version:
     """Publish only the ``REJECTS`` of a tree. With ``strict``, fail if there are any."""
     with publish(spark, target) as draft:
-        rejects = draft.replace(REJECTS, skipped(decode_songs(glob_files(spark, root))))
+        rejects = draft.replace(REJECTS, skipped(decode_songs(files_to_decode(spark, root))))
     if strict:
         _refuse_any(rejects)
     return draft

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.columns import ColumnOrName, column
 from trackframe.functions.text import sample_titles
+from trackframe.schemas import quote
 
 Order = Sequence[ColumnOrName]
 
@@ -22,10 +23,13 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = (), rank: s
 
     The result has the ``by`` columns, then ``rank`` counting from 1, then the other columns.
     """
-    contenders = rows if by else rows.orderBy(*order).limit(k)
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    others = [name for name in rows.columns if name not in by]
-    return contenders.select(*by, place.alias(rank), *map(column, others)).where(column(rank) <= k)
+    contenders, groups = rows, by
+    if not by:
+        # Only k rows reach the window. Naming their one group spares the log a warning about moving all data.
+        contenders, groups = rows.orderBy(*order).limit(k), [F.spark_partition_id() * 0]
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    others = [quote(name) for name in rows.columns if name not in by]
+    return contenders.select(*by, place.alias(rank), *others).where(column(rank) <= k)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

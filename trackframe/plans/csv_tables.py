@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.columns import column
@@ -20,11 +20,13 @@ INDICATOR_COLUMNS = {
 # The first of those columns has this value in rows that give units in place of figures.
 UNITS_ROW = "Units"
 
+_TYPES_BY_WIDTH = ["bigint", "double", "string"]
+
 
 def with_types(records: DataFrame, fields: Fields) -> DataFrame:
     """Convert the listed text columns. A value that isn't of its type becomes null; its row stays."""
 
-    def typed(name: str, kind: str):
+    def typed(name: str, kind: str) -> Column:
         value = column(name).try_cast(kind)
         return nan_to_null(value) if kind == "double" else value
 
@@ -43,17 +45,16 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
     blanks = spark.range(0, len(names), numPartitions=1).select(F.col("id").cast("int"), F.lit(None))
 
     is_whole = text.rlike(WHOLE_NUMBER) & text.try_cast("bigint").isNotNull()
-    # The three type names sort from narrowest to widest.
-    kind = F.when(is_whole, "bigint").when(text.rlike(DECIMAL_NUMBER), "double").when(text != "", "string")
-    number = F.when(F.col("kind") != "string", text.try_cast("double"))
+    whole, decimal, other = range(len(_TYPES_BY_WIDTH))
+    width = F.when(is_whole, whole).when(text.rlike(DECIMAL_NUMBER), decimal).when(text != "", other)
     found = (
         cells.union(blanks)
-        .withColumn("kind", kind)
-        .withColumn("number", number)
+        .withColumn("width", width)
+        .withColumn("number", F.when(F.col("width") < other, text.try_cast("double")))
         .groupBy("place")
         .agg(
-            F.coalesce(F.max("kind"), F.lit("string")).alias("inferred_type"),
-            F.count("kind").alias("value_count"),
+            F.lit(_TYPES_BY_WIDTH)[F.coalesce(F.max("width"), F.lit(other))].alias("inferred_type"),
+            F.count("width").alias("value_count"),
             F.min("number").alias("min_value"),
             F.max("number").alias("max_value"),
         )

@@ -22,7 +22,7 @@ def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the tables inside the files have, and in how many files."""
-    return discovery.discover_schema(trees.glob_files(spark, file_tree(data_dir), trees.THREE_DEEP))
+    return discovery.discover_schema(trees.files_to_decode(spark, file_tree(data_dir), trees.THREE_DEEP))
 
 
 def metadata_discovered_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,12 +80,18 @@ def glob_files(spark: SparkSession, root: str, pattern: str = ANY_DEPTH) -> Data
     """
     root = require_path(spark, root)
     if is_packed(root):
-        return spread_if_small(read_packed(spark, root, "source_file").where(matches_glob(pattern)), root)
+        return read_packed(spark, root, "source_file").where(matches_glob(pattern))
     below_root = F.substr("location", F.lit(len(root.rstrip("/")) + 2))
     files = walk(spark, [root]).select(below_root.alias("source_file"), "*")
     return files.where(matches_glob(pattern))
 
 
+def files_to_decode(spark: SparkSession, root: str, pattern: str = ANY_DEPTH) -> DataFrame:
+    """:func:`glob_files`, with a small packed table spread so that every core shares in the decoding."""
+    files = glob_files(spark, root, pattern)
+    return spread_if_small(files, root) if is_packed(root) else files
+
+
 def discover_files(spark: SparkSession, root: str, pattern: str = ANY_DEPTH) -> DataFrame:
     """:func:`glob_files`, failing if there are none."""
     files = glob_files(spark, root, pattern)

@@ -71,7 +71,7 @@ class Draft(Version):
         """Add ``rows`` to the table, and return them as written. ``options`` go to the Parquet writer."""
         return self._write(table, rows, keep=None, **options)
 
-    def compact(self, table: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def compact(self, table: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Fold the latest folders of a table that grows by one folder per version into one.
 
         Folders are folded as the digits of a counter carry: every 8th version folds 8 small ones,
