@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _plain(value):
@@ -50,6 +51,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(rows: DataFrame, capsys) -> str:
     """The physical plan as text; after an action, the plan that ran."""
     capsys.readouterr()

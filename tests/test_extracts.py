@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import brute_force
-from tests.builders import npz, table, write_tree
-from tests.compare import assert_same_rows, rows_of
+from tests.builders import npz, song_file, table, write_tree
+from tests.collections_built import packed, write_collection
+from tests.compare import assert_same_rows, largest_share, rows_of
 from trackframe.jobs import extracts
 from trackframe.plans.rhythm import ARTIST_COLUMNS, RHYTHM_COLUMNS, TRACK_COLUMNS
 from trackframe.queries import files as queries
@@ -108,6 +109,15 @@ def test_song_profile_has_every_combination_and_reports_its_sizes(spark, data_di
     assert profile.extracts["rhythm"].skipped.count() == len(files) - len(rhythm)
 
 
+def test_the_profile_of_many_copies_of_one_file_is_shared_by_all_tasks(spark, tmp_path):
+    copies = {f"a/b/c/{number}.h5": song_file("SAME") for number in range(120)}
+
+    profile = queries.song_profile_join(spark, write_collection(tmp_path, song_files=packed("source_file", copies)))
+
+    assert profile.count() == 120**3
+    assert largest_share(profile) < 0.3
+
+
 def test_schema_discovery_counts_files_per_field(spark, data_dir, files):
     kinds = {"S": "string", "i": "int", "f": "double"}
     counts = Counter(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, largest_share, rows_of
 from trackframe.operators import filters, joins, numbering, projections, ranking
 from trackframe.operators.components import connected_components, linked_components
 from trackframe.operators.quantiles import exact_quantile
@@ -16,11 +16,6 @@ from trackframe.operators.sampling import repeatable_sample
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
-def largest_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def groups_of(labelled) -> set[frozenset]:
     return set(map(frozenset, brute_force.components(rows_of(labelled)).values()))
 

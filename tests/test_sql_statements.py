@@ -1,34 +1,38 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
-import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from trackframe.queries import by_name, sql
 
-STATED = [name for name in by_name() if sql.has_statement(name)]
+STATED = {name: query for name, query in by_name().items() if sql.has_statement(name)}
 
 
 def layout(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
-def check(spark, data_dir: str, name: str) -> None:
-    actual, expected = by_name()[name](spark, data_dir).toArrow(), run_sql(data_dir, sql.statement(name))
-    assert layout(actual) == layout(expected)
-    assert_same_rows(actual, expected)
+def check(spark, subtests, data_dir: str, names) -> None:
+    """On little data a query mostly waits, so several run at once. Each is reported on its own."""
+    with ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), STATED[name]) for name in names}
+        for name, result in results.items():
+            with subtests.test(name):
+                actual, expected = result.result(), run_sql(data_dir, sql.statement(name))
+                assert layout(actual) == layout(expected)
+                assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_collection(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+def test_on_the_sample_collection(spark, subtests, sample_dir):
+    check(spark, subtests, sample_dir, STATED)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_in_many_partitions(spark, awkward_dir, many_partitions, name):
-    check(spark, awkward_dir, name)
+def test_on_awkward_rows_in_many_partitions(spark, subtests, awkward_dir, many_partitions):
+    check(spark, subtests, awkward_dir, STATED)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name != "file_discovery"])
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+def test_on_empty_tables(spark, subtests, empty_dir):
+    # Discovery is meant to fail where there is no song file.
+    check(spark, subtests, empty_dir, [name for name in STATED if name != "file_discovery"])

@@ -72,9 +72,8 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The graph in which both ends of every edge are replaced by their leaders."""
     for end in ("low", "high"):
-        led = lookup(edges, leaders.withColumnRenamed("node", end), [end], "inner", row_count="degree")
-        edges = led.withColumn(end, F.col("leader")).select("low", "high")
-    return _simple_graph(edges)
+        edges = lookup(edges, leaders.toDF(end, f"{end}_leader", "degree"), [end], "inner", "degree").drop("degree")
+    return _simple_graph(edges.select("low_leader", "high_leader"))
 
 
 def _finish(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 For each hot key, every side is cut into slices and each combination of slices is joined in a task
 of its own. The slicing only decides where rows meet: the result is that of the plain join.
+A row's slice is a hash of its values, so rows need some column that tells copies apart.
 """
 
 from collections.abc import Sequence

@@ -52,11 +52,10 @@ def artist_table(songs: DataFrame) -> DataFrame:
 
 def artist_identity_groups(songs: DataFrame) -> DataFrame:
     """Group the artist ids that are chained by shared names. A group is named after its smallest id."""
-    credits = filter_present(songs, "artist_id").groupBy("artist_id", "artist_name").count()
-    credits = checkpoint(credits)
+    credits = checkpoint(filter_present(songs, "artist_id").groupBy("artist_id", "artist_name").count())
     components = linked_components(filter_present(credits, "artist_name"), "artist_id", ["artist_name"])
-    placed = lookup(credits, components, ["artist_id"]).withColumn("component", F.coalesce("component", "artist_id"))
-    placed = checkpoint(placed)
+    own_if_unlinked = F.coalesce("component", "artist_id")
+    placed = checkpoint(lookup(credits, components, ["artist_id"]).withColumn("component", own_if_unlinked))
 
     groups = placed.groupBy("component").agg(
         F.min("artist_id").alias("group_id"),

@@ -1,5 +1,7 @@
 """Joining tracks to their artists and to their bar, beat and tatum times."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,14 @@ RHYTHM_COLUMNS = (
 )
 
 
+def _side(extract: DataFrame, file_column: str, columns: Sequence[str]) -> DataFrame:
+    return extract.select(F.col("source_file").alias(file_column), *columns)
+
+
 def join_track_rhythm(tracks: DataFrame, rhythm: DataFrame) -> DataFrame:
     """Every pair of a track and a rhythm row with the same raw song id, with the files they came from."""
-    left = tracks.select(F.col("source_file").alias("track_file"), *TRACK_COLUMNS)
-    right = rhythm.select(F.col("source_file").alias("rhythm_file"), *RHYTHM_COLUMNS)
-    joined = balanced_join([left, right], ["song_id"])
-    return joined.select("track_file", "rhythm_file", *TRACK_COLUMNS, *RHYTHM_COLUMNS[1:])
+    sides = [_side(tracks, "track_file", TRACK_COLUMNS), _side(rhythm, "rhythm_file", RHYTHM_COLUMNS)]
+    return balanced_join(sides, ["song_id"]).select("track_file", "rhythm_file", *TRACK_COLUMNS, *RHYTHM_COLUMNS[1:])
 
 
 def join_song_profile(artists: DataFrame, tracks: DataFrame, rhythm: DataFrame) -> DataFrame:
@@ -43,8 +47,12 @@ def join_song_profile(artists: DataFrame, tracks: DataFrame, rhythm: DataFrame)
 
     An id in n files gives n cubed rows, so a hundred copies already matter and ids are counted exactly.
     """
-    sides = [artists.select(*ARTIST_COLUMNS), tracks.select(*TRACK_COLUMNS), rhythm.select(*RHYTHM_COLUMNS)]
-    return balanced_join(sides, ["song_id"], estimate_fraction=1.0)
+    sides = [
+        _side(artists, "artist_file", ARTIST_COLUMNS),
+        _side(tracks, "track_file", TRACK_COLUMNS),
+        _side(rhythm, "rhythm_file", RHYTHM_COLUMNS),
+    ]
+    return balanced_join(sides, ["song_id"], estimate_fraction=1.0).drop("artist_file", "track_file", "rhythm_file")
 
 
 def profile_row_counts(artists: DataFrame, tracks: DataFrame, rhythm: DataFrame) -> dict[str, int]:
