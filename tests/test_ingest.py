@@ -98,6 +98,7 @@ def test_songs_are_marked_with_their_container(spark, awkward_dir):
 
 @pytest.mark.skipif(find_spec("h5py") is not None, reason="needs a machine without h5py")
 def test_a_missing_hdf5_reader_fails_the_job(spark, tmp_path):
+    # The second file is made up: it only starts like HDF5.
     root = write_tree(tmp_path / "tree", {"a.h5": song_file("A"), "b.h5": HDF5_SIGNATURE + bytes(100)})
     with pytest.raises(PythonException, match="need the h5py package"):
         ingest.ingest_tree(spark, root, tmp_path / "table")

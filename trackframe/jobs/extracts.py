@@ -76,7 +76,8 @@ def report_on(scanned: DataFrame) -> ScanReport:
         total_bytes=sum(size for _, _, size in outcomes),
         skipped={reason: count for reason, count, _ in outcomes if reason},
     )
-    log.info(
+    log.log(
+        logging.WARNING if report.skipped else logging.INFO,
         "Read %d of %d files (%d bytes); skipped: %s",
         report.usable_count,
         report.file_count,

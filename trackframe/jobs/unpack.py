@@ -56,7 +56,8 @@ def unpack_archives(spark: SparkSession, sources: str | Sequence[str], staging:
         new_audit = audit_entries(entries).withColumn("unpack_run", run)
         audit = draft.replace(AUDIT, union_by_name(new_audit, *still_valid))
         draft.replace(LEFT_OUT, _left_out(draft.read(ENTRIES), audit))
-    log.info("Archives by status: %s", dict(audit.groupBy("status").count().collect()))
+    if refused := dict(audit.where(F.col("status") != "ok").groupBy("status").count().collect()):
+        log.warning("Archives that give no song files: %s", refused)
     return draft
 
 

@@ -44,13 +44,14 @@ def watch_tree(spark: SparkSession, root: str, files_per_batch: int | None = Non
 def replay(spark: SparkSession, path: str, fields: Fields, batches: int = 3) -> DataFrame:
     """A stored Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    Spark forms batches from whole files, so a table of very few files is first dealt out into more.
+    Spark forms batches from whole files, so a table with too few files to give every batch work for
+    all cores is first dealt out into more.
     """
     stored = spark.read.schema(ddl(fields)).parquet(require_path(spark, path))
+    worthwhile_tasks = math.ceil(storage.total_bytes(spark, path) / batches / MIN_REPLAY_FILE_BYTES)
+    wanted = batches * max(min(worthwhile_tasks, spark.sparkContext.defaultParallelism), 1)
     file_count = len(stored.inputFiles())
-    if file_count < batches:
-        worth_a_task = math.ceil(storage.total_bytes(spark, path) / batches / MIN_REPLAY_FILE_BYTES)
-        file_count = batches * max(min(worth_a_task, spark.sparkContext.defaultParallelism), 1)
-        path = work_folder(spark, "replay")
+    if file_count < wanted:
+        path, file_count = work_folder(spark, "replay"), wanted
         stored.repartition(file_count).write.parquet(path)
     return watch_table(spark, path, fields, math.ceil(file_count / batches))
