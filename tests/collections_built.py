@@ -38,6 +38,8 @@ LAYOUTS = {
     "indicator_csv": {"file_id": "bigint", **_LINE},
 }
 
+INDICATOR_HEADER = ["Description", "Harvest index", "Population (GB+NI)", "Prices, all goods", "Unemployment rate"]
+
 HOSTILE_TEXTS = [
     "Intro",
     "intro",
@@ -200,12 +202,11 @@ def _export_lines(pick: random.Random, fields, lengths: dict[int, int]) -> list[
 
 
 def _indicator_lines(pick: random.Random) -> list[dict]:
-    header = ["Description", "Harvest index", "Population (GB+NI)", "Prices, all goods", "Unemployment rate"]
     values = ["", " ", "n/a", "NaN", "inf", "1851*", "12,345", "1d", "0x1F", "1900", " 1901 "]
     values += ["-3.9", "+.5", "7.", "2e3", "3e9", "1e30", "1e-400", "Units", "units"]
     rows = []
     for file_id in (1, 2):
-        lines = [header, ["Units", "index", "000s", "index", "%"], [], ["1900", "1"]]
+        lines = [INDICATOR_HEADER, ["Units", "index", "000s", "index", "%"], [], ["1900", "1"]]
         lines += [pick.choices(values, k=5) for _ in range(60)] + [["1950", "", "1", "", "2"]] * 2
         rows += [{"file_id": file_id, "line_no": n, "line": csv_line(line)} for n, line in enumerate(lines)]
     return rows
@@ -263,3 +264,24 @@ def write_awkward(folder: Path) -> str:
         metadata_csv=_export_lines(pick, schemas.METADATA_FIELDS, {1: 25, 2: 9, 4: 4, 5: 2}),
         indicator_csv=_indicator_lines(pick),
     )
+
+
+def write_bare(folder: Path) -> str:
+    """A collection of a few rows per table, in which every value that may be missing is."""
+    paths = [{"source_file": f"{number}.h5"} for number in range(3)]
+
+    def headed(id_column: str, names) -> list[dict]:
+        return [{id_column: 1, "line_no": number, "line": line} for number, line in enumerate([csv_line(names), ""])]
+
+    return write_collection(
+        folder,
+        song_records=paths,
+        rhythm_records=paths,
+        song_deliveries=[{**paths[0], "delivery_id": 1, "modified_at": START, "arrived_at": START}] * 2,
+        explore_requests=awkward_requests(),
+        song_files=packed("source_file", {"a/b/c/blank.h5": song_file("", song_hotttnesss=nan)}),
+        song_archives=packed("archive_path", {"blank.tar": tar([("blank.h5", song_file(""))])}),
+        analysis_csv=headed("export_id", ["", *schemas.ANALYSIS_FIELDS]),
+        metadata_csv=headed("export_id", ["", *schemas.METADATA_FIELDS]),
+        indicator_csv=headed("file_id", INDICATOR_HEADER),
+    )

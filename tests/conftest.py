@@ -44,6 +44,11 @@ def empty_dir(tmp_path_factory) -> str:
     return collections_built.write_collection(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def bare_dir(tmp_path_factory) -> str:
+    return collections_built.write_bare(tmp_path_factory.mktemp("bare"))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

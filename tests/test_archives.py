@@ -91,7 +91,3 @@ def test_a_load_fails_on_a_missing_archive_or_without_songs(spark, tmp_path):
         ingest.ingest_archives(spark, inbox, tmp_path / "staging", tmp_path / "table")
     refusal = current(spark, tmp_path / "staging").read(unpack.AUDIT).first()
     assert (refusal.status, refusal.detail) == ("unsafe", "../a.h5 lies outside the folder")
-
-
-def test_an_empty_inbox_gives_no_rows(spark, empty_dir):
-    assert loads.archive_audit(spark, empty_dir).collect() == loads.archive_members(spark, empty_dir).collect() == []

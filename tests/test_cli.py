@@ -36,13 +36,15 @@ def test_ingest_filter_and_export(spark, run, tmp_path):
     assert [row.artist_name for row in read_csv(spark, artists.strip()).collect()] == ["Birch"]
 
 
-def test_extracts_are_exported_and_merged(spark, run, tmp_path):
+def test_extracts_are_exported_merged_and_stacked(spark, run, tmp_path):
     root = write_tree(tmp_path / "tree", FILES)
     for table in ("analysis", "metadata"):
         run("export-extract", root, tmp_path / table, "--table", table)
 
     run("merge-exports", tmp_path / "analysis", tmp_path / "metadata", tmp_path / "merged")
+    run("stack-exports", tmp_path / "analysis", tmp_path / "metadata", tmp_path / "stacked")
 
+    assert read_csv(spark, tmp_path / "stacked").count() == 4
     merged = read_csv(spark, tmp_path / "merged")
     assert sorted(merged.select("row_index", "title").collect()) == [("0", "Rain"), ("1", "River")]
 

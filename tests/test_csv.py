@@ -120,8 +120,8 @@ def test_export_files_merge_and_stack_by_position_across_parts(spark, tmp_path):
     write_tree(
         tmp_path,
         {
-            "analysis/part-0.csv": export(ANALYSIS_FIELDS, "key", range(12)),
-            "analysis/part-1.csv": export(ANALYSIS_FIELDS, "key", range(12, 40)),
+            "analysis/part-99999.csv": export(ANALYSIS_FIELDS, "key", range(12)),
+            "analysis/part-100000.csv": export(ANALYSIS_FIELDS, "key", range(12, 40)),
             "metadata.csv": export(METADATA_FIELDS, "title", range(30)),
         },
     )

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import brute_force
-from tests.builders import npz, song_file, table, write_tree
+from tests.builders import npz, song_datasets, song_file, table, write_tree
 from tests.collections_built import packed, write_collection
 from tests.compare import assert_same_rows, largest_share, rows_of
 from trackframe.jobs import extracts
@@ -70,6 +70,26 @@ def test_all_rows_match_years_by_position(spark, data_dir, files):
     assert_same_rows(queries.all_rows_scan(spark, data_dir), every_row(files))
 
 
+def test_a_file_of_many_songs_is_read_whole_and_reported_once(spark, tmp_path):
+    songs = [{"song_id": f"S{number}", "year": number} for number in range(10_000)]
+    files = {"many.h5": npz(song_datasets(*songs)), "bad.h5": npz(song_datasets(*songs[:3], without=("genre",)))}
+
+    found = extracts.extract_all_rows(spark, write_tree(tmp_path, files), pattern="*.h5")
+
+    assert_same_rows(found.rows.select("row_index", "song_id", "year"), [(n, f"S{n}", n) for n in range(10_000)])
+    assert (found.report.file_count, found.report.skipped, found.skipped.count()) == (2, {"missing_field": 1}, 1)
+
+
+def test_fields_stored_with_other_types_are_converted(spark, tmp_path):
+    layouts = [{"tempo": "120.5", "key": 3.9, "track_id": 7}, {"tempo": "fast", "key": 1, "track_id": "T"}]
+    root = write_tree(tmp_path, {f"{n}.h5": npz({"analysis/songs": table([{}], row)}) for n, row in enumerate(layouts)})
+
+    found = extracts.extract(spark, root, ["tempo", "key", "track_id"], pattern="*.h5")
+
+    assert rows_of(found.rows) == [("0.h5", 120.5, 3, "7")]
+    assert found.skipped.first().detail == "lacks tempo"
+
+
 def test_year_trends_and_top_songs_count_every_row(spark, data_dir, files):
     kept = [row for row in every_row(files) if row[6] and not math.isnan(row[4])]
     scores = defaultdict(list)
@@ -169,19 +189,3 @@ def test_an_extract_reports_the_files_it_skips(spark, awkward_dir):
 def test_an_unknown_field_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="lyrics"):
         extracts.extract(spark, f"{awkward_dir}/song_files.parquet", ["title", "lyrics"])
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.song_profile_join,
-        queries.songs_by_artist,
-        queries.all_rows_year_trends,
-        queries.metadata_extract_export,
-        queries.metadata_discovered_table,
-        queries.file_schema_discovery,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_no_files_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []

@@ -29,8 +29,3 @@ def test_artist_ids_are_chained_by_shared_names(spark, data_dir):
     ]
 
     assert_same_rows(reports.artist_identity_groups(spark, data_dir), expected)
-
-
-def test_no_records_give_no_groups(spark, empty_dir):
-    assert records.duplicate_song_groups(spark, empty_dir).collect() == []
-    assert reports.artist_identity_groups(spark, empty_dir).collect() == []

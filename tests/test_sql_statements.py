@@ -33,6 +33,10 @@ def test_on_awkward_rows_in_many_partitions(spark, subtests, awkward_dir, many_p
     check(spark, subtests, awkward_dir, STATED)
 
 
+def test_on_rows_without_values(spark, subtests, bare_dir):
+    check(spark, subtests, bare_dir, STATED)
+
+
 def test_on_empty_tables(spark, subtests, empty_dir):
     # Discovery is meant to fail where there is no song file.
     check(spark, subtests, empty_dir, [name for name in STATED if name != "file_discovery"])

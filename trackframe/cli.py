@@ -14,6 +14,7 @@ from trackframe.jobs import csv_tables, dashboard, exports, ingest, unpack
 from trackframe.plans.explore import CatalogFilter
 from trackframe.schemas import ANALYSIS_FIELDS, DELIVERY_FIELDS, METADATA_FIELDS, ddl
 from trackframe.session import build_session
+from trackframe.sources.csv_files import write_csv
 from trackframe.sources.trees import THREE_DEEP, require_path
 from trackframe.sources.versions import Version, current
 from trackframe.streaming import deliveries, feeds, files
@@ -101,6 +102,11 @@ def _merge_exports(spark: SparkSession, args: Arguments) -> None:
     print(csv_tables.merge_exports(spark, args.analysis, args.metadata, args.target, args.single_file).folder)
 
 
+def _stack_exports(spark: SparkSession, args: Arguments) -> None:
+    """Stack the analysis and metadata exports into one numbered CSV."""
+    print(write_csv(csv_tables.stack_exports(spark, args.analysis, args.metadata), args.target).folder)
+
+
 def _clean_indicators(spark: SparkSession, args: Arguments) -> None:
     """Reduce yearly indicator CSV files to complete rows of three columns."""
     done = csv_tables.clean_indicator_csv(spark, args.source, args.target, single_file=args.single_file)
@@ -179,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     extract = command(_export_extract, "root", "target", "--pattern", "--single-file")
     extract.add_argument("--table", choices=EXTRACT_FIELDS, required=True)
     command(_merge_exports, "analysis", "metadata", "target", "--single-file")
+    command(_stack_exports, "analysis", "metadata", "target")
     command(_clean_indicators, "source", "target", "--single-file")
     command(_stream_files, "root", "target", *streaming)
     follow = command(_stream_deliveries, "feed", "target", *streaming)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackframe.errors import SourceError
 from trackframe.operators.numbering import with_row_index, zip_by_position
 from trackframe.operators.projections import UNNAMED_INDEX, drop_index_column, union_by_name
+from trackframe.operators.ranking import Order
 from trackframe.plans.csv_tables import INDICATOR_COLUMNS, clean_indicators, infer_types, with_types
 from trackframe.schemas import ANALYSIS_FIELDS, METADATA_FIELDS, Fields
 from trackframe.sources.collection import is_packed
@@ -40,6 +41,12 @@ def read_export(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
     return with_types(drop_index_column(records), fields)
 
 
+def _record_order(records: DataFrame) -> Order:
+    """By file, then line. Shorter paths come first, so that part 99999 is before part 100000."""
+    is_path = dict(records.dtypes)["export_id"] == "string"
+    return [F.length("export_id"), *_EXPORT_PLACE] if is_path else _EXPORT_PLACE
+
+
 def merge_exports(
     spark: SparkSession, analysis_path: str, metadata_path: str, target: str, single_file: bool = False
 ) -> CsvExport:
@@ -54,7 +61,7 @@ def merge_exports(
         merged = analysis.join(metadata, _EXPORT_PLACE).withColumn(ROW_INDEX, F.col("line_no") - 1)
         order = ["export_id", ROW_INDEX]
     else:
-        merged = zip_by_position(analysis, metadata, _EXPORT_PLACE, _EXPORT_PLACE, ROW_INDEX)
+        merged = zip_by_position(analysis, metadata, _record_order(analysis), _record_order(metadata), ROW_INDEX)
         order = [ROW_INDEX]
     merged = merged.select(*order, *ANALYSIS_FIELDS, *METADATA_FIELDS)
     return write_csv(merged, target, order=order, single_file=single_file)
@@ -64,7 +71,7 @@ def stack_exports(spark: SparkSession, analysis_path: str, metadata_path: str) -
     """All analysis records and then all metadata records as one table, numbered from 0 without gaps."""
     sides = [read_export(spark, analysis_path, ANALYSIS_FIELDS), read_export(spark, metadata_path, METADATA_FIELDS)]
     stacked = union_by_name(*[rows.withColumn("side", F.lit(side)) for side, rows in enumerate(sides)])
-    numbered = with_row_index(stacked, ["side", *_EXPORT_PLACE], ROW_INDEX)
+    numbered = with_row_index(stacked, ["side", *_record_order(stacked)], ROW_INDEX)
     return numbered.select(ROW_INDEX, *ANALYSIS_FIELDS, *METADATA_FIELDS)
 
 

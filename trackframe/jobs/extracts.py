@@ -91,11 +91,9 @@ def _as_extract(scanned: DataFrame, columns: Collection[str]) -> Extract:
     return Extract(usable(scanned).select("source_file", *columns), skipped(scanned), report_on(scanned))
 
 
-def extract(
-    spark: SparkSession, root: str, names: Collection[str], pattern: str = THREE_DEEP, *, all_rows: bool = False
-) -> Extract:
+def extract(spark: SparkSession, root: str, names: Collection[str], pattern: str = THREE_DEEP) -> Extract:
     """``source_file`` and the named fields of every file that has them."""
-    return _as_extract(stage(scan_fields(files_to_decode(spark, root, pattern), names, all_rows=all_rows)), names)
+    return _as_extract(stage(scan_fields(files_to_decode(spark, root, pattern), names)), names)
 
 
 def extract_several(
@@ -108,12 +106,10 @@ def extract_several(
 
 def extract_all_rows(spark: SparkSession, root: str, pattern: str = THREE_DEEP) -> Extract:
     """Every song of every file, with its ``row_index`` there and the year at the same position."""
-    files = extract(spark, root, ALL_ROWS_COLUMNS, pattern, all_rows=True)
-    songs = F.transform(
-        F.arrays_zip(*ALL_ROWS_COLUMNS[:-1]), lambda song, place: song.withField("year", F.get("year", place))
-    )
-    rows = files.rows.select("source_file", F.posexplode(songs).alias("row_index", "song"))
-    return replace(files, rows=rows.select("source_file", "row_index", "song.*"))
+    songs = stage(scan_fields(files_to_decode(spark, root, pattern), ALL_ROWS_COLUMNS, all_rows=True))
+    files = songs.where(F.col("row_index") == 0)
+    rows = usable(songs).select("source_file", "row_index", *ALL_ROWS_COLUMNS)
+    return Extract(rows, skipped(files), report_on(files))
 
 
 def extract_discovered(

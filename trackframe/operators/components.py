@@ -98,4 +98,4 @@ def _finish(edges: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(nodes, kind), pa.array(roots, kind)], ["node", "component"])
 
     node_type = edges.dtypes[0][1]
-    return edges.coalesce(1).mapInArrow(union_find, f"node {node_type}, component {node_type}")
+    return edges.repartition(1).mapInArrow(union_find, f"node {node_type}, component {node_type}")

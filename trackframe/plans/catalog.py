@@ -1,5 +1,7 @@
 """Songs as people see them: defaults filled in, numbers rounded and codes named."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,22 +45,24 @@ def displayed(rows: DataFrame) -> DataFrame:
     return rows.withColumns(filled | rounded)
 
 
-def catalog(songs: DataFrame) -> DataFrame:
-    """One displayed row per song: the ``CATALOG_COLUMNS`` and ``EXACT_SCORE``."""
+def catalog(songs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One displayed row per song: any ``keep`` columns, the ``CATALOG_COLUMNS`` and ``EXACT_SCORE``."""
     derived = {
         "duration_minutes": to_minutes("duration"),
         "key_label": key_label("key"),
         "mode_label": mode_label("mode"),
         EXACT_SCORE: F.col(SCORE),
     }
-    return displayed(songs.withColumns(derived)).select(*CATALOG_COLUMNS, EXACT_SCORE)
+    return displayed(songs.withColumns(derived)).select(*keep, *CATALOG_COLUMNS, EXACT_SCORE)
 
 
-def catalog_order() -> list[Column]:
+def catalog_order(score: str = EXACT_SCORE) -> list[Column]:
     """Most popular first, then oldest, then by id. Missing values always come last."""
-    return [F.desc_nulls_last(EXACT_SCORE), F.asc_nulls_last("year"), F.asc_nulls_last("song_id")]
+    return [F.desc_nulls_last(score), F.asc_nulls_last("year"), F.asc_nulls_last("song_id")]
 
 
 def sorted_catalog(songs: DataFrame) -> DataFrame:
-    """The whole catalog in its order, with a ``position`` from 1."""
-    return with_row_index(catalog(songs), catalog_order(), "position", start=1).drop(EXACT_SCORE)
+    """The whole catalog in its order, with a ``position`` from 1. Labels are added after the sort."""
+    shown = songs.select(*[name for name in CATALOG_COLUMNS if name in songs.columns])
+    numbered = with_row_index(shown, catalog_order(SCORE), "position", start=1)
+    return catalog(numbered, keep=["position"]).drop(EXACT_SCORE)

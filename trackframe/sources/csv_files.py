@@ -75,7 +75,7 @@ def read_csv_records(
     """Every record after the headers: ``file_column``, ``line_no`` from 1, and its fields as text.
 
     ``path`` is what :func:`read_csv` takes, or a packed table with one ``line`` per row. Fields are
-    called ``names``, or what the header says. Missing fields are null and surplus ones are ignored.
+    called ``names``, or what the first header says. Missing fields are null and surplus ones are ignored.
     """
     if not is_packed(path):
         records = read_csv(spark, path, names and dict.fromkeys(names, "string"))
@@ -114,7 +114,7 @@ def write_csv(
 ) -> CsvExport:
     """Publish ``columns`` of the rows as UTF-8 CSV, in place of any earlier export at ``target``.
 
-    Each part file has the header, and taken by name the parts follow ``order``.
+    Each part file has the header, and by their numbers the parts follow ``order``.
     ``single_file`` sends all rows through one task, so ask for it only when the export is small.
     """
     if single_file:

@@ -30,21 +30,21 @@ FILE_COLUMNS = ("source_file", "modified_at", "size_bytes")
 TABLE_FIELDS = {METADATA: METADATA_FIELDS, ANALYSIS: ANALYSIS_FIELDS, YEARS: {"year": "int"}}
 FIELD_TYPES = {**METADATA_FIELDS, **ANALYSIS_FIELDS, **TABLE_FIELDS[YEARS], **TIMING_FIELDS}
 
-_ROW_COUNTS = {METADATA: "_metadata_rows", ANALYSIS: "_analysis_rows", YEARS: "_year_rows"}
-_NO_ROWS = {METADATA: "no_metadata", ANALYSIS: "no_analysis"}
+_HAS_ROW = {METADATA: "_has_metadata", ANALYSIS: "_has_analysis", YEARS: "_has_year_row"}
+_NO_ROW = {METADATA: "no_metadata", ANALYSIS: "no_analysis"}
 
 
 def scan_fields(
     files: DataFrame, names: Collection[str], *, all_rows: bool = False, strict_year: bool = False
 ) -> DataFrame:
-    """One row per file, with the named fields as stored: NaN, blank text and year 0 all stay.
+    """The named fields of each file's first song, as stored: NaN, blank text and year 0 all stay.
 
-    A field has the value of its table's first row or, with ``all_rows``, an array over all rows.
-    Bar, beat and tatum times are always whole arrays. Only datasets that hold a named field are read.
+    With ``all_rows`` there is one row per song, and ``row_index`` is its place in the file's tables.
+    Bar, beat and tatum times are whole arrays. Only datasets that hold a named field are read.
 
-    ``reason`` is null for a usable file and otherwise the first of ``unreadable``, ``no_metadata``,
-    ``no_analysis`` and ``missing_field`` that applies, with a ``detail``. A file may lack ``year``;
-    with ``strict_year``, only if its year table is absent or has no rows.
+    ``reason`` is null for a usable row and otherwise the first of ``unreadable``, ``no_metadata``,
+    ``no_analysis`` and ``missing_field`` that applies, with a ``detail``. A song may lack ``year``;
+    with ``strict_year``, only if the year table is absent or has no row for it.
     """
     return select_fields(read_raw(files, names, all_rows=all_rows), names, strict_year=strict_year)
 
@@ -61,40 +61,40 @@ def skipped(scanned: DataFrame) -> DataFrame:
 def read_raw(files: DataFrame, names: Collection[str], *, all_rows: bool = False) -> DataFrame:
     """The Python half of :func:`scan_fields`: text as bytes, numbers as doubles, absent fields as null."""
     tables = _tables_holding(names)
-    timings = [name for name in TIMING_FIELDS if name in names]
-    layout = {"container": "string", "_fault": "string"}
+    timings = {name: kind for name, kind in TIMING_FIELDS.items() if name in names}
+    values = dict(timings)
     for path, fields in tables.items():
-        layout[_ROW_COUNTS[path]] = "bigint"
-        for name, kind in fields.items():
-            raw = "binary" if kind == "string" else "double"
-            layout[name] = f"array<{raw}>" if all_rows else raw
-    layout |= {name: TIMING_FIELDS[name] for name in timings}
-    nothing = (None,) * (len(layout) - 2)
+        values[_HAS_ROW[path]] = "boolean"
+        values |= {name: "binary" if kind == "string" else "double" for name, kind in fields.items()}
+    no_values = [None] * len(values)
     containers = Containers()
 
     def read(stream: BinaryIO) -> Iterator[tuple]:
         # Outside the try block: a storage failure must fail the task, not pass for a bad file.
         content = stream.read()
         try:
-            row = [container_kind(content), None]
             with containers.open(content) as load:
-                for path, fields in tables.items():
-                    row += _table_values(load(path), fields, all_rows)
-                for times in (load(f"analysis/{name}") for name in timings):
-                    row.append(None if times is None else times.astype(float).tolist())
+                stored = [load(path) for path in tables]
+                times = [_as_times(load(f"analysis/{name}")) for name in timings]
         except DAMAGE as fault:
-            row = [None, describe(fault), *nothing]
-        yield tuple(row)
-
+            yield 0, None, describe(fault), *no_values
+            return
+        songs = len(stored[0]) if all_rows and stored and stored[0] is not None else 0
+        for index in range(max(songs, 1)):
+            row = [index, container_kind(content), None, *times]
+            for table, fields in zip(stored, tables.values()):
+                row += _row_values(table, index, fields)
+            yield tuple(row)
+
+    layout = {"row_index": "int", "container": "string", "_fault": "string", **values}
     return flat_map_files(files, read, layout, keep=FILE_COLUMNS)
 
 
 def select_fields(raw: DataFrame, names: Collection[str], *, strict_year: bool = False) -> DataFrame:
     """The Spark half of :func:`scan_fields`. One raw read can serve several selections of its fields."""
-    raw_types = dict(raw.dtypes)
-    values = [_typed(name, raw_types[name].startswith("array")).alias(name) for name in names]
     reason, detail = _verdict(names, strict_year)
-    return raw.select(*FILE_COLUMNS, "container", reason.alias("reason"), detail.alias("detail"), *values)
+    values = [_typed(name).alias(name) for name in names]
+    return raw.select(*FILE_COLUMNS, "row_index", "container", reason.alias("reason"), detail.alias("detail"), *values)
 
 
 def _tables_holding(names: Collection[str]) -> dict[str, Fields]:
@@ -104,43 +104,45 @@ def _tables_holding(names: Collection[str]) -> dict[str, Fields]:
     return {path: fields for path, fields in chosen.items() if fields}
 
 
-def _table_values(table: np.ndarray | None, fields: Fields, all_rows: bool) -> list:
-    """The table's row count, then the wanted fields."""
-    if table is None or not len(table):
-        return [0, *[None] * len(fields)]
-    rows = (table if all_rows else table[:1]).tolist()
-    stored = dict(zip(table.dtype.names, zip(*rows))) if table.dtype.names else {}
-    values = [len(table)]
+def _as_times(dataset: np.ndarray | None) -> list[float] | None:
+    return None if dataset is None else dataset.astype(float).tolist()
+
+
+def _as_number(value: object) -> float | None:
+    try:
+        return float(value)
+    except (TypeError, ValueError):
+        return None
+
+
+def _row_values(table: np.ndarray | None, index: int, fields: Fields) -> list:
+    """Whether the table has such a row, then the row's wanted fields."""
+    has_row = table is not None and index < len(table)
+    row = dict(zip(table.dtype.names, table.item(index))) if has_row and table.dtype.names else {}
+    values = [has_row]
     for name, kind in fields.items():
-        convert = as_bytes if kind == "string" else float
-        if name not in stored:
-            values.append(None)
-        else:
-            values.append(list(map(convert, stored[name])) if all_rows else convert(stored[name][0]))
+        convert = as_bytes if kind == "string" else _as_number
+        values.append(convert(row[name]) if name in row else None)
     return values
 
 
-def _typed(name: str, is_array: bool) -> Column:
+def _typed(name: str) -> Column:
     kind = FIELD_TYPES[name]
-    if kind not in ("string", "int"):
-        return F.col(name)
-
-    def convert(raw: Column) -> Column:
-        return decode_text(raw) if kind == "string" else cast_number(raw, kind)
-
-    return F.transform(name, convert) if is_array else convert(F.col(name))
+    if kind == "string":
+        return decode_text(name)
+    return cast_number(name, kind) if kind == "int" else F.col(name)
 
 
 def _verdict(names: Collection[str], strict_year: bool) -> tuple[Column, Column]:
-    """The reason to skip a file and its detail; both are null for a usable file."""
+    """The reason to skip a row and its detail; both are null for a usable one."""
     absent = [F.when(F.isnull(name), name) for name in names if name != "year"]
     if strict_year and "year" in names:
-        absent.append(F.when(F.isnull("year") & (F.col(_ROW_COUNTS[YEARS]) > 0), "year"))
+        absent.append(F.when(F.isnull("year") & F.col(_HAS_ROW[YEARS]), "year"))
 
     details = {"unreadable": F.col("_fault")}
     for path in _tables_holding(names):
-        if path in _NO_ROWS:
-            details[_NO_ROWS[path]] = F.when(F.col(_ROW_COUNTS[path]) == 0, f"{path} is absent or has no rows")
+        if path in _NO_ROW:
+            details[_NO_ROW[path]] = F.when(~F.col(_HAS_ROW[path]), f"{path} is absent or has no row")
     details["missing_field"] = F.concat(F.lit("lacks "), empty_to_null(F.concat_ws(", ", *absent)))
 
     reasons = [F.when(detail.isNotNull(), reason) for reason, detail in details.items()]
