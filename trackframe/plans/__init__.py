@@ -2,4 +2,7 @@
 
 ``records`` are raw rows as decoded from song files. ``songs`` is the song table: records that are
 cleaned and reduced to one per song id. Text is compared exactly and sorts by code point.
+
+Most functions only build a plan. One that needs its input more than once runs jobs when it is
+called, and keeps what it needs in the session's shared folder.
 """
