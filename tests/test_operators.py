@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.compare import assert_same_rows, largest_share, rows_of
+from tests.compare import assert_same_rows, largest_share, plan_of, rows_of
 from trackframe.operators import filters, joins, numbering, projections, ranking
 from trackframe.operators.components import connected_components, linked_components
 from trackframe.operators.quantiles import exact_quantile
@@ -77,14 +77,14 @@ def test_exact_quantile_is_an_input_value_at_its_position(spark, fraction):
     groups = {
         "spread": [pick.random() for _ in range(20_001)],
         "tied": [pick.choice([3.0, pick.uniform(0, 9)]) for _ in range(5000)],
-        "four": [4.0, 2.0, 1.0, 3.0],
+        None: [4.0, 2.0, 1.0, 3.0],
     }
     values = [(name, value) for name, own in groups.items() for value in [*own, None]]
 
     found = exact_quantile(spark.createDataFrame(values, "g string, v double"), "g", "v", fraction)
 
     expected = [(g, len(own), sorted(own)[max(math.ceil(len(own) * fraction), 1) - 1]) for g, own in groups.items()]
-    assert sorted(rows_of(found)) == sorted(expected)
+    assert set(rows_of(found)) == set(expected)
 
 
 def test_a_key_repeated_on_three_sides_is_spread_over_the_tasks(spark):
@@ -121,6 +121,16 @@ def test_lookup_spreads_a_hot_null_key_and_keeps_every_row_once(spark, how):
     assert largest_share(found) < 0.3
 
 
+@pytest.mark.parametrize(("bound", "is_broadcast"), [(10, True), (9, False)])
+def test_a_small_table_is_broadcast_only_within_its_bound(spark, capsys, bound, is_broadcast):
+    rows, table = spark.range(100).selectExpr("id % 20 AS key", "id"), spark.range(10).selectExpr("id AS key", "-id")
+
+    found = joins.lookup_few(rows, table, ["key"], max_broadcast=bound)
+
+    assert ("BroadcastHashJoin" in plan_of(found, capsys)) == is_broadcast
+    assert_same_rows(found, rows.join(table, "key"))
+
+
 @pytest.mark.parametrize("final_edges", [0, 40, 10_000])
 def test_components_of_chains_stars_and_rings(spark, settings, final_edges):
     settings({"spark.sql.shuffle.partitions": 2})

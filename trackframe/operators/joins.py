@@ -16,6 +16,7 @@ from trackframe.functions.columns import all_of, column
 from trackframe.operators.projections import union_by_name
 from trackframe.workspace import stage
 
+MAX_BROADCAST_ROWS = 20_000
 ROWS_PER_SLICE = 50_000
 # The heaviest keys get a slicing plan, which is broadcast. All other keys are joined unsliced.
 MAX_SLICED_KEYS = 10_000
@@ -152,6 +153,16 @@ def lookup(
     return null_safe_join(spread, repeated, [*keys, side], how).drop(side)
 
 
+def lookup_few(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """An inner :func:`lookup` in a table that is expected to be small, and is broadcast if it is."""
+    few = table.limit(max_broadcast + 1).toArrow()
+    if few.num_rows > max_broadcast:
+        return lookup(rows, table, keys, "inner")
+    return null_safe_join(rows, F.broadcast(rows.sparkSession.createDataFrame(few)), keys)
+
+
 def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs more than once, and the rare other whose key has the same 64-bit hash.
 

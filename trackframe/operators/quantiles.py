@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackframe.operators.joins import lookup_few, null_safe_join
 from trackframe.operators.numbering import RANGE, sorted_ranges
-from trackframe.workspace import checkpoint, stage
+from trackframe.workspace import checkpoint
 
 # The sketch is off by at most one in this many positions.
 SKETCH_ACCURACY = 2_000
@@ -32,7 +33,7 @@ def exact_quantile(rows: DataFrame, group: str, value: str, fraction: float) ->
 
     passed = F.sum("repeats").over(Window.partitionBy(group, RANGE).orderBy(value))
     return (
-        ranged.join(holding, [group, RANGE])
+        null_safe_join(ranged, holding, [group, RANGE])
         .withColumn("passed", passed)
         .where(F.col("passed") >= F.col("wanted"))
         .groupBy(group, "value_count")
@@ -49,6 +50,6 @@ def _clamped(values: DataFrame, group: str, value: str, fraction: float) -> Data
     around = [max(fraction - margin, 0.0), min(fraction + margin, 1.0)]
     # In a small group the margin is too few positions to rely on, so its values get no bounds.
     enclosing = F.when(F.count("*") > SKETCH_ACCURACY, F.percentile_approx(value, around, SKETCH_ACCURACY))
-    bounds = stage(values.groupBy(group).agg(enclosing.alias("bounds")))
+    bounds = values.groupBy(group).agg(enclosing.alias("bounds"))
     within = F.least(F.greatest(value, F.get("bounds", 0)), F.get("bounds", 1))
-    return values.join(bounds, group).select(group, within.alias(value))
+    return lookup_few(values, bounds, [group]).select(group, within.alias(value))

@@ -1,7 +1,8 @@
 """The first rows of a table or of each group.
 
 A filter on ``row_number`` makes Spark apply the limit in every task before the shuffle, so even a
-group that holds most of the table sends only its best few rows from each task.
+group that holds most of the table sends only its best few rows from each task. Spark does so for limits
+up to ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1,000 by default.
 """
 
 from collections.abc import Sequence

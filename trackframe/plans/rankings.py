@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from trackframe.functions.labels import fill_default
 from trackframe.functions.numbers import nan_to_null
 from trackframe.operators.filters import filter_positive, filter_present
-from trackframe.operators.joins import lookup
+from trackframe.operators.joins import lookup, lookup_few
 from trackframe.operators.numbering import with_row_index
 from trackframe.operators.ranking import collect_sample, top_k
 from trackframe.plans.catalog import displayed
 from trackframe.plans.songs import dedup_titles, scored_dated
 from trackframe.schemas import PEAK_SCORE, SCORE
-from trackframe.workspace import checkpoint, stage
+from trackframe.workspace import checkpoint
 
 SAMPLE_TITLES = 5
 MAX_SCORE = f"max_{SCORE}"
@@ -66,9 +66,7 @@ def rank_artists(songs: DataFrame, counted: Column, k: int, by: Sequence[str] =
     scored = checkpoint(named_scored(songs).select(*keys, "title", SCORE, counted.alias("counted")))
     totals = scored.groupBy(*keys).agg(F.max(SCORE).alias(PEAK_SCORE), F.count_if("counted").alias("track_count"))
     leaders = top_k(totals, artist_order("track_count"), k, by)
-    # k rows can always be broadcast. With k rows per group, Spark decides by their written size.
-    leaders = stage(leaders) if by else F.broadcast(leaders)
-    sampled = collect_sample(scored.join(leaders, keys), leaders.columns, "title", SAMPLE_TITLES)
+    sampled = collect_sample(lookup_few(scored, leaders, keys), leaders.columns, "title", SAMPLE_TITLES)
     return sampled.withColumnRenamed("title", "sample_titles")
 
 

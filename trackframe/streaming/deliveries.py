@@ -18,6 +18,7 @@ from trackframe.plans.rankings import SAMPLE_TITLES, artist_order, named_scored
 from trackframe.plans.songs import VERSION_COLUMNS, clean_records, latest_versions
 from trackframe.schemas import PEAK_SCORE, POPULAR_SCORE, SCORE, SONG_FIELDS
 from trackframe.sources.versions import Draft, current
+from trackframe.streaming.feeds import first_arrivals
 from trackframe.streaming.sinks import publish_each_batch
 
 # The tables that the jobs publish for readers.
@@ -113,8 +114,8 @@ def start_top_artists(deliveries: DataFrame, target: str, every: str | None = No
         draft.compact(_ARTISTS, _combine_artists)
 
     scored = named_scored(clean_records(deliveries, ["delivery_id"]))
-    first_arrivals = scored.select("delivery_id", "artist_name", "title", SCORE).dropDuplicates(["delivery_id"])
-    return publish_each_batch(first_arrivals, target, update, every)
+    counted = first_arrivals(scored.select("delivery_id", "artist_name", "title", SCORE), "delivery_id")
+    return publish_each_batch(counted, target, update, every)
 
 
 def _combine_artists(totals: DataFrame) -> DataFrame:
@@ -136,11 +137,10 @@ def start_daily_coverage(deliveries: DataFrame, target: str, every: str | None =
         "with_location": F.isnotnull("artist_location"),
         "late_count": delay > LATE_AFTER_HOURS * 3_600_000_000,
     }
+    marked = clean_records(deliveries, ["delivery_id", "modified_at", "arrived_at"]).withColumns(marks)
+    day = utc_day("modified_at").alias("modified_day")
     days = (
-        clean_records(deliveries, ["delivery_id", "modified_at", "arrived_at"])
-        .withColumns({"modified_day": utc_day("modified_at"), **marks})
-        .select("delivery_id", "modified_day", *marks)
-        .dropDuplicates(["delivery_id"])
+        first_arrivals(marked.select("delivery_id", day, *marks), "delivery_id")
         .groupBy("modified_day")
         .agg(F.count("*").alias("delivery_count"), *[F.count_if(name).alias(name) for name in marks])
     )

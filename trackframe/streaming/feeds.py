@@ -1,7 +1,10 @@
 """Streams from landing folders, and the replay of a stored table as a stream."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,21 @@ def watch_tree(spark: SparkSession, root: str, files_per_batch: int | None = Non
     )
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, however often and however late its ``key`` comes again.
+
+    Spark's stateful step would send every copy of a row to the same task, so each task first drops
+    the copies that it can see by itself.
+    """
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(distinct_within, stream.schema).dropDuplicates([key])
+
+
 def replay(spark: SparkSession, path: str, fields: Fields, batches: int = 3) -> DataFrame:
     """A stored Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
 
