@@ -46,6 +46,16 @@ def test_a_real_folder_loads_like_its_packed_table(spark, awkward_dir, tmp_path)
     assert_same_rows(listed, [(path, len(content)) for path, content in files.items()])
 
 
+def test_a_packed_tree_holds_every_song_file_byte_for_byte(spark, awkward_dir, tmp_path):
+    root = write_tree(tmp_path / "tree", awkward_files())
+
+    trees.pack_tree(spark, root, tmp_path / "song_files.parquet")
+
+    assert brute_force.song_files(tmp_path) == brute_force.song_files(awkward_dir)
+    with pytest.raises(SourceError, match="must end in"):
+        trees.pack_tree(spark, root, tmp_path / "packed")
+
+
 @pytest.mark.parametrize(
     ("pattern", "expected"),
     [

@@ -129,6 +129,16 @@ def test_clusters_are_settled_and_close_to_the_best_of_ten(spark, data_dir):
     assert_same_rows(models.audio_clusters(inputs.songs(spark, data_dir).repartition(5)), found)
 
 
+def test_eight_distinct_sounds_of_very_unequal_size_are_all_found(spark):
+    sounds = spark.range(1, 51_000).selectExpr("id", "int(log2(id / 200 + 1)) AS sound")
+    corners = [f"100 + 60 * bit_get(sound, {bit}) + randn({bit * 99}) AS {n}" for bit, n in enumerate(AUDIO_FEATURES)]
+    songs = sounds.selectExpr("string(id) AS source_file", "sound", *corners)
+
+    pairs = models.audio_clusters(songs).join(songs, "source_file").select("sound", "cluster").distinct().collect()
+
+    assert len(pairs) == len({pair.cluster for pair in pairs}) == 8
+
+
 def test_one_far_out_song_gets_a_cluster_of_its_own(spark):
     features = ["100 + randn(1) AS tempo", "if(id = 7, 1e9, 200 + randn(2)) AS duration", "-9e0 AS loudness"]
     found = models.audio_clusters(spark.range(100_000).selectExpr("string(id) AS source_file", *features))

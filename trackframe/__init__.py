@@ -14,7 +14,7 @@ from trackframe.plans.songs import song_table
 from trackframe.session import build_session
 from trackframe.sources.archives import is_archive_path
 from trackframe.sources.csv_files import read_csv, write_csv
-from trackframe.sources.trees import discover_files
+from trackframe.sources.trees import discover_files, pack_tree
 from trackframe.sources.versions import current
 
 __all__ = [
@@ -36,6 +36,7 @@ __all__ = [
     "ingest_tree",
     "is_archive_path",
     "live_dashboard",
+    "pack_tree",
     "read_csv",
     "read_songs",
     "refresh_dashboard",

@@ -15,7 +15,7 @@ from trackframe.plans.explore import CatalogFilter
 from trackframe.schemas import ANALYSIS_FIELDS, DELIVERY_FIELDS, METADATA_FIELDS, ddl
 from trackframe.session import build_session
 from trackframe.sources.csv_files import write_csv
-from trackframe.sources.trees import THREE_DEEP, require_path
+from trackframe.sources.trees import THREE_DEEP, pack_tree, require_path
 from trackframe.sources.versions import Version, current
 from trackframe.streaming import deliveries, feeds, files
 
@@ -44,6 +44,11 @@ def _filter(args: Arguments) -> CatalogFilter:
     return CatalogFilter(args.year_from, args.year_to, args.min_score, args.search, regex=not args.plain)
 
 
+def _pack(spark: SparkSession, args: Arguments) -> None:
+    """Copy a tree of song files into one Parquet table, which every job takes in place of the folder."""
+    pack_tree(spark, args.root, args.path)
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load a tree of song files into a song table."""
     _report(ingest.ingest_tree(spark, args.root, args.target, args.strict))
@@ -173,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument, **options.get(argument, {}))
         return added
 
+    command(_pack, "root", "path")
     command(_ingest, "root", "target", "--strict")
     command(_ingest_new, "root", "target")
     command(_ingest_archives, "source", "staging", "target", "--strict")

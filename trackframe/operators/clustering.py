@@ -16,6 +16,7 @@ from trackframe.workspace import stage
 
 SUMMARY_ROWS = 5_000
 RESTARTS = 8
+SEED_CANDIDATES = 4
 SUMMARY_ITERATIONS = 100
 # Aggregates are cut to this many significant digits, so that the order of a sum doesn't show in them.
 SIGNIFICANT_DIGITS = 10
@@ -73,17 +74,21 @@ def _summarise(
 
 
 def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the summary."""
+    """The best of several weighted k-means runs on the summary, each seeded by greedy k-means++."""
     random = np.random.default_rng(seed)
     lengths = (points**2).sum(axis=1, keepdims=True)
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return (lengths - 2 * points @ centres.T + (centres**2).sum(axis=1)).clip(min=0)
 
+    def cost(centres: np.ndarray) -> float:
+        return weights @ distances(centres).min(axis=1)
+
     def run() -> np.ndarray:
         centres, odds = points[:0], weights
         while len(centres) < k and odds.sum() > 0:
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+            candidates = random.choice(points, SEED_CANDIDATES, p=odds / odds.sum())
+            centres = min((np.vstack([centres, candidate]) for candidate in candidates), key=cost)
             odds = weights * distances(centres).min(axis=1).round(SIGNIFICANT_DIGITS)
         for _ in range(SUMMARY_ITERATIONS):
             members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
@@ -94,8 +99,7 @@ def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int
             centres = moved
         return centres
 
-    best = min((run() for _ in range(RESTARTS)), key=lambda found: weights @ distances(found).min(axis=1))
-    return np.unique(best, axis=0)
+    return np.unique(min((run() for _ in range(RESTARTS)), key=cost), axis=0)
 
 
 def _settle(points: DataFrame, features: Sequence[str], centres: np.ndarray, tolerance: float) -> np.ndarray:

@@ -40,6 +40,7 @@ def file_stats(files: DataFrame) -> DataFrame:
 
 def table_profile(rows: DataFrame) -> DataFrame:
     """One row per column: its type, its nulls, and its ``marked`` values that cleaning would make null."""
+    total = F.count("*")
 
     def line(position: int, name: str, kind: str) -> dict:
         present = F.count(column(name))
@@ -47,9 +48,9 @@ def table_profile(rows: DataFrame) -> DataFrame:
             "column_name": name,
             "position": position,
             "data_type": kind,
-            "row_count": F.count("*"),
+            "row_count": total,
             "column_count": len(rows.columns),
-            "null_count": F.count("*") - present,
+            "null_count": total - present,
             "marked_count": present - F.count(cleaned(name, kind)),
         }
 

@@ -76,6 +76,7 @@ def read_csv_records(
 
     ``path`` is what :func:`read_csv` takes, or a packed table with one ``line`` per row. Fields are
     called ``names``, or what the first header says. Missing fields are null and surplus ones are ignored.
+    A blank line is a record in a packed table, but Spark's reader passes over it in a file.
     """
     if not is_packed(path):
         records = read_csv(spark, path, names and dict.fromkeys(names, "string"))

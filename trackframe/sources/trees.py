@@ -16,8 +16,8 @@ from trackframe import storage
 from trackframe.errors import SourceError
 from trackframe.operators.projections import union_by_name
 from trackframe.schemas import ddl, packed_file_fields
-from trackframe.sources.collection import is_packed, spread_if_small
-from trackframe.sources.tasks import Locations, deal_out, flat_map_values
+from trackframe.sources.collection import PACKED_SUFFIX, is_packed, spread_if_small
+from trackframe.sources.tasks import Locations, deal_out, flat_map_files, flat_map_values
 from trackframe.workspace import checkpoint
 
 SONG_SUFFIX = ".h5"
@@ -98,3 +98,12 @@ def discover_files(spark: SparkSession, root: str, pattern: str = ANY_DEPTH) ->
     if files.isEmpty():
         raise SourceError(f"No song file matches {pattern} below {root}")
     return files
+
+
+def pack_tree(spark: SparkSession, root: str, path: str, pattern: str = ANY_DEPTH) -> None:
+    """Copy a tree into a new packed table, so that later jobs need not list and open every small file."""
+    if not is_packed(path):
+        raise SourceError(f"The name of a packed table must end in {PACKED_SUFFIX}: {path}")
+    files = discover_files(spark, root, pattern)
+    listing = [name for name in packed_file_fields("source_file") if name != "content"]
+    flat_map_files(files, lambda stream: [(stream.read(),)], {"content": "binary"}, listing).write.parquet(str(path))
