@@ -49,7 +49,8 @@ def exact_medians(songs: DataFrame, features: Sequence[str] = ("tempo", "duratio
     found = exact_quantile(songs.unpivot([], list(features), "feature", "median"), "feature", "median", 0.5)
 
     def line(feature: str) -> dict:
-        count, median = (F.max(F.when(F.col("feature") == feature, F.col(n))) for n in found.columns[1:])
+        is_own = F.col("feature") == feature
+        count, median = (F.max(F.when(is_own, F.col(name))) for name in ("value_count", "median"))
         return {"feature": feature, "value_count": F.coalesce(count, F.lit(0)), "median": median}
 
     return summary_rows(found, map(line, features))

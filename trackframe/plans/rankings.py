@@ -72,6 +72,7 @@ def rank_artists(songs: DataFrame, counted: Column, k: int, by: Sequence[str] =
 
 def top_artists(songs: DataFrame, k: int = 20) -> DataFrame:
     """The artists with the most popular songs, by name, with a count of scored songs and some titles."""
+    # The limit removes nothing, but lets Spark order the k rows without a shuffle.
     return displayed(rank_artists(songs, F.lit(True), k)).orderBy("rank").limit(k)
 
 

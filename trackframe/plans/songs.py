@@ -21,9 +21,15 @@ VERSION_COLUMNS = ("modified_at", "delivery_id")
 
 @cache
 def cleaned(name: str, kind: str) -> Column:
-    """A raw column with the source's marks for a missing value made null."""
-    by_kind = {"string": clean_text, "double": nan_to_null}
-    return by_kind.get(kind, clean_year if name == "year" else column)(name).alias(name)
+    """A raw column with the source's marks for a missing value made null.
+
+    Nearly every plan starts with these expressions, so each is built only once.
+    """
+    if kind == "string":
+        return clean_text(name).alias(name)
+    if kind == "double":
+        return nan_to_null(name).alias(name)
+    return clean_year(name).alias(name) if name == "year" else column(name)
 
 
 def clean_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,6 +44,7 @@ def dedup_songs(clean: DataFrame) -> DataFrame:
 
 
 def song_table(records: DataFrame) -> DataFrame:
+    """Raw records as the table that all reports use: cleaned, and one per song id."""
     return dedup_songs(clean_records(records))
 
 
@@ -63,11 +70,6 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["song_id"], [F.desc(name) for name in VERSION_COLUMNS])
 
 
-def delivered_songs(deliveries: DataFrame) -> DataFrame:
-    """The latest of the raw deliveries of each song, cleaned."""
-    return latest_versions(clean_records(deliveries, keep=VERSION_COLUMNS))
-
-
 def merge_deliveries(songs: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The song table after a feed, in which each song's latest delivery replaces or adds its whole row.
 
@@ -79,7 +81,8 @@ def merge_deliveries(songs: DataFrame, deliveries: DataFrame) -> DataFrame:
     unversioned = {n: F.lit(None).cast(DELIVERY_FIELDS[n]) for n in VERSION_COLUMNS if n not in songs.columns}
     whole_row = F.struct(*SONG_FIELDS, *VERSION_COLUMNS)
     stored = songs.withColumns(unversioned).select("song_id", whole_row.alias("old"))
-    delivered = stage(delivered_songs(deliveries)).select("song_id", whole_row.alias("new"))
+    latest = stage(latest_versions(clean_records(deliveries, keep=VERSION_COLUMNS)))
+    delivered = latest.select("song_id", whole_row.alias("new"))
     known_ids = null_safe_join(songs.select("song_id"), delivered, ["song_id"], "left_semi")
     paired = union_by_name(
         null_safe_join(stored, delivered, ["song_id"], "left"),
@@ -88,6 +91,7 @@ def merge_deliveries(songs: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     old, new = F.col("old"), F.col("new")
     old_version, new_version = (F.struct(*[row[name] for name in VERSION_COLUMNS]) for row in (old, new))
+    # Structs compare field by field with null lowest, so an absent or unversioned side always loses.
     winner = F.when(new_version > old_version, new).otherwise(old)
     change = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
     return paired.select(winner.alias("song"), change.alias("change")).select("song.*", "change")

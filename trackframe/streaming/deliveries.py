@@ -3,6 +3,8 @@
 A batch writes only what it brings. Earlier rows are rewritten just by the occasional compaction.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,7 @@ TRENDS = "trends"
 RANKING = "ranking"
 COVERAGE = "coverage"
 
-LATE_AFTER_HOURS = 24
+LATE_AFTER = timedelta(hours=24)
 
 _VERSIONS = "song_versions"
 _TALLY = "score_tally"
@@ -135,7 +137,7 @@ def start_daily_coverage(deliveries: DataFrame, target: str, every: str | None =
         "with_score": F.isnotnull(SCORE),
         "with_year": F.isnotnull("year"),
         "with_location": F.isnotnull("artist_location"),
-        "late_count": delay > LATE_AFTER_HOURS * 3_600_000_000,
+        "late_count": delay > LATE_AFTER // timedelta(microseconds=1),
     }
     marked = clean_records(deliveries, ["delivery_id", "modified_at", "arrived_at"]).withColumns(marks)
     day = utc_day("modified_at").alias("modified_day")

@@ -1,4 +1,4 @@
-"""Streams from landing folders, and the replay of a stored table as a stream."""
+"""Input streams: landing folders, the replay of a stored table, and dropping rows that come again."""
 
 import math
 from collections.abc import Iterator

@@ -42,4 +42,5 @@ def landed_records(spark: SparkSession, target: str) -> DataFrame:
 
 
 def landed_rejects(spark: SparkSession, target: str) -> DataFrame:
+    """The files that were set aside, each with its reason."""
     return skipped(_landed(spark, target, "reject"))
