@@ -1,12 +1,13 @@
-"""The command line, from song files to exports."""
+"""The command line, from song files to exports. The songs and figures are made up."""
 
 import pytest
 
 from tests.builders import song_file, tar, write_tree
 from tests.collections_built import awkward_deliveries, write_table
-from trackframe import read_csv, read_songs
+from trackframe import current, read_csv, read_songs
 from trackframe.cli import main
 from trackframe.schemas import DELIVERY_FIELDS
+from trackframe.streaming.files import landed_records
 
 FILES = {
     "a/b/c/1.h5": song_file("S1", title="Rain", artist_name="Ash", year=1999, song_hotttnesss=0.8),
@@ -63,6 +64,29 @@ def test_archives_and_feeds(spark, run, tmp_path):
     assert "coverage" in run("show", tmp_path / "days")
 
 
+def test_a_packed_tree_gives_a_dashboard_that_a_feed_refreshes(spark, run, tmp_path):
+    packed, target = tmp_path / "files.parquet", tmp_path / "dashboard"
+    write_table(tmp_path / "feed.parquet", DELIVERY_FIELDS, awkward_deliveries()[:1])
+
+    run("pack", write_tree(tmp_path / "tree", FILES), packed)
+    run("dashboard", packed, target)
+    run("refresh", tmp_path / "feed.parquet", target)
+
+    overview = current(spark, target).read("overview").first()
+    assert (overview.song_count, overview.file_count) == (3, 2)
+
+
+def test_landing_files_are_streamed(spark, run, tmp_path):
+    run("stream-files", write_tree(tmp_path / "tree", FILES), tmp_path / "out", "--files-per-batch", 1)
+    assert landed_records(spark, tmp_path / "out").count() == 2
+
+
+def test_indicators_are_cleaned(spark, run, tmp_path):
+    text = b"Description,Population (GB+NI),Unemployment rate\nUnits,000s,%\n1901,101,4.5\n"
+    written = run("clean-indicators", write_tree(tmp_path / "in", {"north.csv": text}), tmp_path / "out")
+    assert [row.year for row in read_csv(spark, written.strip()).collect()] == ["1901"]
+
+
 def test_a_named_query_is_printed(run, sample_dir):
     assert "Major" in run("query", sample_dir, "mode_distribution")
 
