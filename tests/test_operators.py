@@ -53,6 +53,20 @@ def test_collect_sample_keeps_the_smallest_distinct_values(spark):
     assert_same_rows(sample, [("hot", "t000, t001, t002"), ("few", "b"), (None, "a")])
 
 
+@pytest.mark.parametrize(("k", "fan_in", "windows"), [(1000, 64, 1), (1001, 64, 2), (1001, 2, 4)])
+def test_a_long_ranking_cuts_a_hot_group_before_one_task_gets_it(spark, capsys, monkeypatch, k, fan_in, windows):
+    monkeypatch.setattr(ranking, "SLICE_FAN_IN", fan_in)
+    rows = spark.range(20_000).selectExpr("if(id < 5, 'few', NULL) AS key", "id")
+
+    ranked = ranking.top_k(rows, [F.desc("id")], k, by=["key"])
+
+    plan = plan_of(ranked, capsys)
+    assert plan.count("Window [") == windows
+    assert ("WindowGroupLimit" in plan) == (windows == 1)
+    expected = [("few", n, 5 - n) for n in range(1, 6)] + [(None, n, 20_000 - n) for n in range(1, k + 1)]
+    assert_same_rows(ranked, expected)
+
+
 def test_row_index_follows_the_order_without_gaps_over_many_tasks(spark):
     pick = random.Random(1)
     values = [(pick.choice([None, 7, 7, pick.randrange(100)]), number) for number in range(3000)]

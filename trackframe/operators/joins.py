@@ -50,7 +50,7 @@ def anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> Data
     return kept.select(*map(column, rows.columns))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -69,7 +69,7 @@ def _plan_slices(counts: DataFrame, keys: Sequence[str], rows_per_slice: int) ->
     sides = counts.columns[len(keys) :]
     sizes = [F.greatest(side, F.lit(1.0)) for side in sides]
     joined_rows = reduce(mul, sizes)
-    tasks = F.least(joined_rows / rows_per_slice, F.lit(8.0 * _shuffle_partitions(counts)))
+    tasks = F.least(joined_rows / rows_per_slice, F.lit(8.0 * shuffle_partitions(counts)))
     # Raising every size to this power gives slice counts whose product is the number of tasks.
     exponent = F.log(tasks) / F.log(joined_rows)
     plan = (
@@ -95,14 +95,14 @@ def _sliced(rows: DataFrame, plan: DataFrame, keys: Sequence[str], own: str | No
     for side in plan.columns[len(keys) :]:
         slices = F.coalesce(F.col(side), F.lit(1))
         if side == own:
-            choice = F.when(slices > 1, F.pmod(_row_hash(rows), slices)).otherwise(0)
+            choice = F.when(slices > 1, F.pmod(row_hash(rows), slices)).otherwise(0)
         else:
             choice = F.explode(F.sequence(F.lit(0), slices - 1))
         sliced = sliced.withColumn(side, choice)
     return sliced
 
 
-def _row_hash(rows: DataFrame) -> Column:
+def row_hash(rows: DataFrame) -> Column:
     """Unlike a random salt, this sends a row to the same slice when a lost task is run again."""
     return F.hash(*[column(name) for name, kind in rows.dtypes if "map<" not in kind])
 
@@ -125,7 +125,7 @@ def balanced_join(
         tables = [_sliced(table, plan, keys, own) for table, own in zip(tables, sides)]
     if multiplies:
         # A fixed partition count keeps Spark from folding the small inputs back into a few tasks.
-        tables = [table.repartition(_shuffle_partitions(table), *keys, *sides) for table in tables]
+        tables = [table.repartition(shuffle_partitions(table), *keys, *sides) for table in tables]
     return reduce(lambda left, right: left.join(right, [*keys, *sides]), tables).drop(*sides)
 
 

@@ -2,7 +2,8 @@
 
 A filter on ``row_number`` makes Spark apply the limit in every task before the shuffle, so even a
 group that holds most of the table sends only its best few rows from each task. Spark does so for limits
-up to ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1,000 by default.
+up to ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1,000 by default. For larger limits,
+each group is first cut down in slices.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.columns import ColumnOrName, column
 from trackframe.functions.text import sample_titles
+from trackframe.operators.joins import row_hash, shuffle_partitions
 from trackframe.schemas import quote
 
 Order = Sequence[ColumnOrName]
 
+# The best rows of about this many slices of a group meet in one task.
+SLICE_FAN_IN = 64
+
 _PLACE = "_place"
 
 
@@ -28,6 +33,8 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = (), rank: s
     if not by:
         # Only k rows reach the window. Naming their one group spares the log a warning about moving all data.
         contenders, groups = rows.orderBy(*order).limit(k), [F.spark_partition_id() * 0]
+    elif k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        contenders = _best_of_slices(rows, by, order, k)
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     others = [quote(name) for name in rows.columns if name not in by]
     return contenders.select(*by, place.alias(rank), *others).where(column(rank) <= k)
@@ -35,8 +42,21 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = (), rank: s
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """One whole row for each key: the first in ``order``. All null keys count as one key."""
+    return _first_rows(rows, keys, order, 1)
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[ColumnOrName], order: Order, k: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(_PLACE, place).where(F.col(_PLACE) == 1).drop(_PLACE)
+    return rows.withColumn(_PLACE, place).where(F.col(_PLACE) <= k).drop(_PLACE)
+
+
+def _best_of_slices(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
+    """Keep the first ``k`` rows of ever fewer slices of each group. The group's own first ``k`` are among them."""
+    slices = shuffle_partitions(rows)
+    while slices > 1:
+        rows = _first_rows(rows, [*by, F.pmod(row_hash(rows), F.lit(slices))], order, k)
+        slices //= SLICE_FAN_IN
+    return rows
 
 
 def first_values(rows: DataFrame, keys: Sequence[str], name: str, count: int) -> DataFrame:
