@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -32,7 +33,7 @@ class Result(NamedTuple):
 # The slowest come first, so that the others run in their shadow.
 RESULTS = {
     "sorted_catalog": Result(catalog.sorted_catalog, SCORE),
-    "top_artists": Result(rankings.top_artists, PEAK_SCORE),
+    "top_artists": Result(partial(rankings.top_artists, stored=True), PEAK_SCORE),
     "overview": Result(summaries.overview, "song_count"),
     "audio_overview": Result(audio.audio_overview, "songs_with_tempo"),
     "top_songs": Result(rankings.top_songs, SCORE),
