@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of
+from trackframe.plans import rankings
 from trackframe.plans.songs import merge_deliveries
 from trackframe.queries import by_name, inputs
 from trackframe.sources.collection import read_table
@@ -21,7 +22,10 @@ ONE_PASS_REPORTS = [
     "audio_overview",
     "audio_scatter",
     "audio_score_correlation",
+    "audio_score_density",
     "artist_table_build",
+    "release_table_build",
+    "genre_year_trends",
     "catalog_search",
     "explore_page",
     "explore_yearly_peak",
@@ -80,5 +84,12 @@ def test_a_small_feed_is_merged_without_shuffling_the_song_table(spark, sample_d
     assert "hashpartitioning" not in plan_of(merged, capsys)
 
 
+def test_artists_are_ranked_straight_from_a_stored_song_table(spark, sample_dir, capsys):
+    songs = stage(inputs.songs(spark, sample_dir))
+    ranking = rankings.top_artists(songs, stored=True)
+    assert columns_read(plan_of(ranking, capsys)) == {"title", "artist_name", "song_hotttnesss"}
+    assert_same_rows(ranking, rankings.top_artists(songs))
+
+
 def test_each_csv_line_is_parsed_once(plan):
     assert plan("indicator_parse_numbers").count("from_csv(") == 1

@@ -5,11 +5,14 @@ A row's position is then its place in its partition plus the sizes of all earlie
 """
 
 import json
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackframe.functions.columns import column
+from trackframe.operators.joins import null_safe_join
 from trackframe.operators.ranking import Order
 from trackframe.workspace import checkpoint
 
@@ -44,3 +47,15 @@ def zip_by_position(
 ) -> DataFrame:
     """Put the n-th rows of two tables side by side, stopping at the end of the shorter one."""
     return with_row_index(left, left_order, name).join(with_row_index(right, right_order, name), name)
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], order: Order, names: Mapping[str, str]) -> DataFrame:
+    """Add the values of the next row of the same key in ``order``, or nulls for a key's last row.
+
+    ``names`` maps each column to the name of its next value. Unlike ``lead``, this doesn't gather a key
+    in one task: neighbours meet in a join on their positions, which are unique.
+    """
+    numbered = with_row_index(rows, [*keys, *order], "_line")
+    values = [column(name).alias(alias) for name, alias in names.items()]
+    following = numbered.select(*keys, (F.col("_line") - 1).alias("_line"), *values)
+    return null_safe_join(numbered, following, [*keys, "_line"], "left").drop("_line")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions import labels
-from trackframe.functions.numbers import decade, is_finite, positive_or_null, round_to
+from trackframe.functions.numbers import band_start, decade, is_finite, positive_or_null, round_to
 from trackframe.operators.aggregates import histogram, summary_rows, value_counts
 from trackframe.operators.filters import filter_any_present, filter_present
 from trackframe.operators.projections import label_codes
@@ -17,6 +17,10 @@ from trackframe.schemas import AUDIO_FEATURES, MEAN_SCORE, SCORE
 
 MAJOR, MINOR = 1, 0
 
+# The cells of the density grid: widths in beats a minute, seconds and decibels, and cells per unit of score.
+CELL_WIDTHS = {"tempo": 10, "duration": 30, "loudness": 2}
+SCORE_CELLS = 10
+
 
 def _measured() -> dict[str, Column]:
     """The audio features where they were measured: a tempo or duration of zero wasn't."""
@@ -98,10 +102,17 @@ def duration_bands(songs: DataFrame, width: int = 60) -> DataFrame:
     return _bands(songs, "duration", width, labels.duration_band_label)
 
 
-def audio_scatter(songs: DataFrame, fraction: float = 0.35, seed: int = 7, limit: int = 1500) -> DataFrame:
-    """A repeatable sample of scored songs with some audio value, small enough to plot."""
+def audio_scatter(
+    songs: DataFrame, fraction: float = 0.35, seed: int = 7, limit: int = 1500, repeatable: bool = True
+) -> DataFrame:
+    """A sample of scored songs with some audio value, small enough to plot.
+
+    Unless it must be ``repeatable``, Spark draws it and may stop at the limit, so it depends on partitioning.
+    """
     plottable = filter_any_present(filter_present(songs, SCORE), *AUDIO_FEATURES)
     points = plottable.select("source_file", "title", "artist_name", *AUDIO_FEATURES, SCORE)
+    if not repeatable:
+        return displayed(points.sample(fraction=float(fraction), seed=seed).limit(limit))
     return displayed(repeatable_sample(points, "source_file", fraction, seed, limit))
 
 
@@ -111,6 +122,16 @@ def scatter_pairs(sample: DataFrame) -> DataFrame:
     return filter_present(pairs, "feature_value").select("source_file", "feature", "feature_value", SCORE)
 
 
+def score_density(songs: DataFrame) -> DataFrame:
+    """The scatter plots over all scored songs: a count for each grid cell, which is named by its lower edges."""
+    edges = [band_start(name, width).alias(name) for name, width in CELL_WIDTHS.items()]
+    score_edge = band_start(F.col(SCORE) * SCORE_CELLS, 1) / SCORE_CELLS
+    placed = filter_present(songs.select(*edges, score_edge.alias("score_start")), "score_start")
+    points = placed.unpivot(["score_start"], list(CELL_WIDTHS), "feature", "feature_start")
+    cells = filter_present(points, "feature_start").groupBy("feature", "feature_start", "score_start")
+    return cells.agg(F.count("*").alias("song_count"))
+
+
 def trends_by_decade(songs: DataFrame) -> DataFrame:
     """Mean audio values, mean score and major share per decade. Undated songs share a null decade."""
     means = [F.avg(value).alias(f"avg_{name}") for name, value in {**_measured(), SCORE: SCORE}.items()]

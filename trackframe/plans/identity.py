@@ -1,8 +1,9 @@
-"""Who is the same artist, and which files are the same song."""
+"""Who is the same artist, which songs make a release, and which files are the same song."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackframe.functions.numbers import finite_or_null, positive_or_null
 from trackframe.operators.components import linked_components
 from trackframe.operators.filters import filter_present
 from trackframe.operators.joins import lookup
@@ -50,6 +51,23 @@ def artist_table(songs: DataFrame) -> DataFrame:
     )
 
 
+def release_table(songs: DataFrame) -> DataFrame:
+    """One row per artist id and release, with its songs, playing time in seconds, years and most popular title.
+
+    A release belongs to an artist id, because names such as "Greatest Hits" are shared by many artists.
+    """
+    standing = F.when(F.isnotnull(SCORE), F.struct((-F.col(SCORE)).alias("order"), "source_file"))
+    releases = filter_present(songs, "artist_id", "release").groupBy("artist_id", "release")
+    return releases.agg(
+        F.count("*").alias("song_count"),
+        F.sum(positive_or_null(finite_or_null("duration"))).alias("total_duration"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.max(SCORE).alias(PEAK_SCORE),
+        F.min_by("title", standing).alias("top_title"),
+    )
+
+
 def artist_identity_groups(songs: DataFrame) -> DataFrame:
     """Group the artist ids that are chained by shared names. A group is named after its smallest id."""
     credits = checkpoint(filter_present(songs, "artist_id").groupBy("artist_id", "artist_name").count())

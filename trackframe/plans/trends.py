@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackframe.functions.text import clean_text
 from trackframe.operators.aggregates import value_counts
 from trackframe.operators.filters import filter_present
 from trackframe.plans.catalog import displayed
-from trackframe.plans.songs import scored_dated, song_table
+from trackframe.plans.songs import clean_records, dedup_songs, scored_dated, song_table
 from trackframe.schemas import PEAK_SCORE, POPULAR_SCORE, SCORE
 
 
@@ -28,9 +29,9 @@ def popular_by_year(songs: DataFrame, threshold: float = POPULAR_SCORE) -> DataF
     return value_counts(popular, "year", "popular_song_count").orderBy("year")
 
 
-def year_trends(rows: DataFrame, threshold: float = POPULAR_SCORE) -> DataFrame:
+def year_trends(rows: DataFrame, threshold: float = POPULAR_SCORE, by: Sequence[str] = ()) -> DataFrame:
     """Per year, the count, unrounded peak and popular count of the scored rows, raw or cleaned."""
-    years = scored_dated(rows).groupBy("year")
+    years = scored_dated(rows).groupBy(*by, "year")
     return years.agg(
         F.count("*").alias("song_count"),
         F.max(SCORE).alias(PEAK_SCORE),
@@ -38,6 +39,12 @@ def year_trends(rows: DataFrame, threshold: float = POPULAR_SCORE) -> DataFrame:
     )
 
 
+def genre_year_trends(records: DataFrame) -> DataFrame:
+    """Year trends of the song table for each genre. Songs without a genre share the null one."""
+    songs = dedup_songs(clean_records(records, keep=["genre"]))
+    return year_trends(songs.withColumn("genre", clean_text("genre")), by=["genre"])
+
+
 def trend_reconciliation(records: DataFrame) -> DataFrame:
     """Year trends of the raw records beside those of the song table, to show what cleaning changes."""
     raw = year_trends(records).toDF("year", "raw_count", "raw_peak", "raw_popular")

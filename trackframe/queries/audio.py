@@ -69,3 +69,8 @@ def audio_trends_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 def audio_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tempo, duration and loudness relate to score, over all songs."""
     return audio.score_correlation(songs(spark, data_dir))
+
+
+def audio_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scored songs counted on a grid of audio feature against score."""
+    return audio.score_density(songs(spark, data_dir))

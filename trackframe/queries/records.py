@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackframe.plans import estimates, identity, quality, rankings, rhythm
+from trackframe.plans import estimates, history, identity, quality, rankings, rhythm
 from trackframe.plans import songs as song_plans
 from trackframe.queries.inputs import cleaned_records, raw_records, songs
 from trackframe.schemas import SCORE
@@ -61,6 +61,11 @@ def duplicate_song_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.duplicate_song_groups(cleaned_records(spark, data_dir))
 
 
+def song_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered version of every song, with the time in which it was the latest."""
+    return history.version_history(read_table(spark, data_dir, "song_deliveries"))
+
+
 def approx_distinct_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct songs and artists per year and overall, without de-duplicating first."""
     return estimates.distinct_by_year(cleaned_records(spark, data_dir))

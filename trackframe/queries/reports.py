@@ -41,6 +41,11 @@ def popular_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.popular_by_year(songs(spark, data_dir))
 
 
+def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored songs, peak score and popular songs for each genre and release year."""
+    return trends.genre_year_trends(raw_records(spark, data_dir))
+
+
 def trend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly trends of the raw records beside those of the song table."""
     return trends.trend_reconciliation(raw_records(spark, data_dir))
@@ -56,6 +61,11 @@ def artist_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.artist_table(songs(spark, data_dir))
 
 
+def release_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per release of an artist, with its songs, playing time, years and most popular title."""
+    return identity.release_table(songs(spark, data_dir))
+
+
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every artist id, the group of ids that are chained to it by shared names."""
     return identity.artist_identity_groups(songs(spark, data_dir))
