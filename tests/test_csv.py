@@ -67,6 +67,15 @@ def test_a_broken_line_does_not_spoil_the_next(spark, tmp_path):
     assert [(row.a, row.b) for row in records if row.line_no % 2 == 0] == [("ok", "1")] * 80
 
 
+def test_packed_lines_keep_their_noncharacters(spark, tmp_path):
+    texts = ["".join(letters) for letters in product('\uffff\ufffe+-"', repeat=3)]
+    lines = [["a", "b"], *([text, text] for text in texts)]
+    packed = [{"file_id": 1, "line_no": number, "line": csv_line(line)} for number, line in enumerate(lines)]
+    write_table(tmp_path / "lines.parquet", LAYOUTS["indicator_csv"], packed)
+
+    assert_same_rows(read_csv_records(spark, tmp_path / "lines.parquet", "file_id").select("a", "b"), lines[1:])
+
+
 def test_numbers_read_back_exactly_and_nan_is_empty(spark, tmp_path):
     numbers = [1e-05, 0.1 + 0.2, -1e300, float("inf"), float("-inf")]
     rows = spark.createDataFrame(list(enumerate([float("nan"), *numbers])), "n int, value double")

@@ -16,7 +16,7 @@ from trackframe.functions.numbers import nan_to_null
 from trackframe.operators.numbering import with_row_index
 from trackframe.operators.projections import select_columns
 from trackframe.operators.ranking import Order
-from trackframe.schemas import Fields, ddl
+from trackframe.schemas import Fields, ddl, quote
 from trackframe.sources import versions
 from trackframe.sources.collection import is_packed, spread_if_small
 from trackframe.sources.trees import require_path
@@ -91,11 +91,22 @@ def read_csv_records(
     records = spread_if_small(lines.where(F.col("line_no") > 0), path)
     if not names:
         return records.select(file_column, "line_no")
-    # from_csv ends a record at the noncharacter U+FFFF, and the rest would spill into the next row.
-    line = F.replace("line", F.lit("\uffff"), F.lit("\ufffd"))
+    return _split_lines(records, [file_column, "line_no"], names)
+
+
+def _split_lines(lines: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, then the fields of each ``line`` as text under ``names``.
+
+    ``from_csv`` ends a record at the noncharacter U+FFFF, and the rest would spill into the next row.
+    The rare line that has one is escaped with U+FFFE while it is parsed.
+    """
+    marked = lines.withColumn("_escaped", F.col("line").contains("\uffff"))
+    line = F.expr("if(_escaped, replace(replace(line, '\ufffe', '\ufffe-'), '\uffff', '\ufffe+'), line)")
     parsed = F.from_csv(line, ddl(dict.fromkeys(names, "string")), _DIALECT)
+    restored = "if(_escaped, replace(replace({0}, '\ufffe+', '\uffff'), '\ufffe-', '\ufffe'), {0}) AS {0}"
     # Through a generator, since Spark would otherwise parse the line again for every filter on a field.
-    return records.select(file_column, "line_no", F.inline(F.array(parsed)))
+    fields = marked.select(*keep, "_escaped", F.inline(F.array(parsed)))
+    return fields.selectExpr(*map(quote, keep), *[restored.format(quote(name)) for name in names])
 
 
 def _header_names(lines: DataFrame, file_column: str) -> list[str]:
