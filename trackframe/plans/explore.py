@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trackframe.errors import InvalidSearchError
 from trackframe.functions.columns import all_of
+from trackframe.functions.numbers import unit_hash
 from trackframe.functions.text import IGNORE_CASE, is_valid_pattern
 from trackframe.operators.filters import filter_present
 from trackframe.operators.ranking import top_k
@@ -20,6 +21,8 @@ from trackframe.plans.catalog import CATALOG_COLUMNS, catalog_order
 from trackframe.plans.rankings import rank_artists
 from trackframe.schemas import MEAN_SCORE, SCORE
 
+FIRST_LOOK_SHARE = 0.01
+
 PAGE_COLUMNS = (
     "title",
     "artist_name",
@@ -78,7 +81,13 @@ class CatalogFilter:
 
 
 def has_years(catalog: DataFrame) -> bool:
-    return not filter_present(catalog, "year").isEmpty()
+    """Whether any song has a year.
+
+    One dated song settles it, so a few ids are tried before all. Spark applies a filter on the id ahead
+    of any de-duplication that the catalog still needs, so that first look shuffles next to nothing.
+    """
+    dated = filter_present(catalog, "year")
+    return not (dated.where(unit_hash("song_id", 0) < FIRST_LOOK_SHARE).isEmpty() and dated.isEmpty())
 
 
 def explore(catalog: DataFrame, settings: CatalogFilter) -> DataFrame:
