@@ -145,15 +145,25 @@ def test_a_small_table_is_broadcast_only_within_its_bound(spark, capsys, bound,
     assert_same_rows(found, rows.join(table, "key"))
 
 
-@pytest.mark.parametrize("final_edges", [0, 40, 10_000])
-def test_components_of_chains_stars_and_rings(spark, settings, final_edges):
+def test_every_hot_key_is_sliced_when_they_are_too_many_to_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    rows, table = spark.range(9000).selectExpr("id % 3 AS key", "id"), spark.range(3).selectExpr("id AS key", "3000 n")
+
+    found = joins.lookup(rows, table, ["key"], "inner", row_count="n", rows_per_slice=100)
+
+    assert "BroadcastHashJoin" not in plan_of(found, capsys)
+    assert_same_rows(found, rows.join(table, "key"))
+    assert largest_share(found) < 0.3
+
+
+def test_components_of_chains_stars_and_rings(spark, settings):
     settings({"spark.sql.shuffle.partitions": 2})
     pick = random.Random(3)
     shuffled = pick.sample(range(1000, 2000), 40)
     edges = [(n, n + 1) for n in range(40)] + list(zip(shuffled, shuffled[1:]))
     edges += [(500, n) for n in range(400, 600)] + [(700, 701), (701, 702), (702, 700), (701, 700)]
 
-    found = connected_components(spark.createDataFrame(edges, "a int, b int"), final_edges)
+    found = connected_components(spark.createDataFrame(edges, "a int, b int"))
 
     assert groups_of(found) == groups_of([(node, edge) for edge in edges for node in edge])
     assert found.count() == len({node for edge in edges for node in edge})

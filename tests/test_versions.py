@@ -74,5 +74,6 @@ def test_only_a_single_machine_may_leave_the_shared_folder_unnamed():
         return SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
 
     assert workspace.shared_folder(session("local[2]")).startswith("file:")
-    with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
-        workspace.shared_folder(session("yarn"))
+    for cluster in ("yarn", "local-cluster[3,2,1024]"):
+        with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
+            workspace.shared_folder(session(cluster))

@@ -1,5 +1,6 @@
-"""Referring to columns whose names come from data."""
+"""Building column expressions from names and values that come from data."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 from operator import and_, or_
@@ -25,3 +26,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where some condition holds, and so nowhere if there are none."""
     return reduce(or_, list(conditions) or [F.lit(False)])
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array as one literal, which keeps the plan small however many values there are."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

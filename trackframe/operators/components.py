@@ -6,22 +6,16 @@ rewritten over those leaders. The graph shrinks by a constant factor per step ho
 chains are, so the number of steps is logarithmic.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.operators.joins import lookup, possibly_repeated
-from trackframe.workspace import checkpoint, stage
+from trackframe.workspace import checkpoint, stage, stage_counted
 
-# Once the graph has shrunk to this many edges, one task finishes it sooner than more steps would.
-FINAL_EDGES = 250_000
 
-
-def linked_components(
-    links: DataFrame, node: str, keys: Sequence[str], final_edges: int = FINAL_EDGES
-) -> DataFrame:
+def linked_components(links: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Label the nodes that share a key with another node: columns ``node`` and ``component``.
 
     Each node is tied only to the smallest node of its key, so n nodes with one key give n - 1 edges.
@@ -29,22 +23,22 @@ def linked_components(
     shared = checkpoint(possibly_repeated(links.select(node, *keys), keys))
     hubs = shared.groupBy(*keys).agg(F.min(node).alias("hub"))
     edges = lookup(shared, hubs, keys, "inner").select(node, "hub")
-    return connected_components(edges, final_edges).withColumnRenamed("node", node)
+    return connected_components(edges).withColumnRenamed("node", node)
 
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that has a neighbour a ``component``: some node that it is connected to.
 
     ``edges`` has two columns of one type, without nulls. Their direction doesn't matter.
     """
-    edges = _simple_graph(edges)
+    edges = stage(_simple_graph(edges))
     steps: list[DataFrame] = []
-    while edges.count() > final_edges:
-        leaders = stage(_choose_leaders(edges, len(steps)))
-        steps.append(leaders)
-        edges = _contract(edges, leaders)
+    edges_left = True
+    while edges_left:
+        steps.append(stage(_choose_leaders(edges, len(steps))))
+        edges, edges_left = stage_counted(_contract(edges, steps[-1]))
 
-    components = stage(_finish(edges))
+    components = steps.pop().select("node", F.col("leader").alias("component"))
     for leaders in reversed(steps):
         # A leader that was left without edges is a finished component.
         led = lookup(leaders, components.toDF("leader", "component"), ["leader"])
@@ -54,7 +48,7 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least(*edges.columns).alias("low"), F.greatest(*edges.columns).alias("high"))
-    return checkpoint(ends.where(F.col("low") != F.col("high")).distinct())
+    return ends.where(F.col("low") != F.col("high")).distinct()
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -74,28 +68,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("low", "high"):
         edges = lookup(edges, leaders.toDF(end, f"{end}_leader", "degree"), [end], "inner", "degree").drop("degree")
     return _simple_graph(edges.select("low_leader", "high_leader"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph that is known to be small."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict = {}
-
-        def root(node):
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = parent[above]
-                node = above
-            return node
-
-        for batch in batches:
-            kind = batch.schema[0].type
-            for ends in zip(*(values.to_pylist() for values in batch.columns)):
-                low, high = sorted(map(root, ends))
-                parent[high] = low
-        if nodes := list(parent):
-            roots = [root(node) for node in nodes]
-            yield pa.record_batch([pa.array(nodes, kind), pa.array(roots, kind)], ["node", "component"])
-
-    node_type = edges.dtypes[0][1]
-    return edges.repartition(1).mapInArrow(union_find, f"node {node_type}, component {node_type}")

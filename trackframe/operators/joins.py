@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.columns import all_of, column
 from trackframe.operators.projections import union_by_name
-from trackframe.workspace import stage
+from trackframe.workspace import stage, stage_counted
 
 MAX_BROADCAST_ROWS = 20_000
 ROWS_PER_SLICE = 50_000
-# The heaviest keys get a slicing plan, which is broadcast. All other keys are joined unsliced.
-MAX_SLICED_KEYS = 10_000
 # Hot keys are recognised from this share of the rows.
 ESTIMATE_FRACTION = 0.05
 # A key multiplies its rows if the join gives this many times more than its largest side has.
@@ -72,26 +70,26 @@ def _plan_slices(counts: DataFrame, keys: Sequence[str], rows_per_slice: int) ->
     tasks = F.least(joined_rows / rows_per_slice, F.lit(8.0 * shuffle_partitions(counts)))
     # Raising every size to this power gives slice counts whose product is the number of tasks.
     exponent = F.log(tasks) / F.log(joined_rows)
-    plan = (
-        counts.where(joined_rows > rows_per_slice)
-        .orderBy(joined_rows.desc())
-        .limit(MAX_SLICED_KEYS)
-        .select(
+    plan, hot_keys = stage_counted(
+        counts.where(joined_rows > rows_per_slice).select(
             *keys,
             *[F.ceil(F.pow(size, exponent)).cast("int").alias(side) for size, side in zip(sizes, sides)],
             all_of(joined_rows > size * MULTIPLYING_FACTOR for size in sizes).alias("_multiplies"),
         )
-        .toArrow()
     )
-    if not plan.num_rows:
+    if not hot_keys:
         return None, False
-    multiplies = any(plan["_multiplies"].to_pylist())
-    return counts.sparkSession.createDataFrame(plan.drop_columns("_multiplies")), multiplies
+    return broadcast_if_few(plan.drop("_multiplies"), hot_keys), not plan.where("_multiplies").isEmpty()
+
+
+def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
+    """Ask for a broadcast of a small table. A larger one is shuffled, and Spark splits its skewed partitions."""
+    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
 def _sliced(rows: DataFrame, plan: DataFrame, keys: Sequence[str], own: str | None) -> DataFrame:
     """Put each row in one slice of its own side, and repeat it for every slice of the others."""
-    sliced = null_safe_join(rows, F.broadcast(plan), keys, "left")
+    sliced = null_safe_join(rows, plan, keys, "left")
     for side in plan.columns[len(keys) :]:
         slices = F.coalesce(F.col(side), F.lit(1))
         if side == own:

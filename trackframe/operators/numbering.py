@@ -4,14 +4,13 @@ The rows are sorted into range partitions and checkpointed, which fixes the samp
 A row's position is then its place in its partition plus the sizes of all earlier partitions.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackframe.functions.columns import column
+from trackframe.functions.columns import column, constant_array
 from trackframe.operators.joins import null_safe_join
 from trackframe.operators.ranking import Order
 from trackframe.workspace import checkpoint
@@ -37,8 +36,7 @@ def with_row_index(rows: DataFrame, order: Order, name: str = "row_index", start
     ranged = sorted_ranges(rows, order)
     sizes = dict(ranged.groupBy(RANGE).count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
-    # One literal that folds to a constant array, however many partitions there are.
-    offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col(RANGE)]
+    offset = constant_array(offsets, "bigint")[F.col(RANGE)]
     return ranged.select((offset + F.col(PLACE_IN_RANGE)).alias(name), "*").drop(RANGE, PLACE_IN_RANGE)
 
 

@@ -5,7 +5,8 @@ import threading
 import uuid
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from trackframe import storage
 
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
@@ -62,3 +63,9 @@ def stage(rows: DataFrame) -> DataFrame:
     path = work_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`stage`, and the number of rows, which is taken while they are written."""
+    written = Observation()
+    return stage(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
