@@ -1,23 +1,26 @@
-"""k-means that needs few passes over the data and doesn't depend on row order.
+"""k-means over all rows, with a result that doesn't depend on their order or partitioning.
 
-The starting centres come from a small weighted summary of the table (Bachem, Lucic and Krause,
-"Scalable k-means clustering via lightweight coresets", 2018), in which far-out rows are sure to
-appear. Lloyd's iterations then run over all rows as Spark aggregations until the centres settle.
+Spark ML fits several seeded models, each started by k-means|| (Bahmani et al., "Scalable k-means++",
+2012). The one with the lowest cost on the whole table wins.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackframe.functions.numbers import unit_hash
+from trackframe.session import run_concurrently
 from trackframe.workspace import stage
 
-SUMMARY_ROWS = 5_000
 RESTARTS = 8
-SEED_CANDIDATES = 4
-SUMMARY_ITERATIONS = 100
+# Far-out rows use up the first steps, and Spark's default of two then leaves the bulk with too few centres.
+SEEDING_STEPS = 5
+MAX_ITERATIONS = 100
+ROWS_PER_PARTITION = 500_000
 # Aggregates are cut to this many significant digits, so that the order of a sum doesn't show in them.
 SIGNIFICANT_DIGITS = 10
 
@@ -40,8 +43,7 @@ def k_means(
 
     centres = np.zeros((1, len(features)))
     if spreads.any():
-        summary, weights = _summarise(points, identity, features, count, np.count_nonzero(spreads), seed)
-        centres = _settle(points, features, _starting_centres(summary, weights, k, seed), tolerance)
+        centres = _settle(points, features, _best_fit(points, identity, features, count, k, seed, tolerance), tolerance)
 
     in_units = (centres * spreads + means).T.tolist()
     return points.select(identity, _nearest(features, centres).alias("cluster")).withColumns(
@@ -61,50 +63,28 @@ def _steady(aggregates: Sequence[float]) -> np.ndarray:
     return np.array([float(f"{value:.{SIGNIFICANT_DIGITS}g}") for value in aggregates])
 
 
-def _summarise(
-    points: DataFrame, identity: str, features: Sequence[str], count: int, dimensions: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """About ``SUMMARY_ROWS`` points, and never more than twice that, each with the rows it stands for."""
-    importance = (1 + sum(F.col(name) ** 2 for name in features) / int(dimensions)) / 2
-    chance = F.least(importance * (SUMMARY_ROWS / count), F.lit(1.0))
-    draw = unit_hash(identity, seed) / importance
-    drawn = points.where(draw < SUMMARY_ROWS / count).orderBy(draw, identity).limit(2 * SUMMARY_ROWS)
-    summary = np.array(drawn.select(*features, 1 / chance).collect())
-    return summary[:, :-1], summary[:, -1]
+def _best_fit(
+    points: DataFrame, identity: str, features: Sequence[str], count: int, k: int, seed: int, tolerance: float
+) -> np.ndarray:
+    """The centres of the cheapest of ``RESTARTS`` models. Spark seeds by partition, so the layout is fixed first."""
+    laid_out = points.repartition(math.ceil(count / ROWS_PER_PARTITION), identity).sortWithinPartitions(identity)
+    vectors = laid_out.select(array_to_vector(F.array(*features)).alias("features")).persist()
 
+    def fit(restart: int) -> tuple[float, int, list[np.ndarray]]:
+        learner = KMeans(k=k, seed=seed + restart, initSteps=SEEDING_STEPS, tol=tolerance, maxIter=MAX_ITERATIONS)
+        model = learner.fit(vectors)
+        return *_steady([model.summary.trainingCost]), restart, model.clusterCenters()
 
-def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several weighted k-means runs on the summary, each seeded by greedy k-means++."""
-    random = np.random.default_rng(seed)
-    lengths = (points**2).sum(axis=1, keepdims=True)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return (lengths - 2 * points @ centres.T + (centres**2).sum(axis=1)).clip(min=0)
-
-    def cost(centres: np.ndarray) -> float:
-        return weights @ distances(centres).min(axis=1)
-
-    def run() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < k and odds.sum() > 0:
-            candidates = random.choice(points, SEED_CANDIDATES, p=odds / odds.sum())
-            centres = min((np.vstack([centres, candidate]) for candidate in candidates), key=cost)
-            odds = weights * distances(centres).min(axis=1).round(SIGNIFICANT_DIGITS)
-        for _ in range(SUMMARY_ITERATIONS):
-            members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
-            totals = members.sum(axis=1, keepdims=True)
-            moved = np.divide(members @ points, totals, out=centres.copy(), where=totals > 0)
-            if np.allclose(moved, centres, atol=1e-3):
-                break
-            centres = moved
-        return centres
-
-    return np.unique(min((run() for _ in range(RESTARTS)), key=cost), axis=0)
+    try:
+        *_, centres = min(run_concurrently(points.sparkSession, fit, range(RESTARTS)))
+    finally:
+        vectors.unpersist()
+    return np.unique(centres, axis=0)
 
 
 def _settle(points: DataFrame, features: Sequence[str], centres: np.ndarray, tolerance: float) -> np.ndarray:
     """Move the centres to their members' means until none would move further than ``tolerance``."""
-    while True:
+    for _ in range(MAX_ITERATIONS):
         moved = centres.copy()
         members = points.groupBy(_nearest(features, centres).alias("cluster"))
         for cluster, *mean in members.avg(*features).collect():
@@ -112,6 +92,7 @@ def _settle(points: DataFrame, features: Sequence[str], centres: np.ndarray, tol
         if not np.linalg.norm(moved - centres, axis=1).max() > tolerance:
             return centres
         centres = moved
+    raise ArithmeticError(f"The centres still move by more than {tolerance} after {MAX_ITERATIONS} iterations")
 
 
 def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:

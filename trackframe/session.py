@@ -1,9 +1,14 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and running several jobs on it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Many jobs end in a few small tasks, so several run at once to keep the executors busy.
+CONCURRENT_JOBS = 8
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,3 +28,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or start a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("trackframe").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_concurrently(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
+    """The result of ``job`` for each argument. Each call gets a copy of the caller's job group and properties."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+    return [finished.result() for finished in running]
