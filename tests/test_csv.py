@@ -1,16 +1,20 @@
 """CSV reading and writing, checked against Python's csv module. All hostile text is made up."""
 
 import csv
+import gzip
+from collections import defaultdict
 from itertools import product
 from pathlib import Path
 
 import pytest
 
+from tests import brute_force
 from tests.builders import write_tree
 from tests.collections_built import HOSTILE_TEXTS, LAYOUTS, csv_line, write_table
 from tests.compare import assert_same_rows, rows_of, run_sql
 from trackframe.errors import SourceError
 from trackframe.jobs import csv_tables, exports
+from trackframe.plans.csv_tables import parse_indicators, units_rows, with_types
 from trackframe.plans.explore import CatalogFilter
 from trackframe.queries import inputs, sql
 from trackframe.schemas import ANALYSIS_FIELDS, METADATA_FIELDS
@@ -163,3 +167,61 @@ def test_indicator_files_are_cleaned_and_described(spark, tmp_path):
     assert [record[1:] for record in records_of(cleaned.written.folder)] == [["1901", "101", "4.5"]]
     with pytest.raises(SourceError, match="Wages"):
         csv_tables.clean_indicator_csv(spark, source, tmp_path / "out", {"Description": "year", "Wages": "wages"})
+
+
+def test_the_input_is_counted_even_if_no_row_is_left(spark, tmp_path):
+    text = b"Description,Population (GB+NI),Unemployment rate\nUnits,000s,%\n\n"
+    source = write_tree(tmp_path / "in", {"north.csv": text})
+    for single_file in (False, True):
+        assert csv_tables.clean_indicator_csv(spark, source, tmp_path / "out", single_file=single_file).input_rows == 2
+
+
+def unpacked(data_dir: str, table: str, folder: Path) -> str:
+    """A packed table as one CSV file per id."""
+    files = defaultdict(bytes)
+    for name, _, line in sorted(tuple(row.values()) for row in brute_force.table_rows(data_dir, table)):
+        files[f"{name}.csv"] += f"{line}\n".encode()
+    return write_tree(folder / table, files)
+
+
+def test_real_files_give_what_their_packed_tables_give(spark, sample_dir, tmp_path):
+    def stated(name: str, selected: str = "*", condition: str = "true"):
+        return run_sql(sample_dir, f"SELECT {selected} FROM ({sql.statement(name)}) WHERE {condition}")
+
+    tables = ("analysis_csv", "metadata_csv", "indicator_csv")
+    analysis, metadata, indicators = (unpacked(sample_dir, table, tmp_path) for table in tables)
+    by_export, by_file = (f"* REPLACE ({name}::VARCHAR AS {name})" for name in ("export_id", "file_id"))
+
+    merged = csv_tables.merge_exports(spark, analysis, metadata, tmp_path / "merged")
+    assert_same_rows(merged.read(), stated("merge_exports_by_position", by_export))
+    assert_same_rows(csv_tables.stack_exports(spark, analysis, metadata), stated("stack_exports"))
+    inferred = stated("csv_type_inference", "* EXCLUDE (source)", "source = 'metadata_csv'")
+    assert_same_rows(csv_tables.read_inferred(spark, metadata).columns, inferred)
+    cleaned = csv_tables.clean_indicator_csv(spark, indicators, tmp_path / "cleaned")
+    assert_same_rows(cleaned.written.read(), stated("indicator_csv_clean", by_file))
+    records, place = csv_tables.read_indicators(spark, indicators), ["file_id", "line_no"]
+    assert_same_rows(parse_indicators(records, place), stated("indicator_parse_numbers", by_file))
+    assert_same_rows(units_rows(records, place), stated("indicator_units", by_file))
+
+
+def test_blank_lines_and_stray_quotes_keep_every_record_in_its_place(spark, tmp_path):
+    text = '\ufeffa,b\r\n\r\n12" mix,x\r\n"two\r\n\r\nlines","a ""quote"""\r\nlast,y'.encode()
+    write_tree(tmp_path, {"plain.csv": text, "deep/zipped.csv.gz": gzip.compress(text), "_SUCCESS": b"x"})
+
+    records = [(1, None, None), (2, '12" mix', "x"), (3, "two\r\n\r\nlines", 'a "quote"'), (4, "last", "y")]
+    expected = [(name, *record) for name in ("plain", "deep/zipped") for record in records]
+    assert_same_rows(read_csv_records(spark, tmp_path, "file").select("file", "line_no", "a", "b"), expected)
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    write_tree(tmp_path, {"1.csv": b"a,b\n1,2\n", "2.csv": b'"a","b"\n1,2\n'})
+    assert read_csv_records(spark, tmp_path, "file").count() == 2
+    write_tree(tmp_path, {"3.csv": b"b,a\n2,1\n"})
+    with pytest.raises(SourceError, match="'3' has b,a"):
+        read_csv_records(spark, tmp_path, "file")
+
+
+def test_only_decimals_and_infinities_are_doubles(spark):
+    cases = {"12d": None, "3f": None, "0x1p3": None, "NaN": None, " 1.5e1 ": 15.0, "-inf": float("-inf")}
+    texts = spark.createDataFrame([(text, text) for text in cases], "text string, value string")
+    assert_same_rows(with_types(texts, {"value": "double"}), list(cases.items()))

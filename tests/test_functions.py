@@ -47,6 +47,8 @@ def test_round_to_agrees_with_numpy(spark, values, decimals):
         (numbers.clean_year, [(0, None), (-1, None), (1, 1), (None, None)]),
         (lambda name: numbers.cast_number(name, "int"), [(2.9, 2), (-2.9, -2), (nan, None), (3e9, None)]),
         (numbers.parse_year, [(" 1999 ", 1999), ("1851*", None), ("-3.9", -3), ("2e3", 2000), ("3e9", None)]),
+        (numbers.parse_year, [("1999." + "9" * 22, 1999), ("-1." + "9" * 25 + "e3", -1999), ("." + "9" * 25, 0)]),
+        (numbers.parse_year, [("0.00195e6", 1950), ("195099e-2", 1950), ("7.", 7), (".", None), ("e5", None)]),
         (numbers.parse_number, [(".5", 0.5), ("NaN", None), ("1d", None), ("1\n", None), ("\u0663", None)]),
         (
             lambda name: numbers.parse_number(name, "bigint"),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from trackframe.functions.columns import ColumnOrName, column
 
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# The groups are the sign, the whole part, the fraction and the exponent.
+DECIMAL_NUMBER = r"\A([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?\z"
+INFINITY = r"\A[+-]?(?i:inf|infinity)\z"
 
 SECONDS_PER_MINUTE = 60
 SECONDS_PER_DAY = 86_400
@@ -47,14 +49,17 @@ def cast_number(value: ColumnOrName, kind: str) -> Column:
 def parse_number(text: ColumnOrName, kind: str = "double") -> Column:
     """Read a plain decimal, ignoring outer spaces. Other text, ``NaN`` included, gives null.
 
-    Whole-number kinds lose any fraction, and go through a decimal to stay exact beyond 2**53.
+    Whole-number kinds lose any fraction. It is cut from the digits, since any other number type would round.
     """
     trimmed = F.trim(column(text))
     number = F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
     if kind == "double":
         return number
+    sign, whole, fraction, exponent = (F.regexp_extract(trimmed, DECIMAL_NUMBER, group) for group in range(1, 5))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    digits = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), point, "0"))
     size = F.abs(number)
-    return F.when(size < 1, 0).when(size < 1e19, trimmed.try_cast("decimal(38, 18)")).try_cast(kind)
+    return F.when(size < 1, "0").when(size < 1e19, digits).try_cast(kind)
 
 
 def parse_year(text: ColumnOrName) -> Column:

@@ -4,18 +4,18 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackframe.errors import SourceError
-from trackframe.operators.numbering import with_row_index, zip_by_position
+from trackframe.operators.numbering import with_row_index
 from trackframe.operators.projections import UNNAMED_INDEX, drop_index_column, union_by_name
 from trackframe.operators.ranking import Order
 from trackframe.plans.csv_tables import INDICATOR_COLUMNS, clean_indicators, infer_types, with_types
 from trackframe.schemas import ANALYSIS_FIELDS, METADATA_FIELDS, Fields
 from trackframe.sources.collection import is_packed
 from trackframe.sources.csv_files import ROW_INDEX, CsvExport, read_csv_records, write_csv
-from trackframe.workspace import checkpoint
+from trackframe.workspace import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,18 @@ def read_export(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
     return with_types(drop_index_column(records), fields)
 
 
+def _read_both(spark: SparkSession, analysis_path: str, metadata_path: str) -> list[DataFrame]:
+    """Where only one side is packed, its export numbers are compared with the other's file names as text."""
+    sides = [read_export(spark, analysis_path, ANALYSIS_FIELDS), read_export(spark, metadata_path, METADATA_FIELDS)]
+    if is_packed(analysis_path) == is_packed(metadata_path):
+        return sides
+    return [rows.withColumn("export_id", F.col("export_id").cast("string")) for rows in sides]
+
+
 def _record_order(records: DataFrame) -> Order:
-    """By file, then line. Shorter paths come first, so that part 99999 is before part 100000."""
-    is_path = dict(records.dtypes)["export_id"] == "string"
-    return [F.length("export_id"), *_EXPORT_PLACE] if is_path else _EXPORT_PLACE
+    """By export, then line. Shorter names come first, so that file 9 is before file 10."""
+    is_name = dict(records.dtypes)["export_id"] == "string"
+    return [F.length("export_id"), *_EXPORT_PLACE] if is_name else _EXPORT_PLACE
 
 
 def merge_exports(
@@ -52,24 +60,20 @@ def merge_exports(
 ) -> CsvExport:
     """Write the n-th analysis record beside the n-th metadata record, stopping at the shorter export.
 
-    Packed tables hold many pairs of exports, which are matched by ``export_id``. The exports share
-    no key, so the merge is right only if both were made from the same files in the same order.
+    Folders and packed tables hold many exports, which are paired by file name or ``export_id``; one without
+    a partner gives nothing. The exports share no key, so the merge is right only if both were made from the
+    same files in the same order. Rows carry their ``row_index``, and are sorted only in a single file.
     """
-    analysis = read_export(spark, analysis_path, ANALYSIS_FIELDS)
-    metadata = read_export(spark, metadata_path, METADATA_FIELDS)
-    if is_packed(analysis_path) and is_packed(metadata_path):
-        merged = analysis.join(metadata, _EXPORT_PLACE).withColumn(ROW_INDEX, F.col("line_no") - 1)
-        order = ["export_id", ROW_INDEX]
-    else:
-        merged = zip_by_position(analysis, metadata, _record_order(analysis), _record_order(metadata), ROW_INDEX)
-        order = [ROW_INDEX]
-    merged = merged.select(*order, *ANALYSIS_FIELDS, *METADATA_FIELDS)
-    return write_csv(merged, target, order=order, single_file=single_file)
+    analysis, metadata = _read_both(spark, analysis_path, metadata_path)
+    merged = analysis.join(metadata, _EXPORT_PLACE).withColumn(ROW_INDEX, F.col("line_no") - 1)
+    place = ["export_id", ROW_INDEX]
+    merged = merged.select(*place, *ANALYSIS_FIELDS, *METADATA_FIELDS)
+    return write_csv(merged, target, order=place if single_file else (), single_file=single_file)
 
 
 def stack_exports(spark: SparkSession, analysis_path: str, metadata_path: str) -> DataFrame:
     """All analysis records and then all metadata records as one table, numbered from 0 without gaps."""
-    sides = [read_export(spark, analysis_path, ANALYSIS_FIELDS), read_export(spark, metadata_path, METADATA_FIELDS)]
+    sides = _read_both(spark, analysis_path, metadata_path)
     stacked = union_by_name(*[rows.withColumn("side", F.lit(side)) for side, rows in enumerate(sides)])
     numbered = with_row_index(stacked, ["side", *_record_order(stacked)], ROW_INDEX)
     return numbered.select(ROW_INDEX, *ANALYSIS_FIELDS, *METADATA_FIELDS)
@@ -102,7 +106,10 @@ def clean_indicator_csv(
 ) -> CleanedIndicators:
     """Write the complete rows of the chosen columns under their new names, without the units rows."""
     records = read_indicators(spark, path, columns)
-    input_rows, input_columns = records.count(), records.drop("file_id", "line_no").columns
+    read = Observation()
+    cleaned = clean_indicators(records.observe(read, F.count("*").alias("rows")), columns, keep=["file_id"])
+    # Spark forgets what it observed before a shuffle that turns out empty, so a single file is staged first.
+    written = write_csv(stage(cleaned) if single_file else cleaned, target, single_file=single_file)
+    input_rows, input_columns = read.get["rows"], records.drop("file_id", "line_no").columns
     log.info("Read %d rows of %d text columns: %s", input_rows, len(input_columns), input_columns)
-    written = write_csv(clean_indicators(records, columns, keep=["file_id"]), target, single_file=single_file)
     return CleanedIndicators(written, input_rows, input_columns)

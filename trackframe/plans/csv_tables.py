@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.columns import column
-from trackframe.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, nan_to_null, parse_number, parse_year
-from trackframe.operators.filters import drop_incomplete, filter_not_equal
+from trackframe.functions.numbers import DECIMAL_NUMBER, INFINITY, WHOLE_NUMBER, parse_number, parse_year
+from trackframe.operators.filters import drop_incomplete, filter_equals, filter_not_equal
 from trackframe.operators.projections import rename_columns, select_columns
 from trackframe.schemas import Fields
 
@@ -28,7 +28,8 @@ def with_types(records: DataFrame, fields: Fields) -> DataFrame:
 
     def typed(name: str, kind: str) -> Column:
         value = column(name).try_cast(kind)
-        return nan_to_null(value) if kind == "double" else value
+        # The cast alone would also take NaN and Java's literals, such as 12d and 0x1p3.
+        return F.when(F.trim(column(name)).rlike(f"{DECIMAL_NUMBER}|{INFINITY}"), value) if kind == "double" else value
 
     return records.withColumns({name: typed(name, kind) for name, kind in fields.items() if kind != "string"})
 
@@ -89,3 +90,10 @@ def parse_indicators(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             "unemployment_rate": parse_number("unemployment_rate"),
         }
     )
+
+
+def units_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The units rows, which the other indicator plans leave out: how population and unemployment are measured."""
+    label, *measures = INDICATOR_COLUMNS
+    units = select_columns(filter_equals(records, label, UNITS_ROW), [*keep, *measures])
+    return rename_columns(units, {header: f"{INDICATOR_COLUMNS[header]}_unit" for header in measures})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackframe.jobs import csv_tables
 from trackframe.operators.projections import union_by_name
-from trackframe.plans.csv_tables import parse_indicators
+from trackframe.plans.csv_tables import parse_indicators, units_rows
 from trackframe.sources.collection import table_path
 from trackframe.workspace import work_folder
 
@@ -40,3 +40,9 @@ def indicator_parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, population and unemployment rate of every indicator line as numbers."""
     records = csv_tables.read_indicators(spark, table_path(data_dir, "indicator_csv"))
     return parse_indicators(records, keep=["file_id", "line_no"])
+
+
+def indicator_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the indicator files that say how population and unemployment are measured."""
+    records = csv_tables.read_indicators(spark, table_path(data_dir, "indicator_csv"))
+    return units_rows(records, keep=["file_id", "line_no"])

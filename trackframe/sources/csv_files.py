@@ -8,10 +8,10 @@ import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackframe.functions.columns import column
+from trackframe.errors import SourceError
 from trackframe.functions.numbers import nan_to_null
 from trackframe.operators.numbering import with_row_index
 from trackframe.operators.projections import select_columns
@@ -19,6 +19,7 @@ from trackframe.operators.ranking import Order
 from trackframe.schemas import Fields, ddl, quote
 from trackframe.sources import versions
 from trackframe.sources.collection import is_packed, spread_if_small
+from trackframe.sources.csv_lines import file_lines
 from trackframe.sources.trees import require_path
 
 ROW_INDEX = "row_index"
@@ -60,13 +61,14 @@ def read_csv(
     ``fields`` are matched to the columns by position. Without them the header names the columns,
     which are all text unless ``infer_types`` is set. Turn ``multi_line`` off if no field holds a
     line break: Spark can then split a large file over many tasks.
+
+    This is Spark's reader, which passes over blank lines and trusts all files to share one header.
+    Use :func:`read_csv_records` where a record's place matters or the files come from elsewhere.
     """
-    path = require_path(spark, path)
-    published = versions.current(spark, path)
     reader = spark.read.options(header=True, multiLine=multi_line, sep=sep, inferSchema=infer_types, **_DIALECT)
     if fields:
         reader = reader.schema(ddl(fields))
-    return reader.csv(published.folders(_EXPORT) if _EXPORT in published else path)
+    return reader.csv(_root(spark, path))
 
 
 def read_csv_records(
@@ -74,26 +76,29 @@ def read_csv_records(
 ) -> DataFrame:
     """Every record after the headers: ``file_column``, ``line_no`` from 1, and its fields as text.
 
-    ``path`` is what :func:`read_csv` takes, or a packed table with one ``line`` per row. Fields are
-    called ``names``, or what the first header says. Missing fields are null and surplus ones are ignored.
-    A blank line is a record in a packed table, but Spark's reader passes over it in a file.
+    ``path`` is what :func:`read_csv` takes, or a packed table with one ``line`` per row; see
+    :func:`file_lines` for how real files are named. Fields are called ``names``, or what the header says.
+    Missing fields are null, surplus ones are ignored, and a blank line is a record. Fields go by their
+    place, so files whose headers differ are refused.
     """
-    if not is_packed(path):
-        records = read_csv(spark, path, names and dict.fromkeys(names, "string"))
-        # One task reads a whole file from start to end, so the ids rise in record order.
-        read = records.withColumns({file_column: F.input_file_name(), "_id": F.monotonically_increasing_id()})
-        line_no = F.row_number().over(Window.partitionBy(file_column).orderBy("_id")).cast("bigint")
-        return read.select(file_column, line_no.alias("line_no"), *map(column, records.columns))
-
-    layout = {file_column: "bigint", "line_no": "bigint", "line": "string"}
-    lines = spark.read.schema(ddl(layout)).parquet(require_path(spark, path))
-    names = names or _header_names(lines, file_column)
-    records = spread_if_small(lines.where(F.col("line_no") > 0), path)
-    if not names:
+    if is_packed(path):
+        layout = {file_column: "bigint", "line_no": "bigint", "line": "string"}
+        lines = spark.read.schema(ddl(layout)).parquet(require_path(spark, path))
+        headers, records = lines.where(F.col("line_no") == 0), spread_if_small(lines.where(F.col("line_no") > 0), path)
+    else:
+        headers, records = file_lines(spark, _root(spark, path), file_column)
+    header = _common_header(headers, file_column)
+    if not (names := names or header):
         return records.select(file_column, "line_no")
     return _split_lines(records, [file_column, "line_no"], names)
 
 
+def _root(spark: SparkSession, path: str) -> str:
+    """The folder of the export that is published at ``path``, or else the path itself."""
+    published = versions.current(spark, require_path(spark, path))
+    return published.folders(_EXPORT)[0] if _EXPORT in published else published.target
+
+
 def _split_lines(lines: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, then the fields of each ``line`` as text under ``names``.
 
@@ -109,10 +114,13 @@ def _split_lines(lines: DataFrame, keep: Sequence[str], names: Sequence[str]) ->
     return fields.selectExpr(*map(quote, keep), *[restored.format(quote(name)) for name in names])
 
 
-def _header_names(lines: DataFrame, file_column: str) -> list[str]:
-    """The names in the first file's header. A blank one is named by its place, as Spark does."""
-    header = lines.where(F.col("line_no") == 0).orderBy(file_column).first()
-    names = next(csv.reader([header.line])) if header else []
+def _common_header(headers: DataFrame, file_column: str) -> list[str]:
+    """The names in the header that all files must share. A blank one is named by its place, as Spark does."""
+    unquoted = F.replace("line", F.lit('"'))
+    kinds = headers.groupBy(unquoted).agg(F.min(file_column).alias("file"), F.min("line").alias("line")).take(2)
+    if len(kinds) > 1:
+        raise SourceError("The headers differ: " + " but ".join(f"'{row.file}' has {row.line}" for row in kinds))
+    names = next(csv.reader([kinds[0].line])) if kinds else []
     return [name or f"_c{place}" for place, name in enumerate(names)]
 
 
@@ -129,16 +137,28 @@ def write_csv(
     Each part file has the header, and by their numbers the parts follow ``order``.
     ``single_file`` sends all rows through one task, so ask for it only when the export is small.
     """
+    with versions.publish(rows.sparkSession, target) as draft:
+        return add_csv(draft, _EXPORT, rows, order, columns, single_file)
+
+
+def add_csv(
+    draft: versions.Draft,
+    name: str,
+    rows: DataFrame,
+    order: Order = (),
+    columns: Sequence[str] | None = None,
+    single_file: bool = False,
+) -> CsvExport:
+    """:func:`write_csv` as one table of a draft, to be published together with others."""
     if single_file:
         rows = rows.repartition(1)
     if order:
         rows = rows.sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
     rows = select_columns(rows, columns or rows.columns)
-    rows = rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
-    with versions.publish(rows.sparkSession, target) as draft:
-        folder = draft.new_folder(_EXPORT, rows.schema)
-        rows.write.options(header=True, emptyValue="", **_DIALECT).csv(folder)
-    return CsvExport(rows.sparkSession, folder, {name or ROW_INDEX: kind for name, kind in rows.dtypes})
+    rows = rows.withColumns({field: nan_to_null(field) for field, kind in rows.dtypes if kind == "double"})
+    folder = draft.new_folder(name, rows.schema)
+    rows.write.options(header=True, emptyValue="", **_DIALECT).csv(folder)
+    return CsvExport(rows.sparkSession, folder, {field or ROW_INDEX: kind for field, kind in rows.dtypes})
 
 
 def write_csv_indexed(
