@@ -62,3 +62,17 @@ def plan_of(rows: DataFrame, capsys) -> str:
     capsys.readouterr()
     rows.explain()
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the Parquet scans of a query hand on, after the skipping that Parquet does itself."""
+    spark, adaptive = rows.sparkSession, "spark.sql.adaptive.enabled"
+    spark.conf.set(adaptive, False)
+    try:
+        again = rows.select("*")
+        again.collect()
+    finally:
+        spark.conf.set(adaptive, True)
+    leaves = again._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -1,13 +1,14 @@
 """The dashboard's results are those of the single queries, and are published all or not at all."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import song_file, tar, write_tree
 from tests.collections_built import write_collection
 from tests.compare import assert_same_rows, run_sql
-from trackframe.errors import SourceError
-from trackframe.jobs import dashboard
+from trackframe.errors import SourceError, StaleResultsError
+from trackframe.jobs import dashboard, ingest
 from trackframe.queries import inputs, loads, sql
 from trackframe.schemas import SONG_FIELDS
 from trackframe.sources.collection import read_table
@@ -40,6 +41,36 @@ def test_refresh_equals_a_fresh_build(spark, data_dir, tmp_path):
     assert_same_rows(loads.dashboard_refresh(spark, data_dir), expected)
 
 
+def test_build_from_an_inbox_of_archives(spark, data_dir, tmp_path):
+    archives = {row["archive_path"]: row["content"] for row in brute_force.table_rows(data_dir, "song_archives")}
+    files = brute_force.archived_files(archives)
+    songs = [dict(zip(SONG_FIELDS, song)) for song in brute_force.song_table(files)]
+    totals = expected_totals(write_collection(tmp_path, song_records=songs))
+    refused = sum(brute_force.open_archive(*pair)[0] in ("damaged", "empty", "unsafe") for pair in archives.items())
+
+    expected = [(name, *total, len(files), refused) for name, total in totals.items()]
+    assert_same_rows(loads.archive_dashboard_build(spark, data_dir), expected)
+
+
+def test_a_second_dashboard_reuses_the_extraction(spark, awkward_dir, tmp_path):
+    inbox, staging = f"{awkward_dir}/song_archives.parquet", tmp_path / "staging"
+    first, second = (dashboard.build_dashboard_from_archives(spark, inbox, staging, tmp_path / n) for n in "ab")
+    assert current(spark, staging).number == 1
+    assert_same_rows(dashboard.control_totals(second), dashboard.control_totals(first))
+
+
+def test_only_a_refresh_may_change_the_songs_and_it_counts_each_new_file_once(spark, awkward_dir, tmp_path):
+    records, feed = inputs.raw_records(spark, awkward_dir), read_table(spark, awkward_dir, "song_deliveries")
+    dashboard.build_dashboard_from_records(records, tmp_path)
+    with pytest.raises(StaleResultsError, match="overview"):
+        ingest.upsert_songs(feed, tmp_path)
+
+    rewritten = feed.withColumn("source_file", F.lit(records.first().source_file))
+    paths = {row.source_file for rows in (records, feed) for row in rows.collect()}
+    for deliveries in (feed, feed.union(rewritten)):
+        assert dashboard.refresh_dashboard(deliveries, tmp_path).read("overview").first().file_count == len(paths)
+
+
 def test_a_stopped_refresh_leaves_every_earlier_result(spark, awkward_dir, tmp_path, stop_before_publishing):
     dashboard.build_dashboard_from_records(inputs.raw_records(spark, awkward_dir), tmp_path)
 

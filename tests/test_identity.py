@@ -1,8 +1,10 @@
 """Groups of artists and of copies, against a graph search over the same links."""
 
+import random
 from collections import Counter, defaultdict
 
 from tests import brute_force
+from tests.collections_built import write_collection
 from tests.compare import assert_same_rows, run_sql
 from trackframe.queries import records, reports, sql
 
@@ -29,3 +31,13 @@ def test_artist_ids_are_chained_by_shared_names(spark, data_dir):
     ]
 
     assert_same_rows(reports.artist_identity_groups(spark, data_dir), expected)
+
+
+def test_a_long_chain_of_copies_is_one_group(spark, tmp_path):
+    paths = [f"{number}.h5" for number in random.Random(4).sample(range(10_000), 600)]
+    chain = [
+        {"source_file": path, "song_id": f"S{at // 2}", "artist_id": "A", "title": f"T{(at + 1) // 2}"}
+        for at, path in enumerate(paths)
+    ]
+    groups = records.duplicate_song_groups(spark, write_collection(tmp_path, song_records=chain))
+    assert_same_rows(groups, [(path, min(paths), 600) for path in paths])

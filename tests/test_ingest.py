@@ -1,7 +1,6 @@
 """Loading the song table from trees, at once and bit by bit, and merging feeds into it."""
 
 import random
-import sys
 from datetime import UTC, datetime
 from importlib.util import find_spec
 
@@ -11,14 +10,14 @@ from pyspark.errors import PythonException
 
 from tests import brute_force
 from tests.builders import song_datasets, song_file, write_tree
-from tests.collections_built import awkward_deliveries, awkward_files
+from tests.collections_built import awkward_deliveries, awkward_files, packed, write_collection
 from tests.compare import assert_same_rows, rows_of
 from trackframe.errors import SourceError
 from trackframe.jobs import ingest
 from trackframe.queries import inputs, loads
 from trackframe.schemas import DELIVERY_FIELDS, SONG_FIELDS, ddl
 from trackframe.sources import trees
-from trackframe.sources.containers import HDF5_SIGNATURE, Containers
+from trackframe.sources.containers import HDF5_SIGNATURE
 from trackframe.sources.versions import current
 
 
@@ -114,24 +113,35 @@ def test_a_missing_hdf5_reader_fails_the_job(spark, tmp_path):
         ingest.ingest_tree(spark, root, tmp_path / "table")
 
 
-def test_hdf5_bytes_go_to_the_hdf5_library(monkeypatch):
-    class Library:
-        """Stands in for h5py, with the few calls that the adapter makes."""
+@pytest.fixture
+def install_h5py(spark, tmp_path, monkeypatch):
+    """Give the Python workers of one test a made-up module of that name."""
 
-        class File(dict):
-            def __init__(self, stream, mode):
-                super().__init__(song_datasets({"song_id": "H"}))
+    def install(source: str) -> None:
+        folder = write_tree(tmp_path / "packages", {"h5py.py": source.encode()})
+        monkeypatch.setitem(spark.sparkContext.environment, "PYTHONPATH", folder)
 
-            def __enter__(self):
-                return self
+    return install
 
-            def __exit__(self, *failure):
-                pass
 
-    monkeypatch.setitem(sys.modules, "h5py", Library)
-    with Containers().open(bytes(512) + HDF5_SIGNATURE) as load:
-        assert load("metadata/songs")["song_id"].tolist() == [b"H"]
-        assert load("metadata/absent") is None
+def test_a_broken_hdf5_reader_fails_the_job_and_ledgers_nothing(spark, tmp_path, install_h5py):
+    install_h5py("raise ValueError('built for another NumPy')")
+    root = write_tree(tmp_path / "tree", {"a.h5": song_file("A"), "b.h5": HDF5_SIGNATURE + bytes(100)})
+    with pytest.raises(PythonException, match="need the h5py package.*another NumPy"):
+        ingest.ingest_new_files(spark, root, tmp_path / "table")
+    assert current(spark, tmp_path / "table").number == 0
+
+
+def test_hdf5_bytes_go_to_the_hdf5_library(spark, tmp_path, install_h5py):
+    # The stand-in reads made-up files that have NPZ bytes behind a user block and the HDF5 signature.
+    lead = bytes(512) + HDF5_SIGNATURE
+    install_h5py(f"import io, numpy\ndef File(file, mode): return numpy.load(io.BytesIO(file.read()[{len(lead)}:]))")
+    files = {"a.h5": song_file("H", title=" Café ", without=("musicbrainz/songs",)), "b.h5": song_file("N", year=1999)}
+    tree = packed("source_file", {**files, "a.h5": lead + files["a.h5"], "damaged.h5": lead})
+
+    songs = loads.hdf5_song_ingest(spark, write_collection(tmp_path, song_files=tree))
+
+    assert_same_rows(songs, [(*song, "hdf5" if song[0] == "H" else "npz") for song in brute_force.song_table(files)])
 
 
 def test_real_hdf5_files_load_like_npz_files(spark, tmp_path):
@@ -204,3 +214,15 @@ def test_a_feed_merged_in_pieces_and_twice_gives_the_same_songs(spark, awkward_d
         ingest.upsert_songs(piece, tmp_path)
     at_once = loads.song_table_upsert(spark, awkward_dir)
     assert_same_rows(ingest.read_songs(spark, tmp_path), at_once.select(*SONG_FIELDS))
+
+
+def test_one_new_file_or_delivery_writes_one_row_and_leaves_the_base_alone(spark, tmp_path):
+    root, target = write_tree(tmp_path / "tree", {f"{n}.h5": song_file(f"T{n}") for n in range(9)}), tmp_path / "table"
+    (base,) = ingest.ingest_tree(spark, root, target).folders(ingest.SONGS)
+
+    ingest.ingest_new_files(spark, write_tree(tmp_path / "tree", {"new.h5": song_file("NEW")}), target)
+    merged = ingest.upsert_songs(spark.createDataFrame(awkward_deliveries()[:1], ddl(DELIVERY_FIELDS)), target)
+
+    assert merged.folders(ingest.SONGS)[0] == base
+    assert [spark.read.parquet(folder).count() for folder in merged.folders(ingest.SONGS)] == [9, 1, 1]
+    assert ingest.read_songs(spark, target).count() == 11

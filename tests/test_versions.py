@@ -5,9 +5,8 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of, rows_scanned
 from trackframe import workspace
 from trackframe.errors import ConcurrentWriteError, SourceError
 from trackframe.sources import versions
@@ -45,20 +44,47 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 
 def test_compaction_keeps_the_folders_few_and_the_rows_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "COMPACTION_FAN_IN", 3)
-
-    def add_up(rows):
-        return rows.agg(F.sum("id").alias("id"))
+    monkeypatch.setattr(versions, "MAX_FOLDERS", 3)
 
     folder_counts = []
-    for number in range(1, 11):
+    for number in range(1, 9):
+        with publish(spark, tmp_path) as draft:
+            draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
+            draft.compact("numbers")
+        folder_counts.append(len(draft.folders("numbers")))
+
+    assert folder_counts == [1, 2, 3, 1, 2, 3, 1, 2]
+    assert_same_rows(current(spark, tmp_path).read("numbers"), spark.range(1, 9))
+
+
+def test_upserts_leave_the_base_alone_until_they_are_half_its_size(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(versions, "MAX_FOLDERS", 3)
+    expected = {}
+
+    def upsert(keys, value: int):
+        expected.update(dict.fromkeys(keys, value))
         with publish(spark, tmp_path) as draft:
-            draft.append("total", spark.range(number, number + 1, numPartitions=1))
-            draft.compact("total", add_up)
-        folder_counts.append(len(draft.folders("total")))
+            draft.upsert("table", spark.createDataFrame([(key, value) for key in keys], "key long, value int"), "key")
+        assert_same_rows(draft.read("table"), list(expected.items()))
+        return draft.folders("table")
+
+    (base,) = upsert(range(20_000), 0)
+    for value, key in enumerate([5, None, 5, -1, None], 1):
+        folders = upsert([key], value)
+        assert folders[0] == base and len(folders) <= 3
+    assert "SortMergeJoin" not in plan_of(current(spark, tmp_path).read("table"), capsys)
+    upsert(range(15_000), 6)
+    assert base not in upsert([7], 7)
+
+
+def test_a_look_up_reads_only_the_files_of_its_keys(spark, tmp_path, many_partitions):
+    with publish(spark, tmp_path) as draft:
+        draft.upsert("table", spark.range(80_000).selectExpr("string(id) AS key", "id"), "key")
+
+    found = draft.look_up("table", spark.createDataFrame([("7",)], "key string"), "key")
 
-    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert rows_of(add_up(current(spark, tmp_path).read("total"))) == [(55,)]
+    assert rows_of(found) == [("7", 7)]
+    assert 0 < rows_scanned(found) < 80_000 / 4
 
 
 def test_work_goes_to_the_shared_folder_that_the_session_names(spark, shared_folder):

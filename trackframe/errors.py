@@ -11,3 +11,7 @@ class InvalidSearchError(ValueError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another run published to the same target first."""
+
+
+class StaleResultsError(ValueError):
+    """A job would change songs and leave results beside them that describe the earlier ones."""

@@ -1,27 +1,26 @@
 """The dashboard: fourteen results that all describe the same songs and are published together."""
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackframe.jobs.ingest import SONGS, load_songs
+from trackframe.jobs.ingest import DECODED, REJECTS, SONGS, load_songs, merge_versions
 from trackframe.jobs.unpack import staged_files, unpack_archives
 from trackframe.operators.projections import union_by_name
 from trackframe.plans import audio, catalog, rankings, summaries, trends
-from trackframe.plans.songs import merge_deliveries, song_table
+from trackframe.plans.songs import VERSION_COLUMNS, clean_records, song_table
 from trackframe.schemas import PEAK_SCORE, SCORE
+from trackframe.session import run_concurrently
 from trackframe.sources.archives import is_archive_path
 from trackframe.sources.trees import files_to_decode
 from trackframe.sources.versions import Draft, Version, publish
 
-# Most results end in a few small tasks, so several run at once to keep the executors busy.
-CONCURRENT_RESULTS = 7
+# The files that came as records or deliveries. Those that the dashboard read itself are in DECODED.
+GIVEN_FILES = "given_files"
 
 
 class Result(NamedTuple):
@@ -52,10 +51,20 @@ RESULTS = {
 def build_dashboard(spark: SparkSession, source: str, target: str) -> Version:
     """Load a tree of song files or a tar archive of them, and publish its song table and all results."""
     if is_archive_path(source):
-        files = staged_files(unpack_archives(spark, source, f"{target}/_staging"))
-    else:
-        files = files_to_decode(spark, source)
-    with publish(spark, target) as draft:
+        return build_dashboard_from_archives(spark, source, f"{target}/_staging", target)
+    return _build_from_files(files_to_decode(spark, source), target)
+
+
+def build_dashboard_from_archives(
+    spark: SparkSession, sources: str | Sequence[str], staging: str, target: str
+) -> Version:
+    """:func:`build_dashboard` for an inbox of archives. Dashboards that share ``staging`` unpack each only once."""
+    return _build_from_files(staged_files(unpack_archives(spark, sources, staging)), target)
+
+
+def _build_from_files(files: DataFrame, target: str) -> Version:
+    with publish(files.sparkSession, target) as draft:
+        draft.retire(GIVEN_FILES)
         _write_results(draft, load_songs(draft, files).file_count)
     return draft
 
@@ -63,8 +72,9 @@ def build_dashboard(spark: SparkSession, source: str, target: str) -> Version:
 def build_dashboard_from_records(records: DataFrame, target: str) -> Version:
     """:func:`build_dashboard` for files that are already decoded, one raw record each."""
     with publish(records.sparkSession, target) as draft:
+        draft.retire(DECODED, REJECTS)
         draft.replace(SONGS, song_table(records))
-        _write_results(draft, records.count())
+        _write_results(draft, draft.replace(GIVEN_FILES, records.select("source_file")).count())
     return draft
 
 
@@ -72,7 +82,13 @@ def refresh_dashboard(deliveries: DataFrame, target: str) -> Version:
     """Merge a feed into the songs at ``target`` and rebuild every result, so that scores can also fall."""
     with publish(deliveries.sparkSession, target) as draft:
         file_count = draft.read("overview").first().file_count
-        draft.replace(SONGS, merge_deliveries(draft.read(SONGS), deliveries))
+        delivered = deliveries.select("source_file").distinct()
+        lists = [draft.read(table).select("source_file") for table in (DECODED, GIVEN_FILES) if table in draft]
+        known = union_by_name(*lists).join(delivered, "source_file", "left_semi")
+        file_count += draft.append(GIVEN_FILES, delivered.join(known, "source_file", "left_anti")).count()
+        draft.compact(GIVEN_FILES)
+
+        merge_versions(draft, SONGS, clean_records(deliveries, VERSION_COLUMNS))
         _write_results(draft, file_count)
     return draft
 
@@ -117,8 +133,4 @@ def _write_results(draft: Draft, file_count: int) -> None:
             rows = rows.withColumn("file_count", F.lit(file_count).cast("bigint"))
         draft.replace(name, rows)
 
-    with ThreadPoolExecutor(CONCURRENT_RESULTS) as pool:
-        # Each result gets its own copy of the caller's job group and other local properties.
-        writes = [pool.submit(inheritable_thread_target(draft.spark)(write), name) for name in RESULTS]
-    for finished in writes:
-        finished.result()
+    run_concurrently(draft.spark, write, RESULTS)

@@ -4,21 +4,23 @@ A load publishes three tables together: ``SONGS``; ``REJECTS``, the skipped file
 and ``DECODED``, one cleaned row for every file handled, which also serves as the ledger.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackframe.errors import SourceError
+from trackframe.errors import SourceError, StaleResultsError
 from trackframe.jobs.extracts import ScanReport, report_on
 from trackframe.jobs.unpack import staged_files, unpack_archives
 from trackframe.operators.joins import anti_join
-from trackframe.plans.songs import add_records, clean_records, dedup_songs, merge_deliveries
+from trackframe.plans.songs import VERSION_COLUMNS, changed_songs, clean_records, dedup_songs, latest_versions
 from trackframe.schemas import SONG_FIELDS, SONG_VALUE_FIELDS
 from trackframe.sources.song_files import scan_fields, skipped, usable
 from trackframe.sources.trees import files_to_decode
 from trackframe.sources.versions import Draft, Version, current, publish
+from trackframe.workspace import stage
 
 SONGS = "songs"
 REJECTS = "rejects"
@@ -57,7 +59,7 @@ def ingest_tree(spark: SparkSession, root: str, target: str, strict: bool = Fals
     Fails, and leaves the earlier table current, if the root is missing or gives no song, or, with
     ``strict``, if any file has to be skipped.
     """
-    with publish(spark, target) as draft:
+    with _publish_songs(spark, target) as draft:
         load_songs(draft, files_to_decode(spark, root), strict)
     return draft
 
@@ -66,7 +68,7 @@ def ingest_archives(
     spark: SparkSession, sources: str | Sequence[str], staging: str, target: str, strict: bool = False
 ) -> Version:
     """:func:`ingest_tree` for the song files in tar archives, which are unpacked to ``staging`` only once."""
-    with publish(spark, target) as draft:
+    with _publish_songs(spark, target) as draft:
         load_songs(draft, staged_files(unpack_archives(spark, sources, staging)), strict)
     return draft
 
@@ -83,7 +85,7 @@ def ingest_new_files(
     pending = files_to_decode(spark, root)
     if modified_before is not None:
         pending = pending.where(F.col("modified_at") < modified_before)
-    with publish(spark, target) as draft:
+    with _publish_songs(spark, target) as draft:
         is_first_run = DECODED not in draft
         if not is_first_run:
             pending = anti_join(pending, draft.read(DECODED), ["source_file"])
@@ -97,7 +99,10 @@ def ingest_new_files(
         report_on(decoded)
         draft.append(REJECTS, skipped(decoded))
         records = usable(decoded).select(*SONG_FIELDS)
-        draft.replace(SONGS, dedup_songs(records) if is_first_run else add_records(read_songs(spark, target), records))
+        if not is_first_run:
+            records = stage(dedup_songs(records))
+            records = records.union(draft.look_up(SONGS, records, "song_id").select(*SONG_FIELDS))
+        draft.upsert(SONGS, dedup_songs(records), "song_id")
         for table in (DECODED, REJECTS):
             draft.compact(table)
     return draft
@@ -123,18 +128,33 @@ def quarantine(spark: SparkSession, root: str, target: str, strict: bool = False
 
 def store_songs(songs: DataFrame, target: str) -> Version:
     """Publish a song table that was built from already decoded records."""
-    with publish(songs.sparkSession, target) as draft:
+    with _publish_songs(songs.sparkSession, target) as draft:
         draft.replace(SONGS, songs)
     return draft
 
 
 def upsert_songs(deliveries: DataFrame, target: str) -> Version:
-    """Merge a feed of raw deliveries into the song table at ``target``."""
-    with publish(deliveries.sparkSession, target) as draft:
-        draft.replace(SONGS, merge_deliveries(draft.read(SONGS), deliveries))
+    """Merge a feed of raw deliveries into the song table at ``target``. Only the delivered songs are written."""
+    with _publish_songs(deliveries.sparkSession, target) as draft:
+        merge_versions(draft, SONGS, clean_records(deliveries, VERSION_COLUMNS))
     return draft
 
 
+def merge_versions(draft: Draft, table: str, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert the latest of some cleaned song versions, and return those songs as they were and as they now are."""
+    delivered = stage(latest_versions(versions))
+    stored = stage(draft.look_up(table, delivered, "song_id")) if table in draft else delivered.limit(0)
+    return stored, draft.upsert(table, changed_songs(stored, delivered), "song_id")
+
+
+@contextmanager
+def _publish_songs(spark: SparkSession, target: str) -> Iterator[Draft]:
+    with publish(spark, target) as draft:
+        if results := sorted(set(draft.tables) - {SONGS, REJECTS, DECODED}):
+            raise StaleResultsError(f"{target} also holds {', '.join(results)}; build or refresh it as a whole")
+        yield draft
+
+
 def _refuse_any(rejects: DataFrame) -> None:
     if bad := rejects.first():
         raise SourceError(f"{bad.source_file} gives no song ({bad.reason}): {bad.detail}")

@@ -61,6 +61,11 @@ def unpack_archives(spark: SparkSession, sources: str | Sequence[str], staging:
     return draft
 
 
+def refused_archives(staged: Version) -> DataFrame:
+    """The audit rows of the archives that are damaged, empty or unsafe."""
+    return staged.read(AUDIT).where(F.col("status").isin("damaged", "empty", "unsafe"))
+
+
 def staged_members(staged: Version) -> DataFrame:
     """The song files of all sound archives: where each came from, its size and its ``content``."""
     members = staged.read(ENTRIES).where("is_song").join(staged.read(LEFT_OUT), _ENTRY, "left_anti")

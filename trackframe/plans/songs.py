@@ -3,17 +3,15 @@
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackframe.functions.columns import column
 from trackframe.functions.numbers import clean_year, nan_to_null
 from trackframe.functions.text import clean_text
-from trackframe.operators.joins import null_safe_join
 from trackframe.operators.projections import union_by_name
 from trackframe.operators.ranking import first_per_key
-from trackframe.schemas import DELIVERY_FIELDS, SCORE, SONG_FIELDS, SONG_VALUE_FIELDS
-from trackframe.workspace import stage
+from trackframe.schemas import SCORE, SONG_FIELDS, SONG_VALUE_FIELDS
 
 # Of two versions of a song, the one that is greater in these columns is the later.
 VERSION_COLUMNS = ("modified_at", "delivery_id")
@@ -48,13 +46,6 @@ def song_table(records: DataFrame) -> DataFrame:
     return dedup_songs(clean_records(records))
 
 
-def add_records(songs: DataFrame, clean: DataFrame) -> DataFrame:
-    """The song table after more cleaned records. Only songs that share an id with them are regrouped."""
-    ids = clean.select("song_id").distinct()
-    untouched, contested = (null_safe_join(songs, ids, ["song_id"], how) for how in ("left_anti", "left_semi"))
-    return untouched.unionByName(dedup_songs(contested.unionByName(clean)))
-
-
 def dedup_titles(records: DataFrame) -> DataFrame:
     """The record with the smallest path for each exact title, whoever the artist is."""
     return first_per_key(records, ["title"], ["source_file"])
@@ -70,28 +61,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["song_id"], [F.desc(name) for name in VERSION_COLUMNS])
 
 
-def merge_deliveries(songs: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The song table after a feed, in which each song's latest delivery replaces or adds its whole row.
+def changed_songs(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The next row of each delivered song: the later of its ``delivered`` version and its ``stored`` one, if any.
 
     Rows carry their version, so a feed can be merged twice, or in pieces in any order, with the same
-    outcome. ``change`` tells whether this feed ``updated``, ``inserted`` or ``kept`` the song.
-
-    A full outer join would always shuffle the table. These joins don't if the staged feed is small.
+    outcome. A stored song without a version always loses. ``change`` is ``updated`` or ``inserted``.
     """
-    unversioned = {n: F.lit(None).cast(DELIVERY_FIELDS[n]) for n in VERSION_COLUMNS if n not in songs.columns}
-    whole_row = F.struct(*SONG_FIELDS, *VERSION_COLUMNS)
-    stored = songs.withColumns(unversioned).select("song_id", whole_row.alias("old"))
-    latest = stage(latest_versions(clean_records(deliveries, keep=VERSION_COLUMNS)))
-    delivered = latest.select("song_id", whole_row.alias("new"))
-    known_ids = null_safe_join(songs.select("song_id"), delivered, ["song_id"], "left_semi")
-    paired = union_by_name(
-        null_safe_join(stored, delivered, ["song_id"], "left"),
-        null_safe_join(delivered, known_ids, ["song_id"], "left_anti"),
-    )
-
-    old, new = F.col("old"), F.col("new")
-    old_version, new_version = (F.struct(*[row[name] for name in VERSION_COLUMNS]) for row in (old, new))
-    # Structs compare field by field with null lowest, so an absent or unversioned side always loses.
-    winner = F.when(new_version > old_version, new).otherwise(old)
-    change = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
-    return paired.select(winner.alias("song"), change.alias("change")).select("song.*", "change")
+    versions = union_by_name(delivered, stored).select(*delivered.columns)
+    is_stored = F.count("*").over(Window.partitionBy("song_id")) > 1
+    return latest_versions(versions.withColumn("change", F.when(is_stored, "updated").otherwise("inserted")))

@@ -9,6 +9,7 @@ from trackframe.jobs import dashboard, ingest, unpack
 from trackframe.queries.inputs import file_tree, raw_records, songs
 from trackframe.schemas import SONG_FIELDS
 from trackframe.sources.collection import read_table, table_path
+from trackframe.sources.versions import Version, current
 from trackframe.workspace import work_folder
 
 FIRST_LOAD_UNTIL = datetime(2024, 4, 1, tzinfo=UTC)
@@ -64,14 +65,26 @@ def song_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored song table after the feed of deliveries, with what the feed did to each song."""
     target = ingest.store_songs(songs(spark, data_dir), work_folder(spark, "songs")).target
     merged = ingest.upsert_songs(read_table(spark, data_dir, "song_deliveries"), target)
-    return merged.read(ingest.SONGS).select(*SONG_FIELDS, "modified_at", "change")
+    return merged.read(ingest.SONGS).select(*SONG_FIELDS, "modified_at", "change").fillna({"change": "kept"})
+
+
+def _totals_and_file_count(published: Version) -> DataFrame:
+    file_count = published.read("overview").select("file_count").scalar()
+    return dashboard.control_totals(published).withColumn("file_count", file_count)
 
 
 def dashboard_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the dashboard built from the tree of song files, with the number of files."""
     published = dashboard.build_dashboard(spark, file_tree(data_dir), work_folder(spark, "dashboard"))
-    file_count = published.read("overview").select("file_count").scalar()
-    return dashboard.control_totals(published).withColumn("file_count", file_count)
+    return _totals_and_file_count(published)
+
+
+def archive_dashboard_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the dashboard built from the inbox, with the numbers of files and refused archives."""
+    inbox, staging = table_path(data_dir, "song_archives"), work_folder(spark, "staging")
+    published = dashboard.build_dashboard_from_archives(spark, inbox, staging, work_folder(spark, "dashboard"))
+    refused = unpack.refused_archives(current(spark, staging)).agg(F.count("*")).scalar()
+    return _totals_and_file_count(published).withColumn("refused_count", refused)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,8 +95,9 @@ class Containers:
 
 
 def _hdf5_library():
+    """A broken installation can raise anything on import, which must not pass for ``DAMAGE`` to a file."""
     try:
         import h5py
-    except ImportError as missing:
-        raise ImportError("HDF5 song files need the h5py package on every executor") from missing
+    except Exception as fault:
+        raise ImportError(f"HDF5 song files need the h5py package on every executor ({describe(fault)})") from fault
     return h5py

@@ -105,7 +105,8 @@ def flat_map_files(
         argument, open_file = "content", io.BytesIO
     else:
         argument, open_file = "location", Locations().open
-        files = deal_out(files, files.count(), files_per_task)
+        count = files.sparkSession.sparkContext.defaultParallelism if files.isStreaming else files.count()
+        files = deal_out(files, count, files_per_task)
 
     def expand(source: bytes | str) -> Iterator[tuple]:
         with open_file(source) as stream:

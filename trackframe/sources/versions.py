@@ -7,21 +7,33 @@ small manifest that names the folders of each table::
     target/songs/2-9f6c0e7a41b3/part-....parquet
 
 Nothing is overwritten or deleted, so readers of an earlier version are never disturbed.
+
+A table that has been upserted into has a *key*. Its first folder is the base and the others are deltas,
+each with one row per key; a reader gets a key's row from the newest folder that has it.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackframe import storage
 from trackframe.errors import ConcurrentWriteError, SourceError
+from trackframe.operators.joins import null_safe_join
+from trackframe.operators.projections import union_by_name
+from trackframe.operators.ranking import first_per_key
 from trackframe.workspace import new_token
 
-COMPACTION_FAN_IN = 8
+MAX_FOLDERS = 8
+# Upserted rows are stored in order of a hash bucket of their key, so Parquet can skip all other buckets.
+KEY_BUCKETS = 4_096
+
+_BUCKET = "_bucket"
+_BUCKETED = "-bucketed"
 
 
 @dataclass
@@ -44,22 +56,48 @@ class Version:
     def read(self, table: str) -> DataFrame:
         return self._read(table, self.folders(table))
 
+    def look_up(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """The table's rows for the keys of ``rows``, which have each key once.
+
+        Of upserted folders only those keys' buckets are read. A base that was written whole is scanned.
+        """
+        buckets = [str(bucket) for (bucket,) in rows.select(_bucket(key)).distinct().collect()]
+        touched = f"{_BUCKET} IN ({', '.join(buckets) or 'NULL'})"
+
+        def matches(folder: str) -> DataFrame:
+            stored = self._scan(table, [folder]).where(touched if folder.endswith(_BUCKETED) else "true")
+            return null_safe_join(stored, rows.select(key), [key], "left_semi")
+
+        return _newest(list(map(matches, self.folders(table))), key)
+
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[table]["schema"]).add(_BUCKET, "integer")
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _read(self, table: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self.tables[table]["schema"])).parquet(*folders)
+        key = self.tables[table].get("key")
+        if not key or len(folders) == 1:
+            return self._scan(table, folders).drop(_BUCKET)
+        base, *deltas = (self._scan(table, [folder]) for folder in folders)
+        changed = _newest(deltas, key)
+        # Spark broadcasts the keys of small deltas, and then the base isn't shuffled.
+        return null_safe_join(base.drop(_BUCKET), changed.select(key), [key], "left_anti").unionByName(changed)
 
 
 class Draft(Version):
     """The next version while it is being written. It starts with the tables of the current one."""
 
-    def new_folder(self, table: str, schema: StructType, keep: int | None = 0) -> str:
+    def new_folder(self, table: str, schema: StructType, keep: int | None = 0, key: str | None = None) -> str:
         """Make an unused folder part of ``table``, after the first ``keep`` of its present folders."""
-        folder = f"{table}/{self.number}-{new_token()}"
+        folder = f"{table}/{self.number}-{new_token()}{_BUCKETED if key else ''}"
         kept = self.tables[table]["folders"][:keep] if table in self else []
-        self.tables[table] = {"schema": schema.jsonValue(), "folders": [*kept, folder]}
+        self.tables[table] = {"schema": schema.jsonValue(), "folders": [*kept, folder], "key": key}
         return f"{self.target}/{folder}"
 
-    def _write(self, table: str, rows: DataFrame, keep: int | None, **options) -> DataFrame:
-        folder = self.new_folder(table, rows.schema, keep)
+    def _write(self, table: str, rows: DataFrame, keep: int | None, key: str | None = None, **options) -> DataFrame:
+        folder = self.new_folder(table, rows.schema, keep, key)
+        if key:
+            rows = rows.withColumn(_BUCKET, _bucket(key)).hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, key)
         rows.write.options(**options).parquet(folder)
         return self._read(table, [folder])
 
@@ -71,18 +109,43 @@ class Draft(Version):
         """Add ``rows`` to the table, and return them as written. ``options`` go to the Parquet writer."""
         return self._write(table, rows, keep=None, **options)
 
-    def compact(self, table: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Fold the latest folders of a table that grows by one folder per version into one.
+    def upsert(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Let ``rows``, one per key, replace or join the table's rows, and return them as written.
 
-        Folders are folded as the digits of a counter carry: every 8th version folds 8 small ones,
-        every 64th also the 7 made that way, and so on. After n versions the table has O(log n)
-        folders, and no row has been rewritten more than O(log n) times.
+        The table takes on their columns. Earlier rows have null in any that are new.
         """
-        due, number = 1, self.number
-        while number % COMPACTION_FAN_IN == 0:
-            due, number = due + COMPACTION_FAN_IN - 1, number // COMPACTION_FAN_IN
-        if due > 1:
-            self._write(table, combine(self._read(table, self.folders(table)[-due:])), keep=-due)
+        written = self._write(table, rows, keep=None, key=key)
+        self.compact(table)
+        return written
+
+    def retire(self, *tables: str) -> None:
+        """Leave these tables out of the new version. Their files stay for the readers of earlier ones."""
+        self.tables = {name: table for name, table in self.tables.items() if name not in tables}
+
+    def compact(self, table: str) -> None:
+        """Fold the newest folders of a table into one, if it has more than ``MAX_FOLDERS``.
+
+        An older folder is taken in only if it is at most twice the size of the newer ones together. So the
+        base is rewritten only once the changes have reached half of its size.
+        """
+        folders = self.folders(table)
+        if len(folders) <= MAX_FOLDERS:
+            return
+        sizes = [storage.total_bytes(self.spark, folder) for folder in folders]
+        kept = len(folders) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        self._write(table, self._read(table, folders[kept:]), kept, self.tables[table].get("key"))
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _newest(layers: list[DataFrame], key: str) -> DataFrame:
+    """Each key's row from the last layer that has it."""
+    stacked = union_by_name(*[layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)])
+    return (first_per_key(stacked, [key], [F.desc("_layer")]) if layers[1:] else stacked).drop("_layer", _BUCKET)
 
 
 def _manifest(target: str, number: int) -> str:

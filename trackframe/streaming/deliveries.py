@@ -1,6 +1,6 @@
 """Tables that follow a feed of raw song deliveries, which may come twice, late and out of order.
 
-A batch writes only what it brings. Earlier rows are rewritten just by the occasional compaction.
+A batch reads the key buckets that it touches and writes only the rows that it changes.
 """
 
 from datetime import timedelta
@@ -11,17 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackframe.functions.numbers import round_to, utc_day
 from trackframe.functions.text import sample_titles
+from trackframe.jobs.ingest import SONGS, merge_versions
 from trackframe.operators.filters import filter_present
-from trackframe.operators.joins import null_safe_join
 from trackframe.operators.projections import union_by_name
 from trackframe.operators.ranking import first_values, top_k
 from trackframe.plans.catalog import DECIMALS, displayed
 from trackframe.plans.rankings import SAMPLE_TITLES, artist_order, named_scored
-from trackframe.plans.songs import VERSION_COLUMNS, clean_records, latest_versions
+from trackframe.plans.songs import VERSION_COLUMNS, clean_records
 from trackframe.schemas import PEAK_SCORE, POPULAR_SCORE, SCORE, SONG_FIELDS
 from trackframe.sources.versions import Draft, current
 from trackframe.streaming.feeds import first_arrivals
 from trackframe.streaming.sinks import publish_each_batch
+from trackframe.workspace import stage
 
 # The tables that the jobs publish for readers.
 TRENDS = "trends"
@@ -33,22 +34,21 @@ LATE_AFTER = timedelta(hours=24)
 _VERSIONS = "song_versions"
 _TALLY = "score_tally"
 _ARTISTS = "artist_totals"
+_LEADERS = "leader_totals"
 
 
 def start_song_upsert(deliveries: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep the latest version of every song. Read them with :func:`current_songs`."""
+    """Keep the song table at ``target``, with the latest version of every song."""
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        draft.append(_VERSIONS, latest_versions(batch))
-        draft.compact(_VERSIONS, latest_versions)
+        merge_versions(draft, SONGS, batch)
 
     return publish_each_batch(clean_records(deliveries, VERSION_COLUMNS), target, upsert, every)
 
 
 def current_songs(spark: SparkSession, target: str) -> DataFrame:
     """One row per song id: the delivery with the latest ``modified_at``, then the greatest id."""
-    versions = current(spark, target).read(_VERSIONS)
-    return latest_versions(versions).select(*SONG_FIELDS, "delivery_id", "modified_at")
+    return current(spark, target).read(SONGS).select(*SONG_FIELDS, "delivery_id", "modified_at")
 
 
 def start_yearly_trends(deliveries: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -59,16 +59,10 @@ def start_yearly_trends(deliveries: DataFrame, target: str, every: str | None =
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        earlier = draft.read(_VERSIONS) if _VERSIONS in draft else None
-        incoming = draft.append(_VERSIONS, latest_versions(batch))
-        changes = [_votes(incoming, 1)]
-        if earlier is not None:
-            old = latest_versions(null_safe_join(earlier, incoming, ["song_id"], "left_semi"))
-            new = latest_versions(old.unionByName(incoming))
-            changes = [draft.read(_TALLY), _votes(old, -1), _votes(new, 1)]
+        old, new = merge_versions(draft, _VERSIONS, batch)
+        changes = [_votes(old, -1), _votes(new, 1), *([draft.read(_TALLY)] if _TALLY in draft else [])]
         counts = union_by_name(*changes).groupBy("year", SCORE, "popular").agg(F.sum("songs").alias("songs"))
         draft.replace(TRENDS, _trends(draft.replace(_TALLY, counts.where(F.col("songs") > 0))))
-        draft.compact(_VERSIONS, latest_versions)
 
     versions = clean_records(deliveries, VERSION_COLUMNS).select("song_id", "year", SCORE, *VERSION_COLUMNS)
     return publish_each_batch(versions, target, update, every)
@@ -98,22 +92,18 @@ def start_top_artists(deliveries: DataFrame, target: str, every: str | None = No
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        batch.persist()
-        try:
-            totals = batch.groupBy("artist_name").agg(
-                F.max(SCORE).alias(PEAK_SCORE), F.count("*").alias("delivery_count")
-            )
-            titles = first_values(batch, ["artist_name"], "title", SAMPLE_TITLES)
-            contenders = draft.append(_ARTISTS, totals.join(titles, "artist_name")).select("artist_name")
-        finally:
-            batch.unpersist()
-        if RANKING in draft:
-            contenders = contenders.union(draft.read(RANKING).select("artist_name"))
-        standings = _combine_artists(draft.read(_ARTISTS).join(contenders, "artist_name", "left_semi"))
-        leaders = top_k(standings, artist_order("delivery_count"), k)
+        batch = stage(batch)
+        totals = batch.groupBy("artist_name").agg(F.max(SCORE).alias(PEAK_SCORE), F.count("*").alias("delivery_count"))
+        totals = stage(totals.join(first_values(batch, ["artist_name"], "title", SAMPLE_TITLES), "artist_name"))
+        if _ARTISTS in draft:
+            totals = _combine_artists(totals.unionByName(draft.look_up(_ARTISTS, totals, "artist_name")))
+        contenders = draft.upsert(_ARTISTS, totals, "artist_name")
+        if _LEADERS in draft:
+            unmoved = draft.read(_LEADERS).drop("rank").join(contenders, "artist_name", "left_anti")
+            contenders = contenders.unionByName(unmoved)
+        leaders = draft.replace(_LEADERS, top_k(contenders, artist_order("delivery_count"), k))
         titled = leaders.withColumn("sample_titles", sample_titles("title", SAMPLE_TITLES)).drop("title")
         draft.replace(RANKING, displayed(titled))
-        draft.compact(_ARTISTS, _combine_artists)
 
     scored = named_scored(clean_records(deliveries, ["delivery_id"]))
     counted = first_arrivals(scored.select("delivery_id", "artist_name", "title", SCORE), "delivery_id")
@@ -121,7 +111,7 @@ def start_top_artists(deliveries: DataFrame, target: str, every: str | None = No
 
 
 def _combine_artists(totals: DataFrame) -> DataFrame:
-    """Add up an artist's partial totals, of which there is at most one per folder of the table."""
+    """Add an artist's totals of one batch to the stored ones."""
     titles = F.sort_array(F.array_distinct(F.flatten(F.collect_list("title"))))
     return totals.groupBy("artist_name").agg(
         F.max(PEAK_SCORE).alias(PEAK_SCORE),

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,38 +11,49 @@ from pyspark.sql import functions as F
 
 from trackframe import storage
 from trackframe.schemas import Fields, ddl
-from trackframe.sources.trees import SONG_SUFFIX, require_path
-from trackframe.workspace import work_folder
+from trackframe.sources.trees import glob_files, require_path
+from trackframe.workspace import stage_counted, work_folder
 
 MIN_REPLAY_FILE_BYTES = 128 << 10
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _landing_reader(spark: SparkSession, schema: str, files_per_batch: int | None):
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+_LISTING_FIELDS = {"source_file": "string", "location": "string", "modified_at": "timestamp", "size_bytes": "bigint"}
 
 
 def watch_table(spark: SparkSession, folder: str, fields: Fields, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``."""
-    return _landing_reader(spark, ddl(fields), files_per_batch).parquet(require_path(spark, folder))
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(ddl(fields)).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(require_path(spark, folder))
 
 
-def watch_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class TreeArrivals:
     """The song files that land at any depth below ``root``. They must appear whole, as by a rename.
 
-    Spark's file source passes over empty files and names that start with a dot or an underscore.
+    Spark's file source would hold every name in one process, and passes over empty files and names that
+    start with a dot or an underscore. So executors list the tree into a ``ledger``, and that is streamed.
     """
-    root = require_path(spark, root)
-    reader = _landing_reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
-    return reader.load(root, recursiveFileLookup=True, pathGlobFilter=f"*{SONG_SUFFIX}").select(
-        F.substr("path", F.lit(len(root) + 2)).alias("source_file"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
+
+    spark: SparkSession
+    root: str
+    ledger: str
+    files_per_batch: int | None = None
+
+    def record(self) -> None:
+        """Add the files that the ledger lacks. Whatever a stop leaves out is added the next time."""
+        found = glob_files(self.spark, self.root).select(*_LISTING_FIELDS)
+        if storage.exists(self.spark, self.ledger):
+            known = self.spark.read.schema(ddl(_LISTING_FIELDS)).parquet(self.ledger)
+            found, count = stage_counted(found.join(known, "source_file", "left_anti"))
+            if not count:
+                return
+        found.write.mode("append").option("maxRecordsPerFile", self.files_per_batch or 0).parquet(self.ledger)
+
+    def stream(self) -> DataFrame:
+        """Every recorded file once."""
+        return watch_table(self.spark, self.ledger, _LISTING_FIELDS, 1 if self.files_per_batch else None)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

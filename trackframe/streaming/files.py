@@ -8,6 +8,7 @@ from trackframe.jobs.ingest import decode_songs
 from trackframe.schemas import SONG_FIELDS, ddl
 from trackframe.sources.song_files import skipped
 from trackframe.sources.trees import ANY_DEPTH, matches_glob
+from trackframe.streaming.feeds import TreeArrivals
 from trackframe.streaming.sinks import start
 
 _LANDED_FIELDS = {
@@ -32,6 +33,27 @@ def start_file_ingest(files: DataFrame, target: str, every: str | None = None) -
     return start(writer, target, every)
 
 
+def follow_tree(
+    spark: SparkSession, root: str, target: str, every: str | None = None, files_per_batch: int | None = None
+) -> None:
+    """Ingest the files that have landed below ``root``. With ``every``, look again that often until stopped."""
+    arrivals = TreeArrivals(spark, root, f"{target}/arrivals", files_per_batch)
+    arrivals.record()
+    query = start_file_ingest(arrivals.stream(), target, every)
+    try:
+        pause = every and _seconds(spark, every)
+        while pause and not query.awaitTermination(pause):
+            arrivals.record()
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def _seconds(spark: SparkSession, interval: str) -> int:
+    later = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return max(spark.range(1).select(F.unix_seconds(later)).first()[0], 1)
+
+
 def _landed(spark: SparkSession, target: str, outcome: str) -> DataFrame:
     return spark.read.schema(ddl(_LANDED_FIELDS)).parquet(f"{target}/landed").where(F.col("outcome") == outcome)
 
