@@ -32,7 +32,9 @@ def test_ingest_filter_and_export(spark, run, tmp_path):
     assert "River" in run("show", songs, "songs")
     catalog = run("export-catalog", songs, tmp_path / "catalog", "--year-from", 1990, "--single-file")
     artists = run("export-artists", songs, tmp_path / "artists", "--search", "river")
+    run("view", songs, tmp_path / "view", "--min-score", 0.7)
 
+    assert all("Rain" in run("show", tmp_path / "view", table) for table in ("explore_page", "catalog_csv"))
     assert [row.title for row in read_csv(spark, catalog.strip()).collect()] == ["Rain"]
     assert [row.artist_name for row in read_csv(spark, artists.strip()).collect()] == ["Birch"]
 
@@ -73,7 +75,7 @@ def test_a_packed_tree_gives_a_dashboard_that_a_feed_refreshes(spark, run, tmp_p
     run("refresh", tmp_path / "feed.parquet", target)
 
     overview = current(spark, target).read("overview").first()
-    assert (overview.song_count, overview.file_count) == (3, 2)
+    assert (overview.song_count, overview.file_count) == (3, 3)
 
 
 def test_landing_files_are_streamed(spark, run, tmp_path):

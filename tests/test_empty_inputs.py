@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from trackframe.errors import SourceError
 from trackframe.queries import by_name, sql
 
-LOADS = {"song_table_ingest", "hdf5_song_ingest", "archive_song_ingest", "dashboard_build"}
-FIXED_ROW_COUNTS = {"dashboard_refresh": 14, "audio_overview": 1, "approx_distinct_by_year": 1}
+LOADS = {"song_table_ingest", "hdf5_song_ingest", "archive_song_ingest", "dashboard_build", "archive_dashboard_build"}
+FIXED_ROW_COUNTS = {"dashboard_refresh": 14, "audio_overview": 1, "approx_distinct_by_year": 1, "explore_view_build": 1}
 
 
 def test_loads_fail_and_all_else_gives_only_its_fixed_rows(spark, subtests, empty_dir):

@@ -3,9 +3,9 @@
 The most used entry points are gathered here. Reports are in :mod:`trackframe.plans`.
 """
 
-from trackframe.errors import ConcurrentWriteError, InvalidSearchError, SourceError
-from trackframe.jobs.dashboard import build_dashboard, live_dashboard, refresh_dashboard
-from trackframe.jobs.exports import export_artists, export_catalog
+from trackframe.errors import ConcurrentWriteError, InvalidSearchError, SourceError, StaleResultsError
+from trackframe.jobs.dashboard import build_dashboard, build_dashboard_from_archives, live_dashboard, refresh_dashboard
+from trackframe.jobs.exports import export_artists, export_catalog, publish_view
 from trackframe.jobs.ingest import ingest_archives, ingest_new_files, ingest_tree, read_songs, upsert_songs
 from trackframe.jobs.unpack import audit_archives, unpack_archives
 from trackframe.plans.catalog import catalog
@@ -22,8 +22,10 @@ __all__ = [
     "ConcurrentWriteError",
     "InvalidSearchError",
     "SourceError",
+    "StaleResultsError",
     "audit_archives",
     "build_dashboard",
+    "build_dashboard_from_archives",
     "build_session",
     "catalog",
     "current",
@@ -37,6 +39,7 @@ __all__ = [
     "is_archive_path",
     "live_dashboard",
     "pack_tree",
+    "publish_view",
     "read_csv",
     "read_songs",
     "refresh_dashboard",

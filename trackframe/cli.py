@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe import queries
-from trackframe.errors import ConcurrentWriteError, InvalidSearchError, SourceError
+from trackframe.errors import ConcurrentWriteError, InvalidSearchError, SourceError, StaleResultsError
 from trackframe.jobs import csv_tables, dashboard, exports, ingest, unpack
 from trackframe.plans.explore import CatalogFilter
 from trackframe.schemas import ANALYSIS_FIELDS, DELIVERY_FIELDS, METADATA_FIELDS, ddl
 from trackframe.session import build_session
-from trackframe.sources.csv_files import write_csv
+from trackframe.sources.csv_files import read_csv, write_csv
 from trackframe.sources.trees import THREE_DEEP, pack_tree, require_path
 from trackframe.sources.versions import Version, current
 from trackframe.streaming import deliveries, feeds, files
@@ -75,8 +75,11 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Publish all dashboard results for a tree or an archive."""
-    _report(dashboard.build_dashboard(spark, args.source, args.target))
+    """Publish all dashboard results for a tree, an archive or, with --staging, an inbox of archives."""
+    if args.staging:
+        _report(dashboard.build_dashboard_from_archives(spark, args.source, args.staging, args.target))
+    else:
+        _report(dashboard.build_dashboard(spark, args.source, args.target))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -84,6 +87,11 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     _report(dashboard.refresh_dashboard(_feed(spark, args.feed), args.target))
 
 
+def _view(spark: SparkSession, args: Arguments) -> None:
+    """Publish the metrics, rankings, first page and both CSV exports of the filtered catalog."""
+    _report(exports.publish_view(spark, args.songs, args.target, _filter(args)))
+
+
 def _export_catalog(spark: SparkSession, args: Arguments) -> None:
     """Export the filtered catalog of a song table as CSV."""
     songs = ingest.read_songs(spark, args.songs)
@@ -120,8 +128,7 @@ def _clean_indicators(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_files(spark: SparkSession, args: Arguments) -> None:
     """Decode song files as they land below a folder."""
-    landing = feeds.watch_tree(spark, args.root, args.files_per_batch)
-    files.start_file_ingest(landing, args.target, args.every).awaitTermination()
+    files.follow_tree(spark, args.root, args.target, args.every, args.files_per_batch)
 
 
 def _stream_deliveries(spark: SparkSession, args: Arguments) -> None:
@@ -134,7 +141,9 @@ def _show(spark: SparkSession, args: Arguments) -> None:
     """List the tables published at a target, or print rows of one."""
     published = current(spark, args.target)
     if args.table:
-        published.read(args.table).show(args.rows, truncate=False)
+        is_csv = args.table.endswith("csv")
+        rows = read_csv(spark, *published.folders(args.table)) if is_csv else published.read(args.table)
+        rows.show(args.rows, truncate=False)
     else:
         _report(published)
 
@@ -152,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "--strict": {"action": "store_true", "help": "fail if any file has to be skipped"},
         "--single-file": {"action": "store_true", "help": "write one file, through one task"},
+        "--staging": {"help": "folder that archives are unpacked to once, for any number of dashboards"},
         "--rows": {"type": int, "default": 20, "help": "rows to print"},
         "--year-from": {"type": int},
         "--year-to": {"type": int},
@@ -184,8 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_ingest_archives, "source", "staging", "target", "--strict")
     command(_audit_archives, "source", "--rows")
     command(_upsert, "feed", "target")
-    command(_dashboard, "source", "target")
+    command(_dashboard, "source", "target", "--staging")
     command(_refresh, "feed", "target")
+    command(_view, "songs", "target", *filtering)
     command(_export_catalog, "songs", "target", *filtering, "--single-file")
     command(_export_artists, "songs", "target", *filtering)
     extract = command(_export_extract, "root", "target", "--pattern", "--single-file")
@@ -212,7 +223,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(build_session(args.master), args)
-    except (SourceError, InvalidSearchError, ConcurrentWriteError) as fault:
+    except (SourceError, InvalidSearchError, StaleResultsError, ConcurrentWriteError) as fault:
         print(f"trackframe: {fault}", file=sys.stderr)
         return 1
     return 0

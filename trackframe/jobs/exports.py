@@ -1,15 +1,21 @@
-"""CSV exports of the catalog and of the song files' tables. Each replaces the last one at its target."""
+"""Exports of a catalog view and of the song files' tables. Each replaces the last one at its target."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.jobs.extracts import Extract, extract
+from trackframe.jobs.ingest import read_songs
 from trackframe.plans.catalog import catalog, catalog_order
-from trackframe.plans.explore import CatalogFilter, explore, view_top_artists
+from trackframe.plans.explore import CatalogFilter, explore, view_metrics, view_page, view_top_artists, view_top_songs
+from trackframe.plans.trends import peak_per_year
 from trackframe.schemas import SCORE, Fields
-from trackframe.sources.csv_files import CsvExport, write_csv, write_csv_indexed
+from trackframe.session import run_concurrently
+from trackframe.sources.csv_files import CsvExport, add_csv, write_csv, write_csv_indexed
 from trackframe.sources.trees import THREE_DEEP
+from trackframe.sources.versions import Version, publish
+from trackframe.workspace import stage
 
 CATALOG_EXPORT_COLUMNS = (
     "song_id",
@@ -27,6 +33,16 @@ CATALOG_EXPORT_COLUMNS = (
     "time_signature",
 )
 
+VIEW_RESULTS = {
+    "explore_metrics": view_metrics,
+    "explore_top_songs": view_top_songs,
+    "explore_top_artists": partial(view_top_artists, stored=True),
+    "explore_yearly_peak": peak_per_year,
+    "explore_page": view_page,
+}
+CATALOG_CSV = "catalog_csv"
+ARTISTS_CSV = "artists_csv"
+
 
 @dataclass(frozen=True)
 class ExtractExport:
@@ -46,6 +62,21 @@ def export_artists(songs: DataFrame, target: str, settings: CatalogFilter, k: in
     return write_csv(ranking, target, order=["rank"], columns=ranking.columns[1:], single_file=True)
 
 
+def publish_view(spark: SparkSession, songs: str, target: str, settings: CatalogFilter) -> Version:
+    """Everything that one user sees of the song table at ``songs``, filtered once and published together.
+
+    The version has the ``VIEW_RESULTS``, and the folders ``CATALOG_CSV`` and ``ARTISTS_CSV`` with what
+    :func:`export_catalog` and :func:`export_artists` would write.
+    """
+    view = stage(explore(catalog(read_songs(spark, songs)), settings))
+    with publish(spark, target) as draft:
+        run_concurrently(spark, lambda name: draft.replace(name, VIEW_RESULTS[name](view)), VIEW_RESULTS)
+        ranking = draft.read("explore_top_artists")
+        add_csv(draft, CATALOG_CSV, view, catalog_order(), CATALOG_EXPORT_COLUMNS)
+        add_csv(draft, ARTISTS_CSV, ranking, ["rank"], ranking.columns[1:], single_file=True)
+    return draft
+
+
 def export_extract(
     spark: SparkSession,
     root: str,

@@ -1,7 +1,7 @@
 """Filtering the catalog, and the reports on what a filter leaves visible.
 
 Filters see the catalog's displayed values: a score of 0.4996 passes a floor of 0.5, and a search
-for "unknown" finds songs without an artist. Reports take ``by`` columns to serve many views at once.
+for "unknown" finds songs without an artist. Song rankings take ``by`` columns to serve many views.
 """
 
 import re
@@ -117,9 +117,9 @@ def default_view(catalog: DataFrame) -> DataFrame:
     return view.select(*CATALOG_COLUMNS).withColumns(span)
 
 
-def view_metrics(view: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def view_metrics(view: DataFrame) -> DataFrame:
     """The numbers of visible songs and artist names, and the mean of the displayed scores."""
-    return view.groupBy(*by).agg(
+    return view.agg(
         F.count("*").alias("visible_songs"),
         F.count_distinct("artist_name").alias("visible_artists"),
         F.avg(SCORE).alias(MEAN_SCORE),
@@ -137,9 +137,9 @@ def view_top_songs(view: DataFrame, k: int = 20, by: Sequence[str] = ()) -> Data
     return ranked.select(*by, "rank", "title", "artist_name", "release", "year", SCORE, "tempo", "duration")
 
 
-def view_top_artists(view: DataFrame, k: int = 20, by: Sequence[str] = ()) -> DataFrame:
+def view_top_artists(view: DataFrame, k: int = 20, stored: bool = False) -> DataFrame:
     """The visible artists with the most popular songs. Only songs that have an id are counted."""
-    return rank_artists(view, F.isnotnull("song_id"), k, by)
+    return rank_artists(view, F.isnotnull("song_id"), k, stored)
 
 
 def view_page(view: DataFrame, size: int = 250, by: Sequence[str] = ()) -> DataFrame:

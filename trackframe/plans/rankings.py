@@ -57,18 +57,18 @@ def artist_order(count: str) -> list[Column]:
     return [F.desc(PEAK_SCORE), F.desc(count), F.asc("artist_name")]
 
 
-def rank_artists(songs: DataFrame, counted: Column, k: int, by: Sequence[str] = (), stored: bool = False) -> DataFrame:
+def rank_artists(songs: DataFrame, counted: Column, k: int, stored: bool = False) -> DataFrame:
     """The ``k`` artist names with the highest peak score, then the most ``counted`` songs.
 
     Titles are looked up for those artists only, so the titles of all others are never shuffled.
     That takes two passes, so the songs are checkpointed unless they are already ``stored`` or cached.
     """
-    keys = [*by, "artist_name"]
+    keys = ["artist_name"]
     scored = named_scored(songs).select(*keys, "title", SCORE, counted.alias("counted"))
     if not stored:
         scored = checkpoint(scored)
     totals = scored.groupBy(*keys).agg(F.max(SCORE).alias(PEAK_SCORE), F.count_if("counted").alias("track_count"))
-    leaders = top_k(totals, artist_order("track_count"), k, by)
+    leaders = top_k(totals, artist_order("track_count"), k)
     sampled = collect_sample(lookup_few(scored, leaders, keys), leaders.columns, "title", SAMPLE_TITLES)
     return sampled.withColumnRenamed("title", "sample_titles")
 

@@ -1,127 +1,147 @@
-"""Serving a table of users' filter settings in one pass over the catalog.
+"""Serving a table of users' filter settings without copying songs per request.
+
+Requests with equal settings are answered once. The settings are taken a fixed number at a time, as
+constants of the plan, so each search term is compiled once per task. A song's *audience* has one bit for
+each setting that sees it. Songs are reduced by audience, and only those results are spread to settings.
 
 Undated songs are visible to no request, unless no song has a year. A request whose search term is
 not a valid regular expression sees nothing.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from trackframe.functions.numbers import nan_to_null, positive_or_null
+from trackframe.functions.columns import constant_array
+from trackframe.functions.numbers import nan_to_null
 from trackframe.functions.text import is_valid_pattern, search_pattern
 from trackframe.operators.filters import filter_present
-from trackframe.operators.joins import balanced_join
-from trackframe.operators.ranking import top_k
+from trackframe.operators.joins import lookup_few
+from trackframe.operators.ranking import collect_sample, first_values, top_k
 from trackframe.plans import explore, trends
-from trackframe.plans.catalog import catalog_order
-from trackframe.schemas import SCORE
-
-# Up to this many requests become constants of the plan, each with a bit in a 64-bit number.
-# More are joined to the catalog instead.
-MAX_INLINED_REQUESTS = 63
-YEAR_BUCKETS = 32
+from trackframe.plans.catalog import EXACT_SCORE, catalog_order
+from trackframe.plans.rankings import SAMPLE_TITLES, artist_order
+from trackframe.schemas import MEAN_SCORE, PEAK_SCORE, SCORE
+from trackframe.workspace import stage, stage_all
 
-_PER_REQUEST = ["request_id"]
+# The bits of a positive 64-bit number.
+SETTINGS_PER_PASS = 63
 
-# A song's audience is the set of requests that see it. A song can be among a request's first k only if
-# it is among the first k of its audience, so a shortlist can drop the rest before they are copied.
-Shortlist = Callable[[DataFrame, Sequence[str]], DataFrame]
-
-
-def request_views(
-    catalog: DataFrame,
-    requests: DataFrame,
-    shortlist: Shortlist | None = None,
-    max_inlined: int = MAX_INLINED_REQUESTS,
-) -> DataFrame:
-    """One row per request and song that is visible to it: ``request_id`` and the catalog's columns."""
-    valid, limit = requests.where(_is_valid()), min(max_inlined, MAX_INLINED_REQUESTS)
-    few = valid.take(limit + 1)
-    views = _inlined_views(catalog, few, shortlist) if len(few) <= limit else _joined_views(catalog, valid)
-    return views.select("request_id", *catalog.columns)
+_FILTERED_COLUMNS = ("year", SCORE, "artist_name", "title")
+_PER_AUDIENCE = ["audience"]
+_PER_SETTING = ["bit"]
 
 
 def request_metrics(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """The view metrics of every request, also of those that see nothing, and whether it is ``valid``."""
-    metrics = explore.view_metrics(request_views(catalog, requests), _PER_REQUEST)
+
+    def answer(songs: DataFrame) -> DataFrame:
+        # An artist is visible to everyone who sees any of their songs, so one scan gives both kinds of total.
+        grouped = songs.groupingSets([["audience"], ["artist_name"]], "audience", "artist_name")
+        totals = grouped.agg(F.bit_or("audience"), F.count("*"), F.count(SCORE), F.sum(SCORE))
+        totals = totals.toDF("song_audience", "artist_name", "audience", "songs", "scored", "score_sum")
+        count, scored, score_sum = (
+            F.sum(F.when(F.isnotnull("song_audience"), F.col(name))) for name in ("songs", "scored", "score_sum")
+        )
+        artists = F.count("artist_name").alias("visible_artists")
+        mean = F.try_divide(score_sum, scored).alias(MEAN_SCORE)
+        return _spread(totals).groupBy("bit").agg(count.alias("visible_songs"), artists, mean)
+
     judged = requests.select("request_id", _is_valid().alias("valid"))
+    metrics = _serve(catalog, requests, answer)
     return judged.join(metrics, "request_id", "left").fillna(0, ["visible_songs", "visible_artists"])
 
 
 def request_yearly_peaks(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's highest visible score per year."""
-    return trends.peak_per_year(request_views(catalog, requests), _PER_REQUEST)
+
+    def answer(songs: DataFrame) -> DataFrame:
+        peaks = trends.peak_per_year(songs, _PER_AUDIENCE).withColumnRenamed(PEAK_SCORE, SCORE)
+        return trends.peak_per_year(_spread(peaks), _PER_SETTING)
+
+    return _serve(catalog, requests, answer)
 
 
 def request_top_artists(catalog: DataFrame, requests: DataFrame, k: int = 20) -> DataFrame:
-    """Each request's visible artists with the most popular songs."""
-    return explore.view_top_artists(request_views(catalog, requests), k, _PER_REQUEST)
+    """Each request's visible artists with the most popular songs. Titles are fetched for those alone."""
+    by_audience, by_setting = ["audience", "artist_name"], ["bit", "artist_name"]
+
+    def totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max(PEAK_SCORE).alias(PEAK_SCORE), F.sum("track_count").alias("track_count"))
+
+    def answer(songs: DataFrame) -> DataFrame:
+        scored = filter_present(songs, SCORE)
+        counted = scored.withColumns({PEAK_SCORE: F.col(SCORE), "track_count": F.isnotnull("song_id").cast("int")})
+        standings = totals(_spread(totals(counted, by_audience)), by_setting)
+        leaders = stage(top_k(standings, artist_order("track_count"), k, _PER_SETTING))
+
+        leading = lookup_few(scored, leaders.select("artist_name").distinct(), ["artist_name"])
+        titles = _spread(first_values(leading, by_audience, "title", SAMPLE_TITLES))
+        sampled = collect_sample(titles.withColumn("title", F.explode("title")), by_setting, "title", SAMPLE_TITLES)
+        return leaders.join(sampled, by_setting).select(*leaders.columns, F.col("title").alias("sample_titles"))
+
+    return _serve(catalog, requests, answer, ["song_id"])
 
 
 def request_top_songs(catalog: DataFrame, requests: DataFrame, k: int = 20) -> DataFrame:
-    """Each request's most popular visible songs."""
+    """Each request's most popular visible songs. They are among the first ``k`` of their audiences."""
 
-    def contenders(songs: DataFrame, audience: Sequence[str]) -> DataFrame:
-        return top_k(filter_present(songs, SCORE), explore.popularity_order(), k, audience)
+    def answer(songs: DataFrame) -> DataFrame:
+        contenders = top_k(filter_present(songs, SCORE), explore.popularity_order(), k, _PER_AUDIENCE)
+        return explore.view_top_songs(_spread(contenders.drop("rank")), k, _PER_SETTING)
 
-    return explore.view_top_songs(request_views(catalog, requests, contenders), k, _PER_REQUEST)
+    return _serve(catalog, requests, answer, ["song_id", EXACT_SCORE, "release", "tempo", "duration"])
 
 
 def request_pages(catalog: DataFrame, requests: DataFrame, size: int = 250) -> DataFrame:
-    """Each request's first visible songs in catalog order."""
+    """Each request's first visible songs in catalog order. They are among the first of their audiences."""
 
-    def contenders(songs: DataFrame, audience: Sequence[str]) -> DataFrame:
-        return top_k(songs, catalog_order(), size, audience)
+    def answer(songs: DataFrame) -> DataFrame:
+        contenders = top_k(songs, catalog_order(), size, _PER_AUDIENCE)
+        return explore.view_page(_spread(contenders.drop("rank")), size, _PER_SETTING)
 
-    return explore.view_page(request_views(catalog, requests, contenders), size, _PER_REQUEST)
+    return _serve(catalog, requests, answer, ["song_id", EXACT_SCORE, *explore.PAGE_COLUMNS])
 
 
 def _is_valid() -> Column:
     return is_valid_pattern(search_pattern("search_term"))
 
 
-def _inlined_views(catalog: DataFrame, requests: list[Row], shortlist: Shortlist | None) -> DataFrame:
-    """No join is needed, and each search term is compiled once per task."""
-    undated = not explore.has_years(catalog)
-
-    def flag(bit: int, request: Row) -> Column:
-        chosen = (request.year_from, request.year_to, request.min_score, request.search_term)
-        return F.when(explore.CatalogFilter(*chosen, keep_undated=undated).condition(), 1 << bit).otherwise(0)
-
-    audience = sum((flag(*numbered) for numbered in enumerate(requests)), F.lit(0).cast("bigint"))
-    songs = (catalog if undated else filter_present(catalog, "year")).withColumn("audience", audience)
-    if shortlist:
-        songs = shortlist(songs, ["audience"])
-    ids = F.lit([request.request_id for request in requests]).cast("array<bigint>")
-    seen_by = F.filter(ids, lambda _, bit: F.bit_get("audience", bit) == 1)
-    return songs.withColumn("request_id", F.explode(seen_by))
-
-
-def _joined_views(catalog: DataFrame, requests: DataFrame) -> DataFrame:
-    """A range join: each request meets only the songs in the buckets of years that it overlaps."""
-    first, last = catalog.agg(F.min("year"), F.max("year")).first()
-    if first is None:
-        year = low = high = F.lit(0)
-        width = 1
-    else:
-        year = F.col("year")
-        low, high = F.greatest("year_from", F.lit(first)), F.least("year_to", F.lit(last))
-        width = math.ceil((last - first + 1) / YEAR_BUCKETS)
-
-    ranges = requests.where(low <= high).select(
-        "request_id",
-        low.alias("low"),
-        high.alias("high"),
-        positive_or_null(nan_to_null("min_score")).alias("floor"),
-        search_pattern("search_term").alias("pattern"),
-        F.explode(F.sequence(F.floor(low / width), F.floor(high / width))).alias("bucket"),
-    )
-    pairs = balanced_join([catalog.withColumn("bucket", F.floor(year / width)), ranges], ["bucket"])
-    return pairs.where(
-        year.between(F.col("low"), F.col("high"))
-        & (F.isnull("floor") | (F.col(SCORE) >= F.col("floor")))
-        & (F.isnull("pattern") | explore.mentions(F.col("pattern")))
-    )
+def _serve(
+    catalog: DataFrame, requests: DataFrame, answer: Callable[[DataFrame], DataFrame], columns: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that ``answer`` gives for each ``bit`` of the songs' audiences, under the ids of its requests."""
+    seen = Observation()
+    narrow = catalog.select(*dict.fromkeys([*_FILTERED_COLUMNS, *columns]))
+    songs = stage(narrow.observe(seen, F.count("year").alias("dated")))
+    undated = not seen.get["dated"]
+
+    chosen = F.struct("year_from", "year_to", nan_to_null("min_score").alias("min_score"), "search_term")
+    keyed = requests.where(_is_valid()).select("request_id", chosen.alias("chosen"), F.to_json(chosen).alias("setting"))
+    settings = keyed.drop("request_id").distinct().toLocalIterator()
+
+    def answer_pass(some: list[Row]) -> DataFrame:
+        filters = [explore.CatalogFilter(*row.chosen, keep_undated=undated) for row in some]
+        flags = [F.when(own.condition(), 1 << bit).otherwise(0) for bit, own in enumerate(filters)]
+        eligible = songs if undated else filter_present(songs, "year")
+        found = answer(eligible.withColumn("audience", sum(flags, F.lit(0).cast("bigint"))))
+        return found.withColumn("setting", constant_array([row.setting for row in some], "string")[F.col("bit")])
+
+    answers = stage_all(map(answer_pass, _passes(settings)))
+    return keyed.drop("chosen").join(answers, "setting").drop("setting", "bit")
+
+
+def _passes(settings: Iterator[Row]) -> Iterator[list[Row]]:
+    """The first pass is made even without settings, so that the result has its columns."""
+    yield list(islice(settings, SETTINGS_PER_PASS))
+    while more := list(islice(settings, SETTINGS_PER_PASS)):
+        yield more
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """One copy of each row for every ``bit`` of its audience."""
+    every_bit = F.sequence(F.lit(0), F.lit(SETTINGS_PER_PASS - 1))
+    bits = F.filter(every_bit, lambda bit: F.bit_get("audience", bit) == 1)
+    return rows.withColumn("bit", F.explode(bits)).drop("audience")

@@ -3,19 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackframe.jobs import exports
+from trackframe.jobs import exports, ingest
+from trackframe.operators.projections import union_by_name
 from trackframe.plans import explore, requests
 from trackframe.plans.catalog import catalog
 from trackframe.plans.csv_tables import with_types
 from trackframe.plans.explore import CatalogFilter
 from trackframe.queries.inputs import songs
-from trackframe.schemas import POPULAR_SCORE, SCORE
+from trackframe.schemas import MEAN_SCORE, PEAK_SCORE, POPULAR_SCORE, SCORE
 from trackframe.sources.collection import read_table
 from trackframe.sources.csv_files import read_csv_records
 from trackframe.workspace import work_folder
 
 POPULAR_MODERN_SONGS = CatalogFilter(year_from=1970, year_to=2009, min_score=POPULAR_SCORE)
 EXAMPLE_TERM = " café|ночь|unknown|^intro$ "
+EXAMPLE_VIEW = CatalogFilter(year_from=1980, year_to=2009, min_score=0.25, search_term=" love|night|the|unknown ")
+
+_VIEW_COLUMNS = (
+    *("result", "rank", "year"),
+    *("title", "artist_name", "release", "artist_location", SCORE),
+    *("tempo", "duration", "duration_minutes", "loudness", "key_label", "mode_label", "time_signature"),
+    *(PEAK_SCORE, "track_count", "sample_titles"),
+    *("visible_songs", "visible_artists", MEAN_SCORE),
+)
 
 
 def _catalog_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -72,3 +82,11 @@ def explore_artists_export(
     written = exports.export_artists(songs(spark, data_dir), work_folder(spark, "artists"), settings)
     lines = read_csv_records(spark, written.folder, "file", list(written.fields))
     return with_types(lines, written.fields).select(F.col("line_no").cast("int").alias("rank"), *written.fields)
+
+
+def explore_view_build(spark: SparkSession, data_dir: str, settings: CatalogFilter = EXAMPLE_VIEW) -> DataFrame:
+    """The five results of one user's view of the stored song table, one above the other."""
+    stored = ingest.store_songs(songs(spark, data_dir), work_folder(spark, "songs"))
+    published = exports.publish_view(spark, stored.target, work_folder(spark, "view"), settings)
+    results = [published.read(name).withColumn("result", F.lit(name)) for name in exports.VIEW_RESULTS]
+    return union_by_name(*results).select(*_VIEW_COLUMNS)

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,8 +61,15 @@ def stage(rows: DataFrame) -> DataFrame:
     This costs more than :func:`checkpoint`, but later scans read only the columns they need,
     and Spark learns the true size, which decides whether a join may broadcast the table.
     """
-    path = work_folder(rows.sparkSession, "staged")
-    rows.write.parquet(path)
+    return stage_all([rows])
+
+
+def stage_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """:func:`stage` the union of one or more tables with equal columns, holding only one plan at a time."""
+    path = None
+    for rows in parts:
+        path = path or work_folder(rows.sparkSession, "staged")
+        rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
