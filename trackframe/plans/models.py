@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trackframe.functions.columns import all_of
 from trackframe.functions.numbers import finite_or_null, is_finite, unit_hash
 from trackframe.operators.clustering import k_means
+from trackframe.operators.neighbours import nearest_neighbours
 from trackframe.schemas import AUDIO_FEATURES, POPULAR_SCORE, SCORE
 from trackframe.workspace import stage
 
@@ -63,8 +64,23 @@ def popular_song_classifier(songs: DataFrame, threshold: float = POPULAR_SCORE)
 
 def audio_clusters(songs: DataFrame, k: int = 8) -> DataFrame:
     """Sort the songs whose tempo, duration and loudness were all measured into ``k`` kinds of sound."""
-    measured = all_of(map(is_finite, AUDIO_FEATURES)) & (F.col("tempo") > 0) & (F.col("duration") > 0)
-    return k_means(songs.where(measured), "source_file", AUDIO_FEATURES, k)
+    return k_means(_measured(songs), "source_file", AUDIO_FEATURES, k)
+
+
+def similar_songs(songs: DataFrame, k: int = 5) -> DataFrame:
+    """For each song whose tempo, duration and loudness were all measured, the ``k`` that are closest in these.
+
+    Each feature counts in standard deviations, and a constant one not at all.
+    """
+    sounds = stage(_measured(songs).select("source_file", *AUDIO_FEATURES))
+    spreads = sounds.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in AUDIO_FEATURES]).first()
+    scaled = {name: F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(AUDIO_FEATURES, spreads)}
+    found = nearest_neighbours(sounds.withColumns(scaled), "source_file", AUDIO_FEATURES, k)
+    return found.withColumnRenamed("neighbour", "similar_file")
+
+
+def _measured(songs: DataFrame) -> DataFrame:
+    return songs.where(all_of(map(is_finite, AUDIO_FEATURES)) & (F.col("tempo") > 0) & (F.col("duration") > 0))
 
 
 def _examples(songs: DataFrame, label: Column) -> DataFrame:

@@ -19,3 +19,8 @@ def popular_song_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def audio_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs in eight kinds of sound, by tempo, duration and loudness together."""
     return models.audio_clusters(songs(spark, data_dir))
+
+
+def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every song, the five that are closest to it in tempo, duration and loudness."""
+    return models.similar_songs(songs(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackframe.plans import catalog, identity, rankings, summaries, trends
+from trackframe.plans import catalog, identity, places, rankings, summaries, trends
 from trackframe.queries.inputs import raw_records, songs
 
 
@@ -69,3 +69,8 @@ def release_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every artist id, the group of ids that are chained to it by shared names."""
     return identity.artist_identity_groups(songs(spark, data_dir))
+
+
+def artist_location_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs, artists and mean score by the artists' coordinates, with one row for the unlocated songs."""
+    return places.location_map(raw_records(spark, data_dir))
