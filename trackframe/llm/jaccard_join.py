@@ -26,6 +26,8 @@ from trackframe.operators.joins import lookup, shuffle_partitions
 from trackframe.workspace import stage
 
 BLOCK_BYTES = 2 << 20
+# Signatures are tiny beside texts, so a bucket is screened in slices of this many blocks.
+BLOCKS_PER_SLICE = 4
 SIGNATURES_PER_GROUP = 20_000
 
 
@@ -141,30 +143,34 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
 def _candidates(nodes: DataFrame, block_texts: int) -> tuple[DataFrame, int]:
     """The nodes that share a band, with their ``buckets`` and ``block``, and how many rows their tiles will have.
 
-    A node's block is its slice of the largest bucket that it is in. Near copies mostly agree on that bucket.
+    A node's block is its part of the largest bucket that it is in. Near copies mostly agree on that bucket.
     """
     entries = nodes.select("node", "bytes", F.explode("sketch.bands").alias("bucket"))
     size = F.count("*")
-    slices = F.least(F.ceil(F.greatest(size / block_texts, F.sum("bytes") / BLOCK_BYTES)), size)
-    shared = stage(entries.groupBy("bucket").agg(size.alias("size"), slices.alias("slices")).where(F.col("size") > 1))
+    counts = [
+        size.alias("size"),
+        F.ceil(size / (block_texts * BLOCKS_PER_SLICE)).alias("slices"),
+        F.ceil(F.greatest(size / block_texts, F.sum("bytes") / BLOCK_BYTES)).alias("blocks"),
+    ]
+    shared = stage(entries.groupBy("bucket").agg(*counts).where(F.col("size") > 1))
     (tiled_rows,) = shared.agg(F.sum(F.col("size") * F.col("slices"))).first()
 
-    buckets = F.collect_list(F.struct("size", "bucket", "slices")).alias("buckets")
+    buckets = F.collect_list(F.struct("size", "bucket", "slices", "blocks")).alias("buckets")
     members = lookup(entries.drop("bytes"), shared, ["bucket"], "inner", row_count="size").groupBy("node").agg(buckets)
     largest = F.array_max("buckets")
-    block = F.xxhash64(largest["bucket"], _slice(largest["slices"]))
+    block = F.xxhash64(largest["bucket"], _part(largest["blocks"]))
     candidates = members.join(nodes, "node").select("node", "doc_id", "digest", "copies", "sketch.signature", "buckets")
     return stage(candidates.withColumn("block", block)), tiled_rows or 0
 
 
-def _slice(slices: Column) -> Column:
-    return F.pmod(F.xxhash64("digest"), slices)
+def _part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("digest"), parts)
 
 
 def _screen_buckets(candidates: DataFrame, tiled_rows: int, least: list[int]) -> DataFrame:
     """Each ``node`` with survivors, and the ``partner_blocks`` that hold them."""
     tasks = shuffle_partitions(candidates)
-    own, other = _slice(F.col("slices")), F.col("other_slice")
+    own, other = _part(F.col("slices")), F.col("other_slice")
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     # Most tiles hold two nodes, so Python gets many at a time.
     group = F.pmod(tile, F.lit(max(tiled_rows // SIGNATURES_PER_GROUP, 4 * tasks)))
@@ -175,9 +181,9 @@ def _screen_buckets(candidates: DataFrame, tiled_rows: int, least: list[int]) ->
         # Spark would size these tasks by their bytes, which are few beside their work.
         .repartition(tasks, "group")
         .groupBy("group")
-        .applyInArrow(lambda tiles: screen(tiles, least), "node long, partner_block long")
+        .applyInArrow(lambda tiles: screen(tiles, least), "node long, partner_blocks array<long>")
         .groupBy("node")
-        .agg(F.collect_set("partner_block").alias("partner_blocks"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("partner_blocks"))).alias("partner_blocks"))
     )
 
 

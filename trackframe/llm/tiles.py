@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trackframe.llm.shingles import STEPS, ShingleSets, prune
-from trackframe.llm.texts import bounded_slices, places_in_runs
+from trackframe.llm.texts import as_lists, bounded_slices, places_in_runs
 
 PAIRS_AT_ONCE = 1 << 18
 FIRST_SET, ONLY_SET, SECOND_SET = range(3)
@@ -24,15 +24,18 @@ def side(own: Column, other: Column) -> Column:
 
 
 def screen(tiles: pa.Table, least: list[int]) -> pa.Table:
-    """For each ``node`` of some tiles, every ``partner_block`` in which it has a candidate that survives pruning."""
+    """Each ``node`` of some tiles with candidates that survive pruning, and the ``partner_blocks`` that hold these."""
     tiles = tiles.sort_by([("tile", "ascending"), ("side", "ascending")])
+    nodes, node_of = np.unique(tiles["node"].to_numpy(), return_inverse=True)
     blocks, block_of = np.unique(tiles["block"].to_numpy(), return_inverse=True)
     wanted = [np.empty(0, np.int64)]
     for left, right in _surviving_pairs(tiles, tiles["tile"].to_numpy(), least):
-        both_ways = np.concatenate([left * len(blocks) + block_of[right], right * len(blocks) + block_of[left]])
-        wanted.append(pa.array(both_ways).unique().to_numpy())
-    rows, partners = np.divmod(np.unique(np.concatenate(wanted)), len(blocks))
-    return pa.table({"node": tiles["node"].take(rows), "partner_block": blocks[partners]})
+        for near, far in ((left, right), (right, left)):
+            wanted.append(pa.array(node_of[near] * len(blocks) + block_of[far]).unique().to_numpy())
+    asking, partners = np.divmod(np.unique(np.concatenate(wanted)), len(blocks))
+    asking, counts = np.unique(asking, return_counts=True)
+    partner_blocks = as_lists(blocks[partners], counts).cast(pa.list_(pa.int64()))
+    return pa.table({"node": nodes[asking], "partner_blocks": partner_blocks})
 
 
 def verify(tile: pa.Table, least: list[int], width: int, threshold: float) -> pa.Table:
