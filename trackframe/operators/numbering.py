@@ -4,14 +4,15 @@ The rows are sorted into range partitions and checkpointed, which fixes the samp
 A row's position is then its place in its partition plus the sizes of all earlier partitions.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trackframe.functions.columns import column, constant_array
-from trackframe.operators.joins import null_safe_join
+from trackframe.operators.joins import null_safe_join, shuffle_partitions
 from trackframe.operators.ranking import Order
 from trackframe.workspace import checkpoint
 
@@ -20,12 +21,23 @@ PLACE_IN_RANGE = "_place_in_range"
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
+# The most items that Spark lets a frequency sketch track.
+_MAX_RANGES = 1_000_000
 
 
-def sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """The rows in ``order``, each with the number of its ``RANGE`` and its ``PLACE_IN_RANGE`` from 0."""
+def sorted_ranges(rows: DataFrame, order: Order) -> tuple[DataFrame, dict[int, int]]:
+    """The rows in ``order``, each with its ``RANGE`` and its ``PLACE_IN_RANGE`` from 0, and the ranges' sizes.
+
+    The sizes are taken while the rows are written. The sketch is exact, since it has room for every range.
+    """
+    if shuffle_partitions(rows) > _MAX_RANGES:
+        raise ValueError(f"Rows can be numbered in at most {_MAX_RANGES} shuffle partitions")
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return checkpoint(rows.orderBy(*order).withColumns({RANGE: F.spark_partition_id(), PLACE_IN_RANGE: place}))
+    ranged = rows.orderBy(*order).withColumns({RANGE: F.spark_partition_id(), PLACE_IN_RANGE: place})
+    written = Observation()
+    sizes = F.expr(f"approx_top_k({RANGE}, {_MAX_RANGES}, {_MAX_RANGES})")
+    ranged = checkpoint(ranged.observe(written, F.to_json(sizes).alias("sizes")))
+    return ranged, {size["item"]: size["count"] for size in json.loads(written.get["sizes"])}
 
 
 def with_row_index(rows: DataFrame, order: Order, name: str = "row_index", start: int = 0) -> DataFrame:
@@ -33,8 +45,7 @@ def with_row_index(rows: DataFrame, order: Order, name: str = "row_index", start
 
     The numbers are repeatable if ``order`` has no ties. Only one count per partition is collected.
     """
-    ranged = sorted_ranges(rows, order)
-    sizes = dict(ranged.groupBy(RANGE).count().collect())
+    ranged, sizes = sorted_ranges(rows, order)
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     offset = constant_array(offsets, "bigint")[F.col(RANGE)]
     return ranged.select((offset + F.col(PLACE_IN_RANGE)).alias(name), "*").drop(RANGE, PLACE_IN_RANGE)

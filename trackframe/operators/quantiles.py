@@ -19,7 +19,7 @@ def exact_quantile(rows: DataFrame, group: str, value: str, fraction: float) ->
     """
     values = checkpoint(rows.where(F.isnotnull(value)).select(group, value))
     counted = _clamped(values, group, value, fraction).groupBy(group, value).agg(F.count("*").alias("repeats"))
-    ranged = sorted_ranges(counted, [group, value])
+    ranged, _ = sorted_ranges(counted, [group, value])
 
     ranges = Window.partitionBy(group)
     total = F.sum("size").over(ranges)
