@@ -92,7 +92,7 @@ def field_values(scanned: DataFrame) -> DataFrame:
     return exploded.select("source_file", "field", "cell.*")
 
 
-def wide_table(scanned: DataFrame) -> DataFrame:
+def wide_table(scanned: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
     """The rows of :func:`scan_table` with one column per field, in name order, null where a file lacks it.
 
     A field whose type differs between files takes the widest: bigint, then double, then string.
@@ -100,9 +100,9 @@ def wide_table(scanned: DataFrame) -> DataFrame:
     maps = {"integers": "bigint", "reals": "double", "texts": "string"}
     keys_by_width = F.posexplode(F.array(*map(F.map_keys, maps))).alias("width", "fields")
     widths = scanned.select(keys_by_width).select("width", F.explode("fields").alias("field"))
-    found = widths.groupBy("field").max("width").limit(MAX_WIDE_COLUMNS + 1).collect()
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise SourceError(f"The files have over {MAX_WIDE_COLUMNS} distinct fields; use field_values")
+    found = widths.groupBy("field").max("width").limit(max_columns + 1).collect()
+    if len(found) > max_columns:
+        raise SourceError(f"The files have over {max_columns} distinct fields; raise max_columns or use field_values")
 
     kinds = list(maps.values())
     columns = [
