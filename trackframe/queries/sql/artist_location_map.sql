@@ -1,8 +1,12 @@
-WITH placed AS (
+-- NaN is found by its text, as in clean_values.
+WITH coordinates AS (
+    SELECT source_file, try_cast(replace(COLUMNS('^(artist_l.*itude)$')::VARCHAR, 'nan', '') AS DOUBLE) AS "\1"
+    FROM song_records
+), placed AS (
     SELECT songs.*, abs(artist_latitude) <= 90 AND abs(artist_longitude) <= 180 AS located,
         CASE WHEN located THEN floor(artist_latitude)::INT END AS cell_latitude,
         CASE WHEN located THEN floor(artist_longitude)::INT END AS cell_longitude
-    FROM {{dedup_songs}} AS songs JOIN song_records USING (source_file)
+    FROM {{dedup_songs}} AS songs JOIN coordinates USING (source_file)
 ), counted AS (
     SELECT *, count(artist_location) OVER (PARTITION BY cell_latitude, cell_longitude, artist_location) AS mentions
     FROM placed
