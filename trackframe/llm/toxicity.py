@@ -23,8 +23,10 @@ MAX_TRAINING_DOCS = 100_000
 MAX_TERMS = 20_000
 MAX_TRAINING_ENTRIES = 10_000_000
 MAX_TERM_CHARS = 64
-# A term is used if so many documents have it, and their mean grade is so many standard errors above that of all.
+# A term is used if enough documents have it, and their mean grade is above that of all documents
+# both by a margin, in standard deviations, and beyond doubt, in standard errors.
 MIN_TERM_DOCS = 3
+MIN_EFFECT = 0.25
 MIN_Z_SCORE = 5.0
 STEM_CHARS = (4, 6)
 # A term counts so many times at most in one text, so that length alone doesn't make a text severe.
@@ -147,8 +149,10 @@ def _severe_terms(sample: DataFrame, mean: float, spread: float) -> list[str]:
     """The terms most surely tied to high grades, as many as the bounds on the model and its training allow."""
     counts = count_terms(sample, Terms("term", "string", text_features), grade_sum=F.col("grade"))
     docs = F.col("occurrences")
-    z_score = (F.col("grade_sum") - docs * mean) / (F.sqrt(docs) * spread)
-    telling = counts.where((docs >= MIN_TERM_DOCS) & (z_score >= MIN_Z_SCORE) & (F.length("term") <= MAX_TERM_CHARS))
+    effect = (F.col("grade_sum") / docs - mean) / spread
+    z_score = effect * F.sqrt(docs)
+    usable = (docs >= MIN_TERM_DOCS) & (F.length("term") <= MAX_TERM_CHARS)
+    telling = counts.where(usable & (effect >= MIN_EFFECT) & (z_score >= MIN_Z_SCORE))
     best = telling.orderBy(z_score.desc(), "term").limit(MAX_TERMS).toArrow()
     entries = MAX_REPEATS * best["occurrences"].to_numpy().cumsum()
     return best["term"].filter(entries <= MAX_TRAINING_ENTRIES).to_pylist()
