@@ -129,7 +129,7 @@ def _serve(
         found = answer(eligible.withColumn("audience", sum(flags, F.lit(0).cast("bigint"))))
         return found.withColumn("setting", constant_array([row.setting for row in some], "string")[F.col("bit")])
 
-    answers = stage_all(map(answer_pass, _passes(settings)))
+    answers = stage_all(catalog.sparkSession, map(answer_pass, _passes(settings)))
     return keyed.drop("chosen").join(answers, "setting").drop("setting", "bit")
 
 

@@ -61,16 +61,16 @@ def stage(rows: DataFrame) -> DataFrame:
     This costs more than :func:`checkpoint`, but later scans read only the columns they need,
     and Spark learns the true size, which decides whether a join may broadcast the table.
     """
-    return stage_all([rows])
+    return stage_all(rows.sparkSession, [rows])
 
 
-def stage_all(parts: Iterable[DataFrame]) -> DataFrame:
+def stage_all(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
     """:func:`stage` the union of one or more tables with equal columns, holding only one plan at a time."""
-    path = None
+    path, reader = work_folder(spark, "staged"), spark.read
     for rows in parts:
-        path = path or work_folder(rows.sparkSession, "staged")
         rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        reader = reader.schema(rows.schema)
+    return reader.parquet(path)
 
 
 def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
