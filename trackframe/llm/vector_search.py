@@ -12,7 +12,7 @@ A row's slices lie in one task, so phases 2 and 3 share a scan and the vectors a
 Queries are broadcast in blocks of a fixed size, and a task returns at most k rows for each.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from trackframe.functions.numbers import is_finite
 from trackframe.llm.texts import places_in_runs
 from trackframe.operators.numbering import with_row_index
 from trackframe.operators.ranking import first_per_key, top_k
-from trackframe.workspace import stage_counted, work_folder
+from trackframe.workspace import stage_all, stage_counted
 
 SLICES = 2
 QUERY_BLOCK_BYTES = 16 << 20
@@ -33,9 +33,6 @@ CELLS_AT_ONCE = 1 << 20
 MAX_SCORE = 1 << 61
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score long"
 
-# From the score lists of some queries, and the places of these in their block: which rows to score exactly.
-Choice = Callable[[list[np.ndarray], slice], np.ndarray]
-
 
 def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and the ``vector`` of ``floor(scale * x)``, for each ``embedding`` whose components are all finite."""
@@ -64,16 +61,19 @@ def search(
 
     (width,) = queries.agg(F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     block_size = max(block_bytes // (8 * (width + k)), 1)
-    results = work_folder(spark, "neighbours")
-    for start in range(0, count, block_size):
-        block = queries.where(F.col("row_index").between(start, start + block_size - 1)).toArrow().sort_by("vec_id")
-        ids = block["vec_id"].to_numpy()
-        shared = spark.sparkContext.broadcast((ids, _matrix(block["vector"].combine_chunks(), width)))
-        cutoffs = spark.sparkContext.broadcast(_cutoffs(_scan(vectors, shared, k, slices, _list_heads(k)), ids, k))
-        _scan(vectors, shared, k, slices, _within_reach(cutoffs)).write.mode("append").parquet(results)
-        shared.destroy()
-        cutoffs.destroy()
-    return spark.read.schema(RESULT_SCHEMA).parquet(results)
+
+    def block_results() -> Iterator[DataFrame]:
+        for start in range(0, count, block_size):
+            in_block = F.col("row_index").between(start, start + block_size - 1)
+            block = queries.where(in_block).toArrow().sort_by("vec_id")
+            ids = block["vec_id"].to_numpy()
+            shared = spark.sparkContext.broadcast((ids, _matrix(block["vector"].combine_chunks(), width)))
+            cutoffs = spark.sparkContext.broadcast(_cutoffs(_scan(vectors, shared, k, slices), ids, k))
+            yield _scan(vectors, shared, k, slices, cutoffs)
+            shared.destroy()
+            cutoffs.destroy()
+
+    return stage_all(spark, block_results())
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -82,17 +82,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & (squared_length < MAX_SCORE))
 
 
-def _list_heads(k: int) -> Choice:
+def _list_heads(lists: list[np.ndarray], k: int) -> np.ndarray:
     """Phase 1: the best entries of each list, with one to spare for the query's own row."""
-
-    def choose(lists: list[np.ndarray], _: slice) -> np.ndarray:
-        chosen = np.zeros(lists[0].shape, bool)
-        head = min(k + 1, chosen.shape[1])
-        for scores in lists:
-            np.put_along_axis(chosen, np.argpartition(scores, -head)[:, -head:], True, axis=1)
-        return chosen
-
-    return choose
+    chosen = np.zeros(lists[0].shape, bool)
+    head = min(k + 1, chosen.shape[1])
+    for scores in lists:
+        np.put_along_axis(chosen, np.argpartition(scores, -head)[:, -head:], True, axis=1)
+    return chosen
 
 
 def _cutoffs(heads: DataFrame, query_ids: np.ndarray, k: int) -> np.ndarray:
@@ -103,36 +99,34 @@ def _cutoffs(heads: DataFrame, query_ids: np.ndarray, k: int) -> np.ndarray:
     return cutoffs
 
 
-def _within_reach(cutoffs: Broadcast) -> Choice:
+def _within_reach(lists: list[np.ndarray], cutoffs: np.ndarray) -> np.ndarray:
     """Phase 2: entries from the uniform threshold up count as they are, and missing ones as just below it."""
-
-    def choose(lists: list[np.ndarray], queries: slice) -> np.ndarray:
-        cutoff = cutoffs.value[queries, None]
-        threshold = -(-cutoff // len(lists))
-        return sum(np.maximum(scores, threshold - 1) for scores in lists) >= cutoff
-
-    return choose
+    thresholds = -(-cutoffs[:, None] // len(lists))
+    return sum(np.maximum(scores, thresholds - 1) for scores in lists) >= cutoffs[:, None]
 
 
-def _scan(vectors: DataFrame, block: Broadcast, k: int, slices: int, choose: Choice) -> DataFrame:
-    """Rank, for each query of the block, the rows that ``choose`` picks by their exact scores."""
+def _scan(vectors: DataFrame, block: Broadcast, k: int, slices: int, cutoffs: Broadcast | None = None) -> DataFrame:
+    """Rank by exact score the heads of each query's lists or, given ``cutoffs``, all rows that reach these."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, queries = block.value
+        floors = cutoffs.value if cutoffs else np.full(len(queries), -MAX_SCORE)
         best = np.empty((0, 3), np.int64)
         for batch in batches:
             ids, rows = batch["vec_id"].to_numpy(), _matrix(batch["vector"], queries.shape[1])
             found = [best]
             for part in _parts(len(queries), len(rows)):
-                chosen = choose(_score_lists(queries[part], rows, slices), part) & (query_ids[part, None] != ids)
-                asking, offered = np.nonzero(chosen)
+                lists = _score_lists(queries[part], rows, slices)
+                chosen = _within_reach(lists, floors[part]) if cutoffs else _list_heads(lists, k)
+                asking, offered = np.nonzero(chosen & (query_ids[part, None] != ids))
                 scores = _exact_scores(queries[part], asking, rows, offered)
-                found.append(_best(np.column_stack([query_ids[part][asking], ids[offered], scores]), k))
+                entries = np.column_stack([query_ids[part][asking], ids[offered], scores])
+                found.append(_best(entries[scores >= floors[part][asking]], k))
             best = _best(np.concatenate(found), k)
         yield pa.record_batch(list(best.T.copy()), ["query_id", "vec_id", "score"])
 
-    entries = vectors.mapInArrow(run, "query_id long, vec_id long, score long")
-    return top_k(entries, [F.desc("score"), "vec_id"], k, by=["query_id"])
+    local_best = vectors.mapInArrow(run, "query_id long, vec_id long, score long")
+    return top_k(local_best, [F.desc("score"), "vec_id"], k, by=["query_id"])
 
 
 def _parts(count: int, cells_each: int) -> Iterator[slice]:
@@ -157,6 +151,7 @@ def _score_lists(queries: np.ndarray, rows: np.ndarray, slices: int) -> list[np.
 
 
 def _exact_scores(queries: np.ndarray, asking: np.ndarray, rows: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """Phase 3: the whole inner products of pairs of a query and a row."""
     scores = np.empty(len(asking), np.int64)
     for part in _parts(len(asking), queries.shape[1]):
         scores[part] = np.einsum("ij,ij->i", queries[asking[part]], rows[offered[part]])
