@@ -14,11 +14,12 @@ A pair so meets in exactly one tile, however many bands it shares.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackframe.llm.shingles import BANDS, HASHES_PER_BAND, least_matches, sketch
+from trackframe.llm.shingles import hashes_per_band, least_matches, sketch
 from trackframe.llm.texts import batch_function, document_id, whole_text
 from trackframe.llm.tiles import screen, side, verify
 from trackframe.operators.components import connected_components
@@ -37,8 +38,8 @@ class Similarity:
 
     Words keep their case and punctuation. A shorter text is one shingle, so it is linked to the texts
     with the same words; null, empty and blank texts are all linked to each other. No link is ever false.
-    A true one can be lost to the bands, see :attr:`band_miss_rate`, or to pruning, about as rarely as
-    ``tolerance``. ``block_texts`` only sizes the tasks.
+    A true one right at the threshold shares no band less than once in ten million, and is pruned about as
+    rarely as ``tolerance``. ``block_texts`` only sizes the tasks.
     """
 
     threshold: float = 0.8
@@ -51,11 +52,6 @@ class Similarity:
         if not (0 < self.threshold <= 1 and self.width > 0):
             raise ValueError("threshold must be above 0 and at most 1, and width positive")
 
-    @property
-    def band_miss_rate(self) -> float:
-        """The chance that a pair right at the threshold is no candidate: 5e-8 at 0.8, but 1% at 0.6."""
-        return (1 - self.threshold**HASHES_PER_BAND) ** BANDS
-
 
 def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row its ``doc_id``, its class and its links.
@@ -88,9 +84,9 @@ def _digest() -> Column:
 
 
 def _sketch_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    sketcher = batch_function(
-        lambda texts: sketch(texts, similarity.width, similarity.seed), "bands array<long>, signature array<long>"
-    )
+    band_length = hashes_per_band(similarity.threshold)
+    sketch_batch = partial(sketch, width=similarity.width, band_length=band_length, seed=similarity.seed)
+    sketcher = batch_function(sketch_batch, "bands array<long>, signature array<long>")
     texts = docs.select(document_id(), whole_text())
     rows = texts.select("doc_id", _digest(), F.octet_length("text").alias("bytes"), sketcher("text").alias("sketch"))
     return stage(rows.withColumn("node", F.monotonically_increasing_id()))

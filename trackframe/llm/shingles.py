@@ -8,10 +8,8 @@ import xxhash
 
 from trackframe.llm.texts import offsets_of, places_in_runs, split_words
 
-# Two texts of similarity s share no band with probability (1 - s ** 4) ** 32, which is 5e-8 at 0.8.
-BANDS = 32
-HASHES_PER_BAND = 4
-HASHES = BANDS * HASHES_PER_BAND
+HASHES = 128
+MAX_BAND_MISS_RATE = 1e-7
 # A signature keeps 4 bits of each MinHash value, so one 64-bit word compares 16 of them.
 HASHES_PER_STEP = 16
 STEPS = HASHES // HASHES_PER_STEP
@@ -23,7 +21,15 @@ _LOWEST_BITS = np.uint64(0x1111111111111111)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def sketch(texts: pa.Array, width: int, seed: int) -> pa.StructArray:
+def hashes_per_band(threshold: float) -> int:
+    """The longest bands that a pair right at the threshold is nearly sure to share one of: 4 hashes at 0.8."""
+    for length in (16, 8, 4, 2, 1):
+        if (1 - threshold**length) ** (HASHES // length) <= MAX_BAND_MISS_RATE:
+            return length
+    raise ValueError(f"A threshold of {threshold} is too low for {HASHES} MinHash values")
+
+
+def sketch(texts: pa.Array, width: int, band_length: int, seed: int) -> pa.StructArray:
     """The keys of each text's ``bands``, and its packed ``signature``."""
     words = split_words(texts)
     found = words.values.dictionary_encode()
@@ -40,8 +46,8 @@ def sketch(texts: pa.Array, width: int, seed: int) -> pa.StructArray:
     minima = [np.minimum.reduceat((shingles ^ mask) * (factor | 1), starts) for mask, factor in permutations]
     minima = np.stack(minima, axis=1).astype(np.uint64)
 
-    bands = _scramble(np.arange(BANDS, dtype=np.uint64))
-    for part in np.split(minima, HASHES_PER_BAND, axis=1):
+    bands = _scramble(np.arange(HASHES // band_length, dtype=np.uint64))
+    for part in np.split(minima, band_length, axis=1):
         bands = _scramble(bands + part)
     nibbles = (_scramble(minima) >> 60).astype(np.uint8)
     signatures = np.ascontiguousarray(nibbles[:, ::2] << 4 | nibbles[:, 1::2])
