@@ -5,8 +5,8 @@ import re
 import pytest
 
 from tests.compare import assert_same_rows, plan_of
-from trackframe.plans import rankings
-from trackframe.plans.songs import merge_deliveries
+from trackframe.jobs import ingest
+from trackframe.plans import rankings, requests
 from trackframe.queries import by_name, inputs
 from trackframe.sources.collection import read_table
 from trackframe.workspace import stage
@@ -33,9 +33,17 @@ ONE_PASS_REPORTS = [
 
 
 @pytest.fixture
-def plan(spark, sample_dir, settings, capsys):
+def plan(spark, sample_dir, settings, capsys, monkeypatch):
+    """The plan of a query or, where it serves requests from a staged catalog, of the scan that makes that."""
     settings({"spark.sql.maxMetadataStringLength": 2000})
-    return lambda name: plan_of(by_name()[name](spark, sample_dir), capsys)
+    staged = []
+    monkeypatch.setattr(requests, "stage", lambda rows: staged.append(rows) or stage(rows))
+
+    def explain(name: str) -> str:
+        result = by_name()[name](spark, sample_dir)
+        return "".join(plan_of(rows, capsys) for rows in staged or [result])
+
+    return explain
 
 
 def columns_read(plan: str) -> set[str]:
@@ -79,9 +87,12 @@ def test_numbering_needs_no_window(plan, name):
     assert not re.search("Window|SinglePartition", plan(name))
 
 
-def test_a_small_feed_is_merged_without_shuffling_the_song_table(spark, sample_dir, capsys):
-    merged = merge_deliveries(stage(inputs.songs(spark, sample_dir)), read_table(spark, sample_dir, "song_deliveries"))
-    assert "hashpartitioning" not in plan_of(merged, capsys)
+def test_a_small_feed_is_merged_and_read_without_shuffling_the_song_table(spark, sample_dir, tmp_path, capsys):
+    feed = read_table(spark, sample_dir, "song_deliveries")
+    stored = ingest.store_songs(inputs.songs(spark, sample_dir), tmp_path)
+    contested = stored.look_up(ingest.SONGS, stage(feed.select("song_id").distinct()), "song_id")
+    merged = ingest.upsert_songs(feed, tmp_path).read(ingest.SONGS)
+    assert "hashpartitioning" not in plan_of(contested, capsys) + plan_of(merged, capsys)
 
 
 def test_artists_are_ranked_straight_from_a_stored_song_table(spark, sample_dir, capsys):
