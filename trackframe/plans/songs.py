@@ -11,7 +11,7 @@ from trackframe.functions.numbers import clean_year, nan_to_null
 from trackframe.functions.text import clean_text
 from trackframe.operators.projections import union_by_name
 from trackframe.operators.ranking import first_per_key
-from trackframe.schemas import SCORE, SONG_FIELDS, SONG_VALUE_FIELDS
+from trackframe.schemas import SCORE, SONG_VALUE_FIELDS
 
 # Of two versions of a song, the one that is greater in these columns is the later.
 VERSION_COLUMNS = ("modified_at", "delivery_id")
