@@ -3,7 +3,8 @@
 The method is BayesLSH-Lite (Satuluri and Parthasarathy, "Bayesian locality sensitive hashing for fast
 similarity search", 2012):
 
-1. Equal texts become one *node*, and nodes that share a MinHash band are candidates.
+1. Equal texts become one *node*, and nodes that share a MinHash band are candidates. In buckets too
+   large for one block, near copies that no other text can tell apart (see ``twins``) become one node too.
 2. A candidate's MinHash values are compared 16 at a time, and it is dropped as soon as the posterior
    probability that it reaches the threshold falls below a tolerance. Only signatures are shuffled for this.
 3. The texts of the survivors are fetched and compared exactly.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from trackframe.llm.shingles import hashes_per_band, least_matches, sketch
 from trackframe.llm.texts import batch_function, document_id, whole_text
 from trackframe.llm.tiles import screen, side, verify
+from trackframe.llm.twins import find_twins, merge_twins, twin_links
 from trackframe.operators.components import connected_components
 from trackframe.operators.joins import lookup, shuffle_partitions
 from trackframe.workspace import stage
@@ -97,12 +99,11 @@ def _classes(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFr
     smallest = [F.min(name).alias(name) for name in ("node", "doc_id", "bytes")]
     copies = F.count("*").alias("copies")
     nodes = stage(rows.groupBy("digest").agg(*smallest, copies, F.first("sketch").alias("sketch")))
-    links = stage(_links(docs, nodes, similarity))
+    links = _links(docs, nodes, similarity)
 
-    totals = links.groupBy("node").agg(*[F.sum(name).alias(name) for name in ("linked_texts", "linked_rows")])
     itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
     components = connected_components(links.select("node", "root"))
-    linked = stage(totals.join(components, "node").join(nodes.select("node", itself.alias("member")), "node"))
+    linked = stage(_totals(links).join(components, "node").join(nodes.select("node", itself.alias("member")), "node"))
     leaders = linked.groupBy("component").agg(F.min("member").alias("leader"), F.count("*").alias("members"))
     led = lookup(linked.drop("member"), leaders, ["component"], "inner", row_count="members")
     return stage(
@@ -113,7 +114,31 @@ def _classes(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
+def _totals(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(*[F.sum(name).alias(name) for name in ("linked_texts", "linked_rows")])
+
+
 def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows that tie a ``node`` to a ``root`` in its class. A node's rows add up to its linked texts and rows."""
+    candidates, _ = _candidates(nodes, similarity.block_texts)
+    crowds = _fetch(docs, whole_text(), _crowds(candidates, similarity.block_texts))
+    twins = find_twins(crowds, similarity.width, similarity.threshold)
+    merged = stage(merge_twins(nodes.join(candidates, "node", "left_semi"), twins))
+    compared = stage(_compare(docs, merged, similarity))
+    return compared.unionByName(stage(twin_links(twins, _totals(compared))))
+
+
+def _crowds(candidates: DataFrame, block_texts: int) -> DataFrame:
+    """The nodes in buckets larger than a block, which ``may_merge``, and all that share any bucket with these."""
+    is_crowded = F.array_max("buckets.size") > block_texts
+    crowded, others = candidates.where(is_crowded), candidates.where(~is_crowded)
+    bucket = F.explode("buckets.bucket").alias("bucket")
+    neighbours = others.select("node", bucket).join(crowded.select(bucket).distinct(), "bucket", "left_semi")
+    both = crowded.unionByName(others.join(neighbours, "node", "left_semi"))
+    return stage(both.select("node", "doc_id", "digest", "copies", is_crowded.alias("may_merge")))
+
+
+def _compare(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """What :func:`verify` finds in every pair of blocks that has surviving candidates."""
     least = least_matches(similarity.threshold, similarity.tolerance)
     candidates, tiled_rows = _candidates(nodes, similarity.block_texts)
@@ -126,7 +151,7 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
         _fetch(docs, whole_text(), survivors)
         .withColumn("partner_block", F.explode("partner_blocks"))
         .withColumns(tile)
-        .select(*tile, side(own, other), "node", "copies", "signature", "text")
+        .select(*tile, side(own, other), "node", "texts", "copies", "signature", "text")
         .repartition(shuffle_partitions(docs), *tile)
         .groupBy(*tile)
         .applyInArrow(
@@ -155,8 +180,8 @@ def _candidates(nodes: DataFrame, block_texts: int) -> tuple[DataFrame, int]:
     members = lookup(entries.drop("bytes"), shared, ["bucket"], "inner", row_count="size").groupBy("node").agg(buckets)
     largest = F.array_max("buckets")
     block = F.xxhash64(largest["bucket"], _part(largest["blocks"]))
-    candidates = members.join(nodes, "node").select("node", "doc_id", "digest", "copies", "sketch.signature", "buckets")
-    return stage(candidates.withColumn("block", block)), tiled_rows or 0
+    candidates = members.join(nodes, "node").withColumns({"signature": F.col("sketch.signature"), "block": block})
+    return stage(candidates.drop("sketch", "bytes")), tiled_rows or 0
 
 
 def _part(parts: Column) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from trackframe.llm.texts import offsets_of, places_in_runs, split_words
+from trackframe.llm.texts import as_lists, offsets_of, places_in_runs, split_words
 
 HASHES = 128
 MAX_BAND_MISS_RATE = 1e-7
@@ -29,8 +29,8 @@ def hashes_per_band(threshold: float) -> int:
     raise ValueError(f"A threshold of {threshold} is too low for {HASHES} MinHash values")
 
 
-def sketch(texts: pa.Array, width: int, band_length: int, seed: int) -> pa.StructArray:
-    """The keys of each text's ``bands``, and its packed ``signature``."""
+def shingle_hashes(texts: pa.Array, width: int) -> pa.ListArray:
+    """A 64-bit hash of every shingle of each text, in order. Even an empty text has one."""
     words = split_words(texts)
     found = words.values.dictionary_encode()
     distinct = found.dictionary.cast(pa.binary()).to_pylist()
@@ -40,8 +40,13 @@ def sketch(texts: pa.Array, width: int, band_length: int, seed: int) -> pa.Struc
     shingles = np.uint64(0)
     for word in _shingle_words(word_hashes, sizes, width):
         shingles = _scramble(shingles + word)
-    shingles = shingles.astype(np.uint32)
-    starts = offsets_of(_shingle_counts(sizes, width))[:-1]
+    return as_lists(shingles.view(np.int64), _shingle_counts(sizes, width)).cast(pa.list_(pa.int64()))
+
+
+def sketch(texts: pa.Array, width: int, band_length: int, seed: int) -> pa.StructArray:
+    """The keys of each text's ``bands``, and its packed ``signature``."""
+    hashes = shingle_hashes(texts, width)
+    shingles, starts = hashes.values.to_numpy().astype(np.uint32), hashes.offsets.to_numpy()[:-1]
     permutations = np.random.default_rng(seed).integers(1 << 32, size=(HASHES, 2), dtype=np.uint32)
     minima = [np.minimum.reduceat((shingles ^ mask) * (factor | 1), starts) for mask, factor in permutations]
     minima = np.stack(minima, axis=1).astype(np.uint64)

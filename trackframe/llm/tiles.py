@@ -42,13 +42,13 @@ def verify(tile: pa.Table, least: list[int], width: int, threshold: float) -> pa
     """Each ``node`` with links in one tile: the texts and rows it is linked to, and the ``root`` of their group."""
     tile = tile.sort_by([("side", "ascending"), ("node", "ascending")])
     sets = ShingleSets(tile["text"].combine_chunks(), width)
-    count, copies = len(tile), tile["copies"].to_numpy()
+    count, variants, copies = len(tile), tile["texts"].to_numpy(), tile["copies"].to_numpy()
     texts, rows, roots = np.zeros(count, np.int64), np.zeros(count, np.int64), np.arange(count)
     for left, right in _surviving_pairs(tile, np.zeros(count), least):
         similar = sets.jaccard(left, right) >= threshold
         left, right = left[similar], right[similar]
         for near, far in ((left, right), (right, left)):
-            np.add.at(texts, near, 1)
+            np.add.at(texts, near, variants[far])
             np.add.at(rows, near, copies[far])
         roots = _merged(roots, left, right)
     nodes = tile["node"]
