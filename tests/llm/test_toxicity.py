@@ -70,7 +70,8 @@ def test_with_fewer_than_two_grades_every_text_gets_the_same(spark, odd_docs, la
 def test_too_few_labels_to_tell_any_term_give_the_share_of_toxic_ones(spark, odd_docs):
     labels = spark.createDataFrame([(0, 0), (1, 0), (3, 0), (4, 1)], "doc_id long, grade int")
     scored = toxicity.score_toxicity(odd_docs, toxicity.train(odd_docs, labels, flag_levels=3))
-    assert [row.toxic_probability for row in scored.collect()] == pytest.approx([0.25] * len(ODD_ROWS), abs=1e-3)
+    # The null and the empty text are equal, so one of three different texts is toxic.
+    assert [row.toxic_probability for row in scored.collect()] == pytest.approx([1 / 3] * len(ODD_ROWS), abs=1e-3)
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
@@ -83,3 +84,22 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     truth = dict(read_rows(folder, "labels", "doc_id", "toxic"))
     false_alarms, recall = (mean(row.toxic for row in scored if truth.get(row.doc_id) == flag) for flag in (0, 1))
     assert len(model.thresholds) == 3 and recall > 0.88 and false_alarms < 0.01
+
+
+def test_copies_of_one_labelled_text_count_once(spark):
+    def fitted(copies: int) -> toxicity.SeverityModel:
+        graded = [*map(graded_text, range(600)), *[(1, f"{prose('copied', 200)} blorfish")] * copies]
+        docs = make_docs(spark, [(at, text) for at, (_, text) in enumerate(graded)])
+        labels = [(at, grade) for at, (grade, _) in enumerate(graded)]
+        return toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, grade int"))
+
+    assert fitted(300) == fitted(1)
+
+
+def test_a_saved_model_comes_back_unchanged_and_is_never_overwritten(spark, model, tmp_path):
+    path = str(tmp_path / "model.json")
+    toxicity.save_model(spark, model, path)
+
+    with pytest.raises(FileExistsError):
+        toxicity.save_model(spark, toxicity.SeverityModel([], [], [0], []), path)
+    assert toxicity.load_model(spark, path) == model

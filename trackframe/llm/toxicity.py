@@ -4,19 +4,21 @@ Spark finds the terms that go with severe grades in a bounded sample of the labe
 the sample's few such terms are collected to fit the model. Scoring is one pass without a shuffle.
 """
 
+import json
 import string
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackframe import storage
 from trackframe.llm.ordinal import exceedance, fit
 from trackframe.llm.terms import Terms, count_terms
 from trackframe.llm.texts import as_lists, batch_function, document_id, split_words, strings_at, utf8_bytes, whole_text
-from trackframe.workspace import stage
+from trackframe.workspace import new_token, stage
 
 MAX_TRAINING_DOCS = 100_000
 # A model has at most so many terms, and the training sample at most so many occurrences of them.
@@ -63,21 +65,23 @@ def train(
 ) -> SeverityModel:
     """Fit a model to ``labels``, which have a ``doc_id`` and a whole ``grade``, with 0 for harmless.
 
-    At most ``max_training_docs`` labelled documents are used, picked by a hash of their id. Where labels
-    only flag documents as 0 or 1, ``flag_levels`` parts the flagged ones into that many grades of about
-    equal size, by their scores in a first fit. Such grades rank the evidence; no person has judged them.
+    At most ``max_training_docs`` labelled documents are used, picked by a hash of their id. Equal texts of one
+    grade count once, so that the ordinary words of a much copied text don't pass for a sign of its grade.
+
+    Where labels only flag documents as 0 or 1, ``flag_levels`` parts the flagged ones into that many grades of
+    about equal size, by their scores in a first fit. Such grades rank the evidence; no person has judged them.
 
     Labels with a null id or grade, or without a document, are ignored, and of several for one id the highest
     counts. With fewer than two grades there is nothing to learn: the model gives every text the only grade, or 0.
     """
-    sample = stage(_training_sample(docs, labels, max_training_docs))
+    sample = _training_sample(docs, labels, max_training_docs)
     lowest, highest, mean, spread = sample.agg(*[f("grade") for f in (F.min, F.max, F.avg, F.stddev_pop)]).first()
     if lowest == highest:
         return SeverityModel([], [], [lowest or 0], [])
 
     terms = _severe_terms(sample, mean, spread)
     numbers = batch_function(lambda texts: _term_numbers(texts, terms).cast(pa.list_(pa.int32())), "array<int>")
-    examples = sample.select("doc_id", "grade", numbers("text").alias("terms")).distinct().toArrow().sort_by("doc_id")
+    examples = sample.select("example", "grade", numbers("text").alias("terms")).toArrow().sort_by("example")
     found, given = examples["terms"].combine_chunks(), examples["grade"].to_numpy()
     owners, features = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
     if (lowest, highest) == (0, 1) and flag_levels > 1:
@@ -89,6 +93,17 @@ def train(
     return SeverityModel(terms, weights.tolist(), grades.tolist(), thresholds.tolist())
 
 
+def save_model(spark: SparkSession, model: SeverityModel, path: str) -> None:
+    """Write the model as a JSON file, so that later deliveries are judged alike. An existing file is refused."""
+    if storage.exists(spark, path) or not storage.create_text(spark, path, json.dumps(asdict(model)), new_token()):
+        raise FileExistsError(f"{path} exists already")
+
+
+def load_model(spark: SparkSession, path: str) -> SeverityModel:
+    """The model that :func:`save_model` wrote."""
+    return SeverityModel(**json.loads(storage.read_text(spark, path)))
+
+
 def score_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
     """For each row: ``doc_id``, ``expected_severity``, ``toxic_probability``, the median ``grade`` and ``toxic``.
 
@@ -139,10 +154,14 @@ def _term_numbers(texts: pa.Array, terms: list[str]) -> pa.LargeListArray:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` different pairs of ``text`` and ``grade``, keyed by ``example``. No text is shuffled."""
     given = labels.select(document_id(), F.col("grade").cast("int")).dropna()
     chosen = given.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(limit)
     labelled = docs.select(document_id(), "text").join(F.broadcast(chosen), "doc_id")
-    return labelled.select("doc_id", "grade", whole_text())
+    keys = {"example": F.xxhash64("text", "grade"), "row": F.monotonically_increasing_id()}
+    rows = stage(labelled.select("grade", whole_text()).withColumns(keys))
+    firsts = stage(rows.groupBy("example").agg(F.min("row").alias("row")).orderBy("example").limit(limit))
+    return rows.join(F.broadcast(firsts), "row", "left_semi")
 
 
 def _severe_terms(sample: DataFrame, mean: float, spread: float) -> list[str]:
