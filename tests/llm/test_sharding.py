@@ -4,13 +4,14 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, make_docs, prose
 from trackframe.llm import queries
-from trackframe.llm.sharding import shard_documents
+from trackframe.llm.sharding import shard_documents, write_shards
 
 
 def check_placement(placed, rows, shards: int) -> list[int]:
@@ -64,3 +65,19 @@ def test_no_documents(no_docs):
     assert shard_documents(no_docs, ["lang"], 40).isEmpty()
     with pytest.raises(ValueError, match="dimension"):
         shard_documents(no_docs, [], 40)
+
+
+def test_each_shard_is_one_file_with_its_rows_in_the_order_of_their_slots(spark, no_docs, tmp_path):
+    docs = make_docs(spark, [*ODD_ROWS[-6:], *[(at, prose(at % 70, 30)) for at in range(200)]])
+    docs = docs.withColumn("a.b", F.lit(1))
+
+    written = write_shards(docs, str(tmp_path / "shards"), ["lang", "n_chars"], 3)
+
+    assert_same_rows(written.drop("shard"), docs.drop("shard"))
+    in_files = []
+    for shard in range(3):
+        (file,) = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
+        for slot, row in enumerate(pq.ParquetFile(file).read().to_pylist()):
+            in_files.append((row["doc_id"], zlib.crc32((row["text"] or "").encode()), shard, slot))
+    assert_same_rows(shard_documents(docs, ["lang", "n_chars"], 3).drop("size"), in_files)
+    assert write_shards(no_docs, str(tmp_path / "none"), ["lang"], 3).isEmpty()

@@ -22,6 +22,8 @@ from trackframe.operators.joins import lookup
 from trackframe.operators.numbering import with_row_index
 from trackframe.workspace import stage
 
+TARGET_BYTES = 1 << 30
+ROW_BYTES = 16
 # A row's key in a dimension is its coordinate, followed by bits that order the rows that tie there.
 COORDINATES = 1 << 22
 TIE_BITS = 40
@@ -65,8 +67,8 @@ def shard_documents(
     docs: DataFrame,
     dimensions: Sequence[str],
     shards: int | None = None,
-    target_bytes: int = 1 << 30,
-    row_bytes: int = 16,
+    target_bytes: int = TARGET_BYTES,
+    row_bytes: int = ROW_BYTES,
 ) -> DataFrame:
     """Give each row a ``shard`` and a ``slot`` in it, both from 0, beside ``doc_id``, ``size`` and ``text_crc32``.
 
@@ -79,19 +81,52 @@ def shard_documents(
     Shard sizes differ from their mean by about that much at most. Repeated rows and null ids each get a
     slot, though equal texts with equal ids are never parted. With few rows, some shards stay empty.
     """
+    placed, shards = _place(docs, dimensions, shards, target_bytes, row_bytes)
+    counts = dict(placed.groupBy("shard").count().collect())
+    first_rows = accumulate((counts.get(shard, 0) for shard in range(shards)), initial=0)
+    numbered = with_row_index(placed.drop("group"), ["shard", "doc_id", "text_crc32"])
+    slot = F.col("row_index") - constant_array(first_rows, "long")[F.col("shard")]
+    return numbered.select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"))
+
+
+def write_shards(
+    docs: DataFrame,
+    path: str,
+    dimensions: Sequence[str],
+    shards: int | None = None,
+    target_bytes: int = TARGET_BYTES,
+    row_bytes: int = ROW_BYTES,
+) -> DataFrame:
+    """Write the shards of :func:`shard_documents` below a new ``path``, and return the rows as written.
+
+    Each shard that has rows is one Parquet file in the folder ``shard=<number>``, with the rows in the order
+    of their slots. All columns are kept, but for an earlier one named ``shard``.
+    """
+    placed, shards = _place(docs, dimensions, shards, target_bytes, row_bytes)
+    identity = ["doc_id", "group"]
+    places = stage(placed.groupBy(*identity, "text_crc32", "shard").count())
+    rows = docs.select(document_id(), F.xxhash64(whole_text()).alias("group"), F.struct("*").alias("doc"))
+    ordered = (
+        lookup(rows, places, identity, "inner", row_count="count")
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("shard", "doc_id", "text_crc32")
+        .select(*[F.col("doc")[name].alias(name) for name in docs.drop("shard").columns], "shard")
+    )
+    ordered.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(ordered.schema).parquet(path)
+
+
+def _place(
+    docs: DataFrame, dimensions: Sequence[str], shards: int | None, target_bytes: int, row_bytes: int
+) -> tuple[DataFrame, int]:
+    """Each row's description with its ``shard``, and the number of shards."""
     if not dimensions or (shards is not None and shards < 1):
         raise ValueError("Sharding needs at least one dimension and one shard")
     rows = stage(_describe(docs, dimensions, row_bytes))
     total, largest, spans = rows.agg(F.sum("size"), F.max("size"), _spans("point", len(dimensions))).first()
     shards = shards or math.ceil((total or 1) / target_bytes)
     keyed = stage(_with_keys(rows, spans, max(largest or 0, WHOLE_GROUP_SHARE * (total or 0) / shards)))
-    placed = keyed.withColumn("shard", _route(_grow_tree(keyed, len(dimensions), shards)))
-
-    counts = dict(placed.groupBy("shard").count().collect())
-    first_rows = accumulate((counts.get(shard, 0) for shard in range(shards)), initial=0)
-    numbered = with_row_index(placed.drop("keys"), ["shard", "doc_id", "text_crc32"])
-    slot = F.col("row_index") - constant_array(first_rows, "long")[F.col("shard")]
-    return numbered.select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"))
+    return keyed.withColumn("shard", _route(_grow_tree(keyed, len(dimensions), shards))).drop("keys"), shards
 
 
 def _describe(docs: DataFrame, dimensions: Sequence[str], row_bytes: int) -> DataFrame:
@@ -132,7 +167,7 @@ def _with_keys(rows: DataFrame, spans: Sequence[Sequence[float | None]], whole_g
 
     keys = F.array(*[key(dimension, *span) for dimension, span in enumerate(spans)])
     grouped = lookup(rows.drop("point"), stage(groups), ["group"], "inner", row_count="copies")
-    return grouped.select("doc_id", "size", "text_crc32", keys.alias("keys"))
+    return grouped.select("doc_id", "size", "text_crc32", "group", keys.alias("keys"))
 
 
 def _grow_tree(rows: DataFrame, dimensions: int, shards: int) -> Tree:
