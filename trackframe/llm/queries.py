@@ -104,7 +104,7 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts by kind, a digest of those that the patterns find, and all spans."""
+    """Each document's secrets: counts by kind, a digest of the patterns' whole matches, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -116,7 +116,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
 
-    return secret_scan.find_secrets(documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *map(counted, secret_scan.PATTERNS),
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

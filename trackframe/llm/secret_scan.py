@@ -78,17 +78,16 @@ class Scanner:
         primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, primer, write_content_size=False)
 
-    def spans(self, text: str) -> list[Span]:
-        """All secrets, by start and then in the order of ``KINDS``."""
-        known = [
-            Span(kind, *match.span(pattern.groups))
-            for kind, (pattern, least) in PATTERNS.items()
-            for match in pattern.finditer(text)
-            if len(match[pattern.groups]) >= least
-        ]
+    def spans(self, text: str, whole_matches: bool = False) -> list[Span]:
+        """All secrets, by start and then in the order of ``KINDS``. See :func:`find_secrets` for ``whole_matches``."""
+        known = []
         unreported = bytearray(b"\1") * len(text)
-        for _, start, end in known:
-            unreported[start:end] = bytes(end - start)
+        for kind, (pattern, least) in PATTERNS.items():
+            for match in pattern.finditer(text):
+                start, end = match.span(pattern.groups)
+                if end - start >= least:
+                    known.append(Span(kind, match.start() if whole_matches else start, end))
+                    unreported[start:end] = bytes(end - start)
         novel = [span for span in self._novel_spans(text) if 1 in unreported[span.start : span.end]]
         return sorted(known + novel, key=lambda span: span.start)
 
@@ -126,9 +125,14 @@ def identifier_dictionary(identifiers: Sequence[str] = COMMON_IDENTIFIERS) -> by
     return dictionary
 
 
-def find_secrets(docs: DataFrame, identifiers: Sequence[str] = COMMON_IDENTIFIERS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, identifiers: Sequence[str] = COMMON_IDENTIFIERS, whole_matches: bool = False
+) -> DataFrame:
     """``doc_id`` and the array ``spans`` of each row, with the fields of :class:`Span`.
 
+    The span of an assignment is its value, the part that is redacted. With ``whole_matches`` it starts
+    at the keyword instead, such as ``password``; the same secrets are found either way.
+
     Add a code base's own vocabulary to ``identifiers`` to have fewer of its names reported. Spans of
     different kinds may overlap. A null or empty text has none. Repeated rows and null ids each get
     their row; other columns are left out.
@@ -136,7 +140,8 @@ def find_secrets(docs: DataFrame, identifiers: Sequence[str] = COMMON_IDENTIFIER
     dictionary = identifier_dictionary(identifiers)
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(map(Scanner(dictionary).spans, texts.to_pylist()), pa.list_(SPAN_TYPE))
+        scanner = Scanner(dictionary)
+        return pa.array([scanner.spans(text, whole_matches) for text in texts.to_pylist()], pa.list_(SPAN_TYPE))
 
     spans = batch_function(scan, "array<struct<kind string, start long, end long>>")
     return docs.select(document_id(), spans(whole_text()).alias("spans"))
