@@ -1,18 +1,23 @@
 """The dashboard's results are those of the single queries, and are published all or not at all."""
 
+import math
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import song_file, tar, write_tree
 from tests.collections_built import write_collection
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, rows_of, run_sql
 from trackframe.errors import SourceError, StaleResultsError
 from trackframe.jobs import dashboard, ingest
+from trackframe.plans import audio, trends
+from trackframe.plans.tally import tally
 from trackframe.queries import inputs, loads, sql
-from trackframe.schemas import SONG_FIELDS
+from trackframe.schemas import SCORE, SONG_FIELDS
 from trackframe.sources.collection import read_table
-from trackframe.sources.versions import current
+from trackframe.sources.versions import Draft, current
 
 
 def expected_totals(data_dir: str) -> dict[str, tuple]:
@@ -41,6 +46,49 @@ def test_refresh_equals_a_fresh_build(spark, data_dir, tmp_path):
     assert_same_rows(loads.dashboard_refresh(spark, data_dir), expected)
 
 
+def test_a_refresh_merges_once_and_grouped_results_share_a_pass(spark, sample_dir, tmp_path, monkeypatch, capsys):
+    dashboard.build_dashboard_from_records(inputs.raw_records(spark, sample_dir), tmp_path)
+    written, replace = {}, Draft.replace
+    monkeypatch.setattr(Draft, "replace", lambda self, name, rows: replace(self, name, written.setdefault(name, rows)))
+
+    dashboard.refresh_dashboard(read_table(spark, sample_dir, "song_deliveries"), tmp_path)
+
+    plans = {name: plan_of(written[name], capsys) for name in dashboard.RESULTS}
+    assert [name for name, plan in plans.items() if "LeftAnti" in plan] == []
+    grouped = [name for name in plans if written[name].inputFiles() == written["yearly_peak"].inputFiles()]
+    assert len(grouped) == 7
+    assert not any("Exchange" in plans[name] for name in grouped)
+
+
+@pytest.mark.parametrize("collection", ["awkward_dir", "bare_dir", "empty_dir"])
+def test_refreshed_results_equal_the_single_reports_row_by_row(spark, request, tmp_path, collection):
+    folder = request.getfixturevalue(collection)
+    records = inputs.raw_records(spark, folder)
+    built = dashboard.build_dashboard_from_records(records.union(records), tmp_path)
+    assert built.read("overview").first().file_count == 2 * records.count()
+
+    refreshed = dashboard.refresh_dashboard(read_table(spark, folder, "song_deliveries"), tmp_path)
+
+    for name, result in dashboard.RESULTS.items():
+        assert rows_of(refreshed.read(name).drop("file_count")) == rows_of(result.build(refreshed.read(ingest.SONGS)))
+
+
+def test_a_tally_keeps_missing_values_and_band_edges_apart(spark):
+    # Made-up songs with every mix of missing, impossible and borderline values.
+    measures = [None, math.nan, math.inf, -1.0, 0.0, 0.1, 20.0, 59.99, 60.0, 2.0**31 - 1, 2.0**31]
+    mixes = product([None, 0.0, 0.4999, 0.5, 1.0], [None, 1990], measures, [None, 0, 99])
+    values = [(score, year, measure, measure, code, 1, code) for score, year, measure, code in mixes]
+    schema = f"{SCORE} double, year int, tempo double, duration double, key int, mode int, time_signature int"
+    songs = spark.createDataFrame([*values, (None, 2000, 500.0, 500.0, 3, None, None)], schema).coalesce(1)
+
+    for name, build in dashboard.FROM_TALLY.items():
+        found, expected = build(tally(songs)), dashboard.RESULTS[name].build(songs)
+        assert (found.dtypes, rows_of(found)) == (expected.dtypes, rows_of(expected))
+    for report, setting in ((audio.tempo_bands, 10), (trends.popular_by_year, 0.8)):
+        with pytest.raises(ValueError, match="A tally"):
+            report(tally(songs), setting, tallied=True)
+
+
 def test_build_from_an_inbox_of_archives(spark, data_dir, tmp_path):
     archives = {row["archive_path"]: row["content"] for row in brute_force.table_rows(data_dir, "song_archives")}
     files = brute_force.archived_files(archives)

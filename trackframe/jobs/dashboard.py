@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackframe.jobs.ingest import DECODED, REJECTS, SONGS, load_songs, merge_versions
@@ -13,11 +13,13 @@ from trackframe.jobs.unpack import staged_files, unpack_archives
 from trackframe.operators.projections import union_by_name
 from trackframe.plans import audio, catalog, rankings, summaries, trends
 from trackframe.plans.songs import VERSION_COLUMNS, clean_records, song_table
+from trackframe.plans.tally import tally
 from trackframe.schemas import PEAK_SCORE, SCORE
 from trackframe.session import run_concurrently
 from trackframe.sources.archives import is_archive_path
 from trackframe.sources.trees import files_to_decode
 from trackframe.sources.versions import Draft, Version, publish
+from trackframe.workspace import stage
 
 # The files that came as records or deliveries. Those that the dashboard read itself are in DECODED.
 GIVEN_FILES = "given_files"
@@ -47,6 +49,17 @@ RESULTS = {
     "audio_scatter": Result(audio.audio_scatter, None),
 }
 
+# The results that can be built from a tally, and so share one pass over the songs.
+FROM_TALLY = {
+    "yearly_peak": trends.yearly_peak,
+    "popular_by_year": partial(trends.popular_by_year, tallied=True),
+    "key_distribution": partial(audio.key_distribution, tallied=True),
+    "mode_distribution": partial(audio.mode_distribution, tallied=True),
+    "time_signature_distribution": partial(audio.time_signature_distribution, tallied=True),
+    "tempo_bands": partial(audio.tempo_bands, tallied=True),
+    "duration_bands": partial(audio.duration_bands, tallied=True),
+}
+
 
 def build_dashboard(spark: SparkSession, source: str, target: str) -> Version:
     """Load a tree of song files or a tar archive of them, and publish its song table and all results."""
@@ -65,7 +78,8 @@ def build_dashboard_from_archives(
 def _build_from_files(files: DataFrame, target: str) -> Version:
     with publish(files.sparkSession, target) as draft:
         draft.retire(GIVEN_FILES)
-        _write_results(draft, load_songs(draft, files).file_count)
+        file_count = load_songs(draft, files).file_count
+        _write_results(draft, draft.read(SONGS), file_count)
     return draft
 
 
@@ -73,8 +87,10 @@ def build_dashboard_from_records(records: DataFrame, target: str) -> Version:
     """:func:`build_dashboard` for files that are already decoded, one raw record each."""
     with publish(records.sparkSession, target) as draft:
         draft.retire(DECODED, REJECTS)
-        draft.replace(SONGS, song_table(records))
-        _write_results(draft, draft.replace(GIVEN_FILES, records.select("source_file")).count())
+        songs = draft.replace(SONGS, song_table(records))
+        written = Observation()
+        draft.replace(GIVEN_FILES, records.select("source_file").observe(written, F.count("*").alias("files")))
+        _write_results(draft, songs, written.get["files"])
     return draft
 
 
@@ -89,7 +105,8 @@ def refresh_dashboard(deliveries: DataFrame, target: str) -> Version:
         draft.compact(GIVEN_FILES)
 
         merge_versions(draft, SONGS, clean_records(deliveries, VERSION_COLUMNS))
-        _write_results(draft, file_count)
+        # Reading the songs now joins their base with its deltas. Unstaged, every result would repeat that join.
+        _write_results(draft, stage(draft.read(SONGS)), file_count)
     return draft
 
 
@@ -124,11 +141,12 @@ def compare_dashboards(before: Version, after: Version) -> DataFrame:
     return earlier.join(later, "result").select("result", "rows_before", "rows_after", "sum_before", "sum_after")
 
 
-def _write_results(draft: Draft, file_count: int) -> None:
-    songs = draft.read(SONGS)
+def _write_results(draft: Draft, songs: DataFrame, file_count: int) -> None:
+    # The tally has a row per year, code or band, however many songs there are. In one partition it needs no shuffle.
+    groups = stage(tally(songs)).coalesce(1)
 
     def write(name: str) -> None:
-        rows = RESULTS[name].build(songs)
+        rows = FROM_TALLY[name](groups) if name in FROM_TALLY else RESULTS[name].build(songs)
         if name == "overview":
             rows = rows.withColumn("file_count", F.lit(file_count).cast("bigint"))
         draft.replace(name, rows)

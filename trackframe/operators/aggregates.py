@@ -9,9 +9,12 @@ from trackframe.functions.numbers import band_start
 from trackframe.operators.filters import filter_positive, filter_present
 
 
-def value_counts(rows: DataFrame, name: str, count: str) -> DataFrame:
-    """One row for each value of a column, null included, with its number of rows under ``count``."""
-    return rows.groupBy(name).agg(F.count("*").alias(count))
+def value_counts(rows: DataFrame, name: str, count: str, total: Column | None = None) -> DataFrame:
+    """One row for each value of a column, null included, with its number of rows under ``count``.
+
+    For rows that hold counts themselves, ``total`` is the aggregate that adds those up.
+    """
+    return rows.groupBy(name).agg((F.count("*") if total is None else total).alias(count))
 
 
 def histogram(rows: DataFrame, name: str, width: int, *measures: Column) -> DataFrame:

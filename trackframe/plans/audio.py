@@ -13,6 +13,7 @@ from trackframe.operators.projections import label_codes
 from trackframe.operators.quantiles import exact_quantile
 from trackframe.operators.sampling import repeatable_sample
 from trackframe.plans.catalog import DECIMALS, displayed
+from trackframe.plans.tally import BAND_WIDTHS, mean_score, song_count
 from trackframe.schemas import AUDIO_FEATURES, MEAN_SCORE, SCORE
 
 MAJOR, MINOR = 1, 0
@@ -60,46 +61,49 @@ def exact_medians(songs: DataFrame, features: Sequence[str] = ("tempo", "duratio
     return summary_rows(found, map(line, features))
 
 
-def _songs_per_code(songs: DataFrame, name: str) -> DataFrame:
-    return value_counts(filter_present(songs, name), name, "song_count")
+def _songs_per_code(songs: DataFrame, name: str, tallied: bool) -> DataFrame:
+    return value_counts(filter_present(songs, name), name, "song_count", song_count(tallied))
 
 
-def _named_codes(songs: DataFrame, name: str, names: Sequence[str]) -> DataFrame:
-    counts = label_codes(_songs_per_code(songs, name), name, dict(enumerate(names)))
+def _named_codes(songs: DataFrame, name: str, names: Sequence[str], tallied: bool) -> DataFrame:
+    counts = label_codes(_songs_per_code(songs, name, tallied), name, dict(enumerate(names)))
     return counts.orderBy(F.desc("song_count"), name)
 
 
-def key_distribution(songs: DataFrame) -> DataFrame:
+def key_distribution(songs: DataFrame, tallied: bool = False) -> DataFrame:
     """Songs per key code, most frequent first. Each unknown code keeps its own row."""
-    return _named_codes(songs, "key", labels.KEY_NAMES)
+    return _named_codes(songs, "key", labels.KEY_NAMES, tallied)
 
 
-def mode_distribution(songs: DataFrame) -> DataFrame:
+def mode_distribution(songs: DataFrame, tallied: bool = False) -> DataFrame:
     """Songs per mode code, most frequent first. Each unknown code keeps its own row."""
-    return _named_codes(songs, "mode", labels.MODE_NAMES)
+    return _named_codes(songs, "mode", labels.MODE_NAMES, tallied)
 
 
-def time_signature_distribution(songs: DataFrame) -> DataFrame:
+def time_signature_distribution(songs: DataFrame, tallied: bool = False) -> DataFrame:
     """Songs per number of beats in a bar, in that order."""
     name = "time_signature"
-    counts = _songs_per_code(songs, name)
+    counts = _songs_per_code(songs, name, tallied)
     return counts.withColumn(f"{name}_label", labels.time_signature_label(name)).orderBy(name)
 
 
-def _bands(songs: DataFrame, name: str, width: int, label: Callable[[str, int], Column]) -> DataFrame:
-    bands = histogram(songs, name, width, F.count("*").alias("song_count"), F.avg(SCORE).alias(MEAN_SCORE))
+def _bands(songs: DataFrame, name: str, width: int, label: Callable[[str, int], Column], tallied: bool) -> DataFrame:
+    if tallied and width != BAND_WIDTHS[name]:
+        raise ValueError(f"A tally holds only {name} bands of width {BAND_WIDTHS[name]}")
+    measures = song_count(tallied).alias("song_count"), mean_score(tallied).alias(MEAN_SCORE)
+    bands = histogram(songs, name, width, *measures)
     start = bands.columns[0]
     return displayed(bands).withColumn(f"{name}_band_label", label(start, width)).orderBy(start)
 
 
-def tempo_bands(songs: DataFrame, width: int = 20) -> DataFrame:
+def tempo_bands(songs: DataFrame, width: int = BAND_WIDTHS["tempo"], tallied: bool = False) -> DataFrame:
     """Songs and their mean score per band of ``width`` beats a minute."""
-    return _bands(songs, "tempo", width, labels.tempo_band_label)
+    return _bands(songs, "tempo", width, labels.tempo_band_label, tallied)
 
 
-def duration_bands(songs: DataFrame, width: int = 60) -> DataFrame:
+def duration_bands(songs: DataFrame, width: int = BAND_WIDTHS["duration"], tallied: bool = False) -> DataFrame:
     """Songs and their mean score per band of ``width`` seconds."""
-    return _bands(songs, "duration", width, labels.duration_band_label)
+    return _bands(songs, "duration", width, labels.duration_band_label, tallied)
 
 
 def audio_scatter(

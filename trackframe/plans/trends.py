@@ -10,6 +10,7 @@ from trackframe.operators.aggregates import value_counts
 from trackframe.operators.filters import filter_present
 from trackframe.plans.catalog import displayed
 from trackframe.plans.songs import clean_records, dedup_songs, scored_dated, song_table
+from trackframe.plans.tally import song_count
 from trackframe.schemas import PEAK_SCORE, POPULAR_SCORE, SCORE
 
 
@@ -23,10 +24,12 @@ def yearly_peak(songs: DataFrame) -> DataFrame:
     return displayed(peak_per_year(songs)).orderBy("year")
 
 
-def popular_by_year(songs: DataFrame, threshold: float = POPULAR_SCORE) -> DataFrame:
+def popular_by_year(songs: DataFrame, threshold: float = POPULAR_SCORE, tallied: bool = False) -> DataFrame:
     """The number of songs whose unrounded score reaches ``threshold``, for each year that has any."""
+    if tallied and threshold != POPULAR_SCORE:
+        raise ValueError(f"A tally counts popular songs only from a score of {POPULAR_SCORE}")
     popular = filter_present(songs, "year").where(F.col(SCORE) >= threshold)
-    return value_counts(popular, "year", "popular_song_count").orderBy("year")
+    return value_counts(popular, "year", "popular_song_count", song_count(tallied)).orderBy("year")
 
 
 def year_trends(rows: DataFrame, threshold: float = POPULAR_SCORE, by: Sequence[str] = ()) -> DataFrame:
