@@ -3,9 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
+from trackframe import workspace
+from trackframe.operators.neighbours import nearest_neighbours
 from trackframe.plans import models
+from trackframe.plans.songs import dedup_songs
 from trackframe.queries import inputs, sql
 from trackframe.schemas import AUDIO_FEATURES
 
@@ -46,3 +50,41 @@ def test_fewer_songs_than_neighbours_and_constant_features(spark, tempos):
     paths = [f"{number}.h5" for number in range(len(tempos))]
     songs = pd.DataFrame({"source_file": paths, "tempo": tempos, "duration": 60.0, "loudness": -5.0})
     check(models.similar_songs(spark.createDataFrame(songs)), songs)
+
+
+def test_only_sounds_points_and_one_list_per_point_are_staged(spark, monkeypatch):
+    songs = pd.DataFrame(np.random.default_rng(1).uniform(1, 200, (2000, 3)), columns=FEATURES)
+    songs["source_file"] = songs.index.astype(str)
+    staged, stage_all = [], workspace.stage_all
+    monkeypatch.setattr(workspace, "stage_all", lambda *given: staged.append(stage_all(*given)) or staged[-1])
+
+    check(models.similar_songs(spark.createDataFrame(songs)), songs)
+
+    assert sum(table.count() for table in staged) == 3 * len(songs)
+
+
+def test_missing_features_repeated_ids_and_both_zeros(spark):
+    # Made-up records: "b" and "d" repeat an id, "e" to "g" aren't fully measured, and "a" and "h" sound the same.
+    records = [
+        ("a", "one", 90.0, 60.0, -0.0),
+        ("b", "one", 95.0, 60.0, -1.0),
+        ("c", None, 120.0, 80.0, -3.0),
+        ("d", None, 121.0, 80.0, -3.0),
+        ("e", "two", None, 60.0, -1.0),
+        ("f", "three", 90.0, 0.0, -1.0),
+        ("g", "four", 90.0, 60.0, np.inf),
+        ("h", "five", 90.0, 60.0, 0.0),
+    ]
+    songs = dedup_songs(spark.createDataFrame(records, ["source_file", "song_id", *FEATURES]))
+    check(models.similar_songs(songs), songs.toPandas())
+    assert models.similar_songs(songs.where(F.isnull("tempo"))).collect() == []
+
+
+def test_equally_near_rows_of_two_cells_are_ranked_by_identity(spark, many_partitions):
+    line = spark.range(600).withColumn("x", F.col("id").cast("double"))
+    expected = [
+        (own, rank, other, float(distance))
+        for own in range(600)
+        for rank, (distance, other) in enumerate(sorted((abs(own - n), n) for n in range(600))[1:3], start=1)
+    ]
+    assert_same_rows(nearest_neighbours(line, "id", ["x"], 2), expected)

similar_songs: keep one neighbour list per point

Symptom: similar_songs read 17.9 million rows for 800,000 records and shuffled ten times its input.
Evidence: the search in a point's own cell stored six rows per point, which were read twice, ranked again and grouped back into lists. The sounds and the points were each staged twice, and the points were shuffled twice to meet themselves.
Fix: carry each point through as one row. Its cell's search gives the finished list, and only songs of other cells that lie within its reach are ranked and merged in. The two repeated staging steps are gone.
Effect: at 1 GB of input CPU 1114 -> 943 s, shuffle 6.62 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.25 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 470 -> 219 MB; at 6 GB of input CPU 4825 -> 3876 s, shuffle 38.83 -> 19.36 GB, spill 0.00 -> 0.00 GB, read 17.71 -> 13.47 GB, longest task 40 -> 61 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 1080 -> 866 s, shuffle 6.62 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.23 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 470 -> 219 MB.

@@ -12,11 +12,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackframe.operators import nearest_points
-from trackframe.operators.joins import lookup, shuffle_partitions
+from trackframe.operators.joins import lookup, null_safe_join, shuffle_partitions
 from trackframe.operators.nearest_points import box_distance, build_tree, by_leaf, nearest
 from trackframe.operators.ranking import top_k
 from trackframe.workspace import stage, stage_counted
@@ -30,30 +30,44 @@ POINTS_PER_CELL = 250_000
 SAMPLE_PER_CELL = 64
 
 
-def nearest_neighbours(rows: DataFrame, identity: str, features: Sequence[str], k: int) -> DataFrame:
+def nearest_neighbours(
+    rows: DataFrame, identity: str, features: Sequence[str], k: int, stored: bool = False
+) -> DataFrame:
     """For each row, its ``k`` nearest others by Euclidean distance, or all others if there are fewer.
 
     ``identity`` must be unique and the ``features`` finite. Which of several equally near rows are taken
     is open. Columns: ``identity``, ``rank`` from 1, ``neighbour`` and ``distance``.
+    The rows are read several times, so they are staged unless they are already ``stored``.
     """
-    rows = stage(rows.select(identity, *features))
+    rows = rows.select(identity, *features)
+    if not stored:
+        rows = stage(rows)
     # A row is among the nearest of its own point, so one more is sought. No point has to offer more rows than that.
     sought = k + 1
-    offered = top_k(rows, [identity], sought, by=features)
-    points, count = stage_counted(offered.groupBy(*features).agg(F.collect_list(identity).alias("members")))
-    points = stage(_with_cells(points, features, count))
+    points, count = stage_counted(_points(rows, identity, features, sought))
+    at_home = stage(_search(_with_cells(points, features, count), features, sought))
 
-    at_home = stage(_search(points, points, features, sought))
-    found = at_home.union(_search(_visits(at_home, points, features), points, features, sought))
-    candidates = found.select(*features, F.explode("members").alias("neighbour"), "distance")
-    closest = top_k(candidates, ["distance", "neighbour"], sought, by=features).groupBy(*features)
-    lists = closest.agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("closest"))
+    both = null_safe_join(at_home, _found_abroad(at_home, features, sought), features, "left")
+    closest = F.coalesce(_first(F.concat("closest", "abroad"), sought), "closest")
+    lists = both.select(*features, closest.alias("closest"))
 
     others = F.slice(F.filter("closest", lambda near: near["neighbour"] != F.col(identity)), 1, k)
     listed = lookup(rows, lists, features, "inner").select(identity, F.posexplode(others).alias("place", "near"))
     return listed.select(identity, (F.col("place") + 1).alias("rank"), "near.neighbour", "near.distance")
 
 
+def _points(rows: DataFrame, identity: str, features: Sequence[str], k: int) -> DataFrame:
+    """Each distinct point with its first ``k`` identities as ``members``."""
+    offered = top_k(rows, [identity], k, by=features)
+    # This window shares the ranking's shuffle. Grouping by floating-point columns would add another.
+    gathered = offered.withColumn("members", F.collect_list(identity).over(Window.partitionBy(*features)))
+    return gathered.where(F.col("rank") == 1).select(*features, "members")
+
+
+def _first(candidates: Column, k: int) -> Column:
+    return F.slice(F.sort_array(candidates), 1, k)
+
+
 def _coordinates(rows: pa.Table | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in features])
 
@@ -73,29 +87,47 @@ def _with_cells(points: DataFrame, features: Sequence[str], count: int) -> DataF
     return points.mapInArrow(place, points.withColumn("cell", F.lit(None).cast("int")).schema)
 
 
-def _search(queries: DataFrame, points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
-    """Each query with the ``members`` and ``distance`` of the ``k`` nearest points in its ``cell``.
+def _search(points: DataFrame, features: Sequence[str], k: int, queries: DataFrame | None = None) -> DataFrame:
+    """Each query with the ``distance`` and ``neighbour`` of the ``k`` members of its ``cell`` that are ``closest``.
 
-    One of a query's rows has the ``reach`` beyond which no point can be nearer than these.
+    No point beyond its ``reach`` can be nearer than these. Without ``queries``, the points are their own.
     """
 
     def search_cell(asking: pa.Table, held: pa.Table) -> pa.Table:
         found, distances = nearest(_coordinates(asking, features), _coordinates(held, features), k)
         rows, places = np.nonzero(np.isfinite(distances))
-        reach = pa.array(distances[rows, -1], mask=places > 0)
-        near = [held["members"].take(found[rows, places]), distances[rows, places], reach]
-        return pa.table([*asking.take(rows).columns, *near], schema.names)
-
-    asked = queries.select(*[F.col(name).alias(name) for name in ("cell", *features)])
-    unknown = F.lit(None).cast("double")
-    schema = points.select("cell", *features, "members", unknown.alias("distance"), unknown.alias("reach")).schema
-    return asked.groupBy("cell").cogroup(points.groupBy("cell")).applyInArrow(search_cell, schema)
-
-
-def _visits(at_home: DataFrame, points: DataFrame, features: Sequence[str]) -> DataFrame:
+        members = held["members"].combine_chunks().take(found[rows, places])
+        owners = members.value_parent_indices().to_numpy()
+        rows, places = rows[owners], places[owners]
+        near = pa.StructArray.from_arrays([distances[rows, places], members.flatten()], ["distance", "neighbour"])
+        closest = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(asking) + 1)), near)
+        return pa.table([*asking.columns, closest, distances[:, -1]], schema.names)
+
+    points = points.select("cell", *features, "members")
+    kind = points.schema["members"].dataType.elementType.simpleString()
+    added = {"closest": f"array<struct<distance: double, neighbour: {kind}>>", "reach": "double"}
+    asked = points if queries is None else queries
+    schema = asked.withColumns({name: F.lit(None).cast(added[name]) for name in added}).schema
+    if queries is None:
+        searched = points.groupBy("cell").applyInArrow(lambda held: search_cell(held, held), schema)
+    else:
+        searched = queries.groupBy("cell").cogroup(points.groupBy("cell")).applyInArrow(search_cell, schema)
+    return searched.withColumn("closest", _first(F.col("closest"), k))
+
+
+def _found_abroad(at_home: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    """The points that have members of other cells within their reach, with the nearest ``k`` of those as ``abroad``."""
+    visitors = _visits(at_home, features).withColumnRenamed("reach", "home_reach")
+    found = _search(at_home, features, k, visitors).select(*features, "home_reach", F.inline("closest"))
+    in_reach = found.where(F.col("distance") <= F.col("home_reach"))
+    closest = top_k(in_reach, ["distance", "neighbour"], k, by=features).groupBy(*features)
+    return closest.agg(F.collect_list(F.struct("distance", "neighbour")).alias("abroad"))
+
+
+def _visits(at_home: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each point once for every other ``cell`` whose bounding box is within its reach."""
     corners = [F.array(*map(edge, features)) for edge in (F.min, F.max)]
-    boxes = points.groupBy("cell").agg(*corners).collect()
+    boxes = at_home.groupBy("cell").agg(*corners).collect()
     cells, lows, highs = (np.array([box[at] for box in boxes]) for at in range(3))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,5 +138,5 @@ def _visits(at_home: DataFrame, points: DataFrame, features: Sequence[str]) -> D
                 visitors = batch.filter(within_reach & (home != cells[near]))
                 yield visitors.set_column(0, "cell", pa.array(np.full(len(visitors), cells[near], np.int32)))
 
-    reaching = at_home.where(F.isnotnull("reach")).select("cell", *features, "reach")
+    reaching = at_home.select("cell", *features, "reach")
     return reaching.mapInArrow(visit, reaching.schema)

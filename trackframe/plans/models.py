@@ -75,7 +75,7 @@ def similar_songs(songs: DataFrame, k: int = 5) -> DataFrame:
     sounds = stage(_measured(songs).select("source_file", *AUDIO_FEATURES))
     spreads = sounds.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in AUDIO_FEATURES]).first()
     scaled = {name: F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(AUDIO_FEATURES, spreads)}
-    found = nearest_neighbours(sounds.withColumns(scaled), "source_file", AUDIO_FEATURES, k)
+    found = nearest_neighbours(sounds.withColumns(scaled), "source_file", AUDIO_FEATURES, k, stored=True)
     return found.withColumnRenamed("neighbour", "similar_file")
 
 
