@@ -33,7 +33,7 @@ class Result(NamedTuple):
 
 # The slowest come first, so that the others run in their shadow.
 RESULTS = {
-    "sorted_catalog": Result(catalog.sorted_catalog, SCORE),
+    "sorted_catalog": Result(partial(catalog.sorted_catalog, stored=True), SCORE),
     "top_artists": Result(partial(rankings.top_artists, stored=True), PEAK_SCORE),
     "overview": Result(summaries.overview, "song_count"),
     "audio_overview": Result(audio.audio_overview, "songs_with_tempo"),

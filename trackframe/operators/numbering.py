@@ -5,19 +5,27 @@ A row's position is then its place in its partition plus the sizes of all earlie
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trackframe.functions.columns import column, constant_array
+from trackframe.functions.numbers import unit_hash
 from trackframe.operators.joins import null_safe_join, shuffle_partitions
 from trackframe.operators.ranking import Order
 from trackframe.workspace import checkpoint
 
 RANGE = "_range"
 PLACE_IN_RANGE = "_place_in_range"
+_KEY = "_range_key"
+
+# The share of the rows that places the edges of ranges. It shares out the work and changes no result.
+SAMPLE_FRACTION = 0.01
+# A range spans about this many sampled rows at least, so a small table gets few ranges.
+SAMPLE_PER_RANGE = 100
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -25,27 +33,61 @@ _PLACE_MASK = (1 << 33) - 1
 _MAX_RANGES = 1_000_000
 
 
-def sorted_ranges(rows: DataFrame, order: Order) -> tuple[DataFrame, dict[int, int]]:
+def into_ranges(rows: DataFrame, key: Column, identity: str) -> DataFrame:
+    """The rows in partitions that are ascending ranges of ``key``, a struct of flags, numbers and text.
+
+    Spark's own range shuffle computes its whole input twice, the first time only to sample it. This sample
+    is a filter on the unique ``identity``, which Spark applies before any earlier shuffle by that column.
+    """
+    keyed = rows.withColumn(_KEY, key)
+    starts = _range_starts(keyed.where(unit_hash(identity, seed=0) < SAMPLE_FRACTION).select(_KEY))
+    if not starts:
+        return rows.repartitionByRange(key)
+
+    # A binary search for the last start that isn't above the row's key.
+    edges = constant_array(starts, keyed.schema[_KEY].dataType.simpleString())
+    placed = keyed.withColumn(RANGE, F.lit(0))
+    for power in reversed(range(len(starts).bit_length())):
+        further = F.col(RANGE) + 2**power
+        placed = placed.withColumn(RANGE, F.when(F.get(edges, further) <= F.col(_KEY), further).otherwise(F.col(RANGE)))
+    return placed.drop(_KEY).repartitionById(len(starts), RANGE).drop(RANGE)
+
+
+def _range_starts(sample: DataFrame) -> list[dict]:
+    """The first keys of equal ranges of the sample, in order. Only one key per shuffle partition is collected."""
+    grouped = sample.repartitionByRange(shuffle_partitions(sample), _KEY).groupBy(F.spark_partition_id())
+    parts = sorted(grouped.agg(F.min(_KEY).alias("start"), F.count("*").alias("size")).collect())
+    if not parts:
+        return []
+    parts_per_range = math.ceil(SAMPLE_PER_RANGE * len(parts) / sum(part.size for part in parts))
+    return [part.start.asDict() for part in parts[::parts_per_range]]
+
+
+def sorted_ranges(rows: DataFrame, order: Order, in_ranges: bool = False) -> tuple[DataFrame, dict[int, int]]:
     """The rows in ``order``, each with its ``RANGE`` and its ``PLACE_IN_RANGE`` from 0, and the ranges' sizes.
 
     The sizes are taken while the rows are written. The sketch is exact, since it has room for every range.
+    Rows that are already ``in_ranges`` of that order, from :func:`into_ranges`, aren't shuffled again.
     """
     if shuffle_partitions(rows) > _MAX_RANGES:
         raise ValueError(f"Rows can be numbered in at most {_MAX_RANGES} shuffle partitions")
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    ranged = rows.orderBy(*order).withColumns({RANGE: F.spark_partition_id(), PLACE_IN_RANGE: place})
+    ordered = rows.sortWithinPartitions(*order) if in_ranges else rows.orderBy(*order)
+    ranged = ordered.withColumns({RANGE: F.spark_partition_id(), PLACE_IN_RANGE: place})
     written = Observation()
     sizes = F.expr(f"approx_top_k({RANGE}, {_MAX_RANGES}, {_MAX_RANGES})")
     ranged = checkpoint(ranged.observe(written, F.to_json(sizes).alias("sizes")))
     return ranged, {size["item"]: size["count"] for size in json.loads(written.get["sizes"])}
 
 
-def with_row_index(rows: DataFrame, order: Order, name: str = "row_index", start: int = 0) -> DataFrame:
+def with_row_index(
+    rows: DataFrame, order: Order, name: str = "row_index", start: int = 0, in_ranges: bool = False
+) -> DataFrame:
     """The rows in ``order``, with a first column that numbers them from ``start`` without gaps.
 
     The numbers are repeatable if ``order`` has no ties. Only one count per partition is collected.
     """
-    ranged, sizes = sorted_ranges(rows, order)
+    ranged, sizes = sorted_ranges(rows, order, in_ranges)
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     offset = constant_array(offsets, "bigint")[F.col(RANGE)]
     return ranged.select((offset + F.col(PLACE_IN_RANGE)).alias(name), "*").drop(RANGE, PLACE_IN_RANGE)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.labels import DEFAULT_TEXT, fill_default, key_label, mode_label
-from trackframe.functions.numbers import round_to, to_minutes
-from trackframe.operators.numbering import with_row_index
-from trackframe.schemas import MEAN_SCORE, PEAK_SCORE, SCORE
+from trackframe.functions.numbers import nan_to_null, round_to, to_minutes
+from trackframe.operators.numbering import into_ranges, with_row_index
+from trackframe.schemas import AUDIO_FEATURES, MEAN_SCORE, PEAK_SCORE, SCORE
 
 # The decimals that each measure is shown with.
 DECIMALS = {SCORE: 3, PEAK_SCORE: 3, MEAN_SCORE: 3, "tempo": 1, "duration": 1, "loudness": 1}
@@ -61,8 +61,27 @@ def catalog_order(score: str = EXACT_SCORE) -> list[Column]:
     return [F.desc_nulls_last(score), F.asc_nulls_last("year"), F.asc_nulls_last("song_id")]
 
 
-def sorted_catalog(songs: DataFrame) -> DataFrame:
-    """The whole catalog in its order, with a ``position`` from 1. Labels are added after the sort."""
+def _catalog_key() -> Column:
+    """One value for each song that ascends in :func:`catalog_order`. There NaN is the highest score."""
+    return F.struct(
+        F.isnull(SCORE).alias("lacks_score"),
+        (-nan_to_null(SCORE)).alias("negated_score"),
+        F.isnull("year").alias("lacks_year"),
+        "year",
+        F.isnull("song_id").alias("lacks_id"),
+        "song_id",
+    )
+
+
+def sorted_catalog(songs: DataFrame, stored: bool = False) -> DataFrame:
+    """The whole catalog in its order, with a ``position`` from 1. Labels are added after the sort.
+
+    A plain sort takes two passes, so it is used only if the songs are already ``stored`` or cached.
+    """
     shown = songs.select(*[name for name in CATALOG_COLUMNS if name in songs.columns])
-    numbered = with_row_index(shown, catalog_order(SCORE), "position", start=1)
+    if not stored:
+        # Rounded values compress better in the shuffle, and rounding them again leaves them as they are.
+        shown = shown.withColumns({name: round_to(name, DECIMALS[name]) for name in AUDIO_FEATURES})
+        shown = into_ranges(shown, _catalog_key(), "song_id")
+    numbered = with_row_index(shown, catalog_order(SCORE), "position", start=1, in_ranges=not stored)
     return catalog(numbered, keep=["position"]).drop(EXACT_SCORE)
